@@ -7,12 +7,11 @@ import re
 
 from pyspark.sql import SparkSession
 
-MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 16_000_000
 MAX_HASH_TABLE_BYTES = 64 * 1024**2
 
 MIN_LANE_ROWS_SETTING = "spark.edgeflow.minLaneRows"
-DEFAULT_MIN_LANE_ROWS = 100_000
+DEFAULT_MIN_LANE_ROWS = 50_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,12 +21,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Use the session's width, narrowed for small inputs and widened for very large ones."""
-    narrowed = min(shuffle_partitions(spark), math.ceil(rows / MIN_TASK_ROWS))
+    narrowed = min(shuffle_partitions(spark), math.ceil(rows / min_lane_rows(spark)))
     return max(1, narrowed, math.ceil(rows / MAX_TASK_ROWS))
 
 
 def min_lane_rows(spark: SparkSession) -> int:
-    """A key with no more rows than this is never worth splitting."""
+    """Work of no more rows than this, be it a key's or a table's, is never worth splitting."""
     return int(spark.conf.get(MIN_LANE_ROWS_SETTING, str(DEFAULT_MIN_LANE_ROWS)))
 
 

@@ -12,8 +12,6 @@ from edgeflow.plans.ordering import top_per_group
 from edgeflow.plans.scratch import Stored
 from edgeflow.sources import folders
 
-COMPACT_AFTER = 32
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -24,7 +22,8 @@ class KeyedTable:
     and a replayed stream batch can read the table as it was before that batch.
 
     Of the rows with equal `keys`, the one with the greatest `newest` columns wins, then the one
-    written last. A table without keys only appends.
+    written last. A table without keys only appends. After `compact_after` sets of changes the
+    table writes a new snapshot, which keeps reads short.
     """
 
     spark: SparkSession
@@ -32,6 +31,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str] = ()
     newest: Sequence[str] = ()
+    compact_after: int = 32
 
     def exists(self) -> bool:
         """Tell whether any version has been committed."""
@@ -48,7 +48,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int | None = None, deleted: str = "false") -> None:
         """Commit one row per changed key; rows for which the SQL `deleted` holds remove their key."""
         version, earlier = self._commit(changes.selectExpr("*", f"{deleted} AS _deleted"), "changes", version)
-        if len(_since_snapshot(earlier)) >= COMPACT_AFTER:
+        if len(_since_snapshot(earlier)) >= self.compact_after:
             # Where a late row can lose to a stored one, deletes have to be remembered.
             winners = self._winners()
             self._commit(winners if self.newest else winners.where("NOT _deleted"), "snapshot", version)
