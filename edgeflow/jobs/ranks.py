@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.functions.formats import exact_graph_line, graph_line, pair_line
 from edgeflow.functions.lines import GRAPH_RECORD
 from edgeflow.operators.events import before_and_after
-from edgeflow.operators.pagerank import ITERATIONS, Iteration, RankGraph, converge, iterate, pagerank
+from edgeflow.operators.pagerank import ITERATIONS, Iteration, RankGraph, RankRun, converge, pagerank
 from edgeflow.operators.pages import DUMMY_PAGE, chain_graph
 from edgeflow.plans.metrics import counters, fingerprint
-from edgeflow.plans.scratch import store, temporary_tables
+from edgeflow.plans.scratch import store, store_at, temporary_tables
 from edgeflow.plans.skew import attach
 from edgeflow.sources import folders
 from edgeflow.sources.keyed_table import KeyedTable
@@ -37,7 +36,7 @@ def rank_chains(spark: SparkSession, k: int, output: str, iterations: int = ITER
     last = pagerank(RankGraph.of_crawl(chain_graph(spark, k).selectExpr("page AS src", "to_page AS dst")), iterations)
     ranks = last.ranks("page").union(spark.sql(f"SELECT {DUMMY_PAGE}L, 0D"))
     write_lines(ranks.orderBy("page"), pair_line("page", "page_rank"), output)
-    return {"pages": last.pages.rows, "dangling_mass": last.dangling_mass}
+    return {"pages": k * k, "dangling_mass": last.dangling_mass}
 
 
 @temporary_tables()
@@ -53,9 +52,9 @@ def rank_graph_file(
     records = intake.accepted.frame
     links = store(records.where(f"page <> {DUMMY_PAGE}").select("page", "to_page").distinct())
 
-    def write_text(iteration: Iteration, folder: str) -> None:
-        ranked = attach(links, iteration.pages.view(iteration.deferred_ranks("page")))
-        write_lines(ranked, graph_line("page", "to_page", "page_rank"), folder)
+    def write_text(iteration: Iteration, folder: str) -> dict:
+        ranked = attach(links, iteration.inflows.view(iteration.deferred_ranks("page")))
+        return {"records": write_lines(ranked, graph_line("page", "to_page", "page_rank"), folder)}
 
     history = _run_restartable(RankGraph.of_records(records), intake.fingerprint, output, iterations, write_text)
     return intake.report(**history)
@@ -69,7 +68,7 @@ def rank_crawl(spark: SparkSession, source: str, output: str, iterations: int =
     """
     links = read_edges(spark, source)
     identity = counters(links.selectExpr(f"{fingerprint('src', 'dst')} AS input"))["input"]
-    report = _run_restartable(RankGraph.of_crawl(links), identity, output, iterations)
+    report = _run_restartable(RankGraph.of_crawl(links), identity, output, iterations, lambda done, _: done.progress())
     with folders.replacing(spark, folders.child(output, "ranks")) as target:
         read_iteration(spark, output, iterations).ranks("page").write.parquet(target)
     return report
@@ -83,7 +82,7 @@ def rank_crawl_until_settled(
     folders.require_absent(spark, output)
     last = converge(RankGraph.of_crawl(read_edges(spark, source)), tolerance, max_iterations)
     last.ranks("page").write.parquet(output)
-    report = {"pages": last.pages.rows, "iterations": last.number, "total_change": last.pages.metrics["total_change"]}
+    report = {"iterations": last.number, "total_change": last.progress()["total_change"]}
     log.info("ranks settled: %s", report)
     return report
 
@@ -93,8 +92,8 @@ def rank_accounts(spark: SparkSession, edges: str, accounts: str, output: str, i
     """Rank all accounts of an edge table and an account list, and write a table ascending by account."""
     folders.require_absent(spark, output)
     last = pagerank(RankGraph.of_follows(read_edges(spark, edges), read_accounts(spark, accounts)), iterations)
-    last.ranks("user_id").orderBy("user_id").write.parquet(output)
-    return {"accounts": last.pages.rows, "dangling_mass": last.dangling_mass}
+    written = store_at(last.ranks("user_id").orderBy("user_id"), output)
+    return {"accounts": written.rows, "dangling_mass": last.dangling_mass}
 
 
 @temporary_tables()
@@ -117,7 +116,7 @@ def refresh_ranks(spark: SparkSession, edges: str, events: str, table: str, iter
     )
     # Every rank changes, so the new version is written whole.
     ranks.replace(merged.frame.where("page_rank IS NOT NULL"))
-    return {"accounts": last.pages.rows, **merged.metrics}
+    return {"accounts": merged.rows - merged.metrics["removed"], **merged.metrics}
 
 
 def rank_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -134,9 +133,13 @@ def read_iteration(spark: SparkSession, output: str, number: int) -> Iteration:
 
 
 def _run_restartable(
-    graph: RankGraph, identity: str, output: str, iterations: int, publish: Callable[[Iteration, str], None] | None = None
+    graph: RankGraph, identity: str, output: str, iterations: int, finish: Callable[[Iteration, str], dict]
 ) -> dict:
-    """Run the iterations that `output` lacks. One counts only once its numbered folder is marked finished."""
+    """Run the iterations that `output` lacks.
+
+    `finish` writes into an iteration's numbered folder and returns further figures for it. The
+    iteration counts only once that folder is marked finished.
+    """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     spark = graph.pages.spark
@@ -148,18 +151,14 @@ def _run_restartable(
         history.append(figures)
     resumed_after = len(history)
 
-    def state_folder(number: int) -> str:
-        for leftover in (folders.child(output, number), folders.child(output, "state", number)):
-            folders.set_aside(spark, leftover, "unfinished")
-        return folders.child(output, "state", number)
-
-    resume = read_iteration(spark, output, resumed_after) if resumed_after else None
-    with closing(iterate(graph, iterations, resume=resume, keep_in=state_folder)) as remaining:
-        for iteration in remaining:
-            folder = folders.child(output, iteration.number)
-            if publish:
-                publish(iteration, folder)
-            history.append({**iteration.figures(), "input": identity})
+    with RankRun(graph) as run:
+        current = read_iteration(spark, output, resumed_after) if resumed_after else run.start
+        for number in range(resumed_after + 1, iterations + 1):
+            folder, state = folders.child(output, number), folders.child(output, "state", number)
+            for leftover in (folder, state):
+                folders.set_aside(spark, leftover, "unfinished")
+            current = run.advance(current, steps=1, keep_in=state)
+            history.append({**current.figures(), **finish(current, folder), "input": identity})
             folders.mark_finished(spark, folder, history[-1])
-            log.info("iteration %d: dangling mass %.12g", iteration.number, iteration.dangling_mass)
+            log.info("iteration %d: dangling mass %.12g", number, current.dangling_mass)
     return {"resumed_after": resumed_after, "iterations": history}

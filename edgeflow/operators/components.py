@@ -84,7 +84,7 @@ def rank_traps(page_links: DataFrame) -> DataFrame:
     """The pages of every group that all reach one another and link to nothing else.
 
     All pages of a trap have the same first page in reach, and that page reaches them back. The
-    groups found in this way are traps unless a link leaves them.
+    groups found in this way are traps if they have links and none of these leaves them.
     """
     graph = store(crawled_links(page_links).distinct())
     order = _Order(seed=0, first=_busiest(degrees(graph.frame)).metrics["busiest"])
@@ -92,9 +92,10 @@ def rank_traps(page_links: DataFrame) -> DataFrame:
     behind = _first_upstream(_within_classes(graph, ahead.select("id", "label AS class")), order)
     members = store(ahead.frame.join(behind.frame, ["id", "label"], "semi").selectExpr("id", "label AS group"))
 
-    ends = attach(graph, members.select("id AS src", "group"), members.select("id AS dst", "group AS target"), how="left")
-    leaking = store(ends.where("group IS NOT NULL AND NOT group <=> target").select("group").distinct())
-    return _named_groups(store(attach(members, leaking, how="anti"))).toDF("page", "trap_id", "trap_size")
+    sources, targets = members.select("id AS src", "group"), members.select("id AS dst", "group AS target")
+    groups = attach(graph, sources, targets, how="left").groupBy("group")
+    closed = store(groups.agg(F.expr("bool_and(group <=> target) AS closed")).where("closed").select("group"))
+    return _named_groups(store(attach(members, closed, how="semi"))).toDF("page", "trap_id", "trap_size")
 
 
 class _Order:

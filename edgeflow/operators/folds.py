@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.plans.scratch import store
-from edgeflow.plans.skew import attach
 
 Rule = Callable[[Column, Column], Column]
 
@@ -36,28 +35,35 @@ def aggregate_by_key(
     `add(state, value)` takes in one value and `combine(state, state)` joins two partial states. The
     result must not depend on the order or grouping of the values, and `zero` must be neutral.
 
-    No list holds much more than `fan_in` items. Equal values are counted before the shuffle, and a
-    key with more distinct values than that is reduced in a tree of partial states.
+    No list holds much more than `fan_in` items. For a key with more rows than that, equal values
+    are counted before the shuffle and the distinct ones are reduced in a tree of partial states.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     pairs = frame.select(F.col(key).alias("key"), F.col(value).alias("value")).where("key IS NOT NULL")
-    counted = store(pairs.groupBy("key", "value").agg(F.expr("count(1) AS copies")))
-    crowded = store(counted.frame.groupBy("key").count().where(f"count > {fan_in}"), most="max(count)")
-
-    def combined(states: DataFrame, *keys: str | Column) -> DataFrame:
-        return states.groupBy(*keys).agg(F.aggregate(F.collect_list("state"), zero, combine).alias("state"))
-
-    state = _repeated(add(zero, F.col("value")), F.col("copies"), zero, combine).alias("state")
-    if not crowded.rows:
-        return combined(counted.frame.select("key", state), "key").withColumnRenamed("key", key)
-
-    partial = attach(counted, crowded).select("key", "count", F.xxhash64("value").alias("branch"), state)
-    for level in range(1, math.ceil(math.log(crowded.metrics["most"], fan_in))):
-        branch = F.expr(f"pmod(branch, ceil(count / {fan_in**level})) AS branch")
-        partial = combined(partial, "key", "count", branch)
-    ordinary = attach(counted, crowded.select("key"), how="anti").select("key", state)
-    return combined(ordinary.union(partial.select("key", "state")), "key").withColumnRenamed("key", key)
+    crowded = store(pairs.groupBy("key").count().where(f"count > {fan_in}"), most="max(count)")
+    if not crowded.fits_broadcast:
+        return _in_tree(pairs, crowded.metrics["most"] or 1, zero, add, combine, fan_in).toDF(key, "state")
+
+    # A struct carries a null value through collect_list.
+    folded = F.aggregate(F.collect_list(F.struct("value")), zero, lambda state, item: add(state, item["value"]))
+    states = pairs.join(crowded.build_side(), "key", "anti").repartition("key").groupBy("key").agg(folded)
+    if crowded.rows:
+        rows = pairs.join(crowded.build_side(), "key", "semi")
+        states = states.union(_in_tree(rows, crowded.metrics["most"], zero, add, combine, fan_in))
+    return states.toDF(key, "state")
+
+
+def _in_tree(pairs: DataFrame, most: int, zero: Column, add: Rule, combine: Rule, fan_in: int) -> DataFrame:
+    """Reduce keys of up to `most` rows level by level, each level with a `fan_in`-th of the branches."""
+    combined = F.aggregate(F.collect_list("state"), zero, combine).alias("state")
+    leaf = _repeated(add(zero, F.col("value")), F.col("count"), zero, combine).alias("state")
+    states = pairs.groupBy("key", "value").count().select("key", F.xxhash64("value").alias("branch"), leaf)
+    branches = math.ceil(most / fan_in)
+    while branches > 1:
+        states = states.groupBy("key", F.expr(f"pmod(branch, {branches}) AS branch")).agg(combined)
+        branches = math.ceil(branches / fan_in)
+    return states.groupBy("key").agg(combined)
 
 
 def _repeated(once: Column, copies: Column, zero: Column, combine: Rule) -> Column:

@@ -1,15 +1,14 @@
 """PageRank with the rank of dead ends handed back to all pages.
 
-The links are partitioned once. An iteration shuffles the ranks to them, sums what arrives within
-each partition, and stores the new ranks; the dangling mass that the next iteration needs is
-measured during that same write.
+Handing rank back evenly needs a global sum in every iteration, which would force a job and a stored
+table each time. Instead that rank gathers in one extra node, the pool, whose links deliver to each
+page what the even shares of all its in-neighbours would have. An iteration is then just one join
+with the cached links and one sum, and several iterations run as a single plan.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator
-from contextlib import closing
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +16,14 @@ from pyspark.sql import functions as F
 
 from edgeflow.operators.edges import fold_copies, listed_ids
 from edgeflow.operators.pages import DUMMY_PAGE, crawled_links
-from edgeflow.plans.links import Links
+from edgeflow.plans.links import STEPS_PER_STORE, Links
+from edgeflow.plans.metrics import counters
 from edgeflow.plans.scratch import Stored, store, store_at
 from edgeflow.plans.skew import attach
 
 DAMPING = 0.85
 ITERATIONS = 10
 
-# `weight` is the number of links that a page splits its rank over, and `leak` the share of its
-# rank that reaches no real page.
-STATE_SCHEMA = "id BIGINT, weight BIGINT, leak DOUBLE, rank DOUBLE"
-_LEAKING = "coalesce(sum(rank * leak), 0D)"
-
 
 class NotConvergedError(RuntimeError):
     """The ranks did not settle within the allowed number of iterations."""
@@ -36,7 +31,11 @@ class NotConvergedError(RuntimeError):
 
 @dataclass(frozen=True)
 class RankGraph:
-    """The `links` (src, dst, copies) between real pages, and the `pages` with their start ranks."""
+    """The `links` (src, dst, copies) between real pages, and the `pages` (id, weight, leak, rank).
+
+    A page splits its rank over `weight` links, and the share `leak` of it reaches no real page.
+    `rank` is the rank it starts with.
+    """
 
     links: Stored
     pages: Stored
@@ -59,18 +58,21 @@ class RankGraph:
         """
         real = records.where(f"page <> {DUMMY_PAGE}").selectExpr("page AS src", "to_page AS dst", "page_rank")
         targets = store(real.groupBy("src", "dst").agg(F.expr("max(page_rank) AS rank")))
-        recorded = store(targets.frame.selectExpr("src AS dst", "true AS recorded").distinct())
+        recorded = targets.view(targets.frame.selectExpr("src AS dst", "true AS recorded").distinct())
         links = store(attach(targets, recorded, how="left"))
         pages = links.frame.groupBy(F.expr("src AS id")).agg(
-            F.expr("count(1) AS weight"), F.expr("count_if(recorded IS NULL) / count(1) AS leak"), F.expr("max(rank) AS rank")
+            F.expr("count(1) AS weight"),
+            F.expr("count_if(recorded IS NULL) / count(1) AS leak"),
+            F.expr("max(rank) AS rank"),
         )
-        return cls(links.where("recorded").select("src", "dst", "1L AS copies"), store(pages, leaking=_LEAKING))
+        return cls(links.where("recorded").select("src", "dst", "1L AS copies"), store(pages))
 
     def starting_from(self, ranks: DataFrame) -> RankGraph:
         """Start from earlier `ranks` (id, rank), where a page has one, rescaled to sum to 1."""
         merged = self.pages.frame.join(ranks.selectExpr("id", "rank AS earlier"), "id", "left")
-        pages = merged.selectExpr("id", "weight", "leak", "coalesce(earlier, rank) AS rank")
-        return RankGraph(self.links, _summing_to_one(pages))
+        carried = merged.selectExpr("id", "weight", "leak", "coalesce(earlier, rank) AS rank")
+        pages = store(carried, total="coalesce(sum(rank), 1D)")
+        return RankGraph(self.links, pages.select("id", "weight", "leak", f"rank / {pages.metrics['total']}D AS rank"))
 
     @classmethod
     def _even(cls, links: Stored, accounts: DataFrame | None, is_real: str) -> RankGraph:
@@ -80,87 +82,118 @@ class RankGraph:
         )
         if accounts is not None:
             ends = ends.union(listed_ids(accounts).selectExpr("id", "0L", "0L"))
-        pages = ends.groupBy("id").agg(
-            F.expr("sum(sent) AS weight"), F.expr("coalesce(try_divide(sum(lost), sum(sent)), 1D) AS leak"), F.expr("1D AS rank")
-        )
-        return cls(links.where(is_real), _summing_to_one(pages))
+        leak = F.expr("coalesce(try_divide(sum(lost), sum(sent)), 1D) AS leak")
+        pages = store(ends.groupBy("id").agg(F.expr("sum(sent) AS weight"), leak))
+        return cls(links.where(is_real), pages.select("*", f"1D / {max(pages.rows, 1)} AS rank"))
 
 
 @dataclass(frozen=True)
 class Iteration:
-    """The `pages` after iteration `number`, and the rank that dangled during it."""
+    """The ranks after iteration `number`: each page's `inflow` along links plus the `even_share` of all."""
 
     number: int
-    pages: Stored
+    inflows: Stored
+    even_share: float = 0.0
     dangling_mass: float = 0.0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, figures: dict) -> Iteration:
         """Pick up an iteration from the folder it was kept in and its `figures`."""
-        frame = spark.read.schema(STATE_SCHEMA).parquet(path)
-        return cls(figures["iteration"], Stored(frame, figures["pages"], metrics=figures), figures["dangling_mass"])
-
-    def figures(self) -> dict:
-        """The numbers that describe this iteration and allow a restart from it."""
-        return {**self.pages.metrics, "iteration": self.number, "pages": self.pages.rows, "dangling_mass": self.dangling_mass}
+        inflows = Stored(spark.read.parquet(path), figures["rows"])
+        return cls(figures["iteration"], inflows, figures["even_share"], figures["dangling_mass"])
 
     def ranks(self, id_name: str) -> DataFrame:
         """Each page and its `page_rank`."""
-        return self.pages.frame.selectExpr(f"id AS {id_name}", "rank AS page_rank")
+        return self._pages().selectExpr(f"id AS {id_name}", f"inflow + {self.even_share}D AS page_rank")
 
     def deferred_ranks(self, id_name: str, damping: float = DAMPING) -> DataFrame:
         """The ranks as they stand when dangling rank is handed back one iteration later."""
-        pending = damping * self.dangling_mass / max(self.pages.rows, 1)
-        return self.pages.frame.selectExpr(f"id AS {id_name}", f"rank - {pending!r}D AS page_rank")
+        jump_share = self.even_share * (1 - damping) / (1 - damping + damping * self.dangling_mass)
+        return self._pages().selectExpr(f"id AS {id_name}", f"inflow + {jump_share}D AS page_rank")
+
+    def figures(self) -> dict:
+        """The numbers that a restart needs."""
+        return {
+            "iteration": self.number,
+            "rows": self.inflows.rows,
+            "even_share": self.even_share,
+            "dangling_mass": self.dangling_mass,
+        }
+
+    def progress(self) -> dict:
+        """Measure the top rank and the changes since the stored ranks that these were computed from."""
+        change = f"abs(inflow + {self.even_share}D - previous)"
+        return counters(
+            self._pages().selectExpr(
+                f"coalesce(sum({change}), 0D) AS total_change",
+                f"coalesce(max({change}), 0D) AS largest_change",
+                f"max(inflow) + {self.even_share}D AS top_rank",
+            )
+        )
 
+    def _pages(self) -> DataFrame:
+        return self.inflows.frame.where("NOT pool")
+
+
+class RankRun:
+    """A graph that is laid out for iterating. Use as a context manager to release its cache."""
+
+    def __init__(self, graph: RankGraph, damping: float = DAMPING):
+        self._pages, self._damping = graph.pages, damping
+        self._count = max(graph.pages.rows, 1)
+        self.start = Iteration(0, graph.pages.select("false AS pool", "id", "rank AS inflow", "rank AS previous"))
+
+        weighed = attach(graph.links, graph.pages.select("id AS src", "weight"))
+        of_pages = weighed.selectExpr("false AS pool", "src", "false AS to_pool", "dst", "copies / weight AS share")
+        of_pages = of_pages.union(graph.pages.frame.where("leak > 0").selectExpr("false", "id", "true", "0L", "leak"))
+        of_pool = of_pages.groupBy("to_pool", "dst").agg(F.expr(f"sum(share) / {self._count}"))
+        # The pool takes in the jumps of every iteration, so something must reach it even if nothing leaks.
+        to_itself = graph.pages.spark.sql("SELECT true, 0L, 0D")
+        self._links = Links(store(of_pages.union(of_pool.union(to_itself).selectExpr("true", "0L", "*"))), "pool")
+
+    def __enter__(self) -> RankRun:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._links.release()
+
+    def advance(self, current: Iteration, steps: int, keep_in: str | None = None) -> Iteration:
+        """Run `steps` iterations as one plan into scratch or the new folder `keep_in`; free `current`."""
+        damping = self._damping
+        empty_pool = self._pages.spark.sql("SELECT true AS pool, 0L AS id, 0D AS rank")
+        held = empty_pool.union(current.ranks("id").selectExpr("false", "*"))
+        for _ in range(steps - 1):
+            jumps = f"IF(pool, {1 - damping}D, 0D)"
+            held = self._sent(held).groupBy("pool", "id").agg(F.expr(f"{damping}D * sum(sent) + {jumps} AS rank"))
+
+        inflows = (
+            current.ranks("id")
+            .selectExpr("false AS pool", "id", "0D AS sent", "page_rank")
+            .unionByName(self._sent(held), allowMissingColumns=True)
+            .groupBy("pool", "id")
+            .agg(F.expr(f"{damping}D * sum(sent) AS inflow"), F.expr("max(page_rank) AS previous"))
+        )
+        metrics = {"pooled": "coalesce(sum(IF(pool, inflow, 0D)), 0D)"}
+        table = store_at(inflows, keep_in, **metrics) if keep_in else store(inflows, **metrics)
+        current.inflows.discard()
+        pooled = table.metrics["pooled"]
+        return Iteration(current.number + steps, table, (1 - damping + pooled) / self._count, pooled / damping)
 
-def iterate(
-    graph: RankGraph,
-    last: int | None = None,
-    damping: float = DAMPING,
-    resume: Iteration | None = None,
-    keep_in: Callable[[int], str] | None = None,
-) -> Iterator[Iteration]:
-    """Yield the iterations after `resume` (default: from the start) up to number `last`, if given.
+    def run_to(self, current: Iteration, number: int) -> Iteration:
+        """Advance to iteration `number`, storing the ranks often enough to keep the lineage short."""
+        while current.number < number:
+            current = self.advance(current, min(STEPS_PER_STORE, number - current.number))
+        return current
 
-    An iteration can be read until the next is asked for, or for good if `keep_in` names a new
-    folder for each number.
-    """
-    current = resume or Iteration(0, graph.pages)
-    n = max(current.pages.rows, 1)
-    numbers = itertools.count(current.number + 1) if last is None else range(current.number + 1, last + 1)
-    with Links(graph.links) as links:
-        for number in numbers:
-            pages, mass = current.pages, current.pages.metrics["leaking"]
-            shares = links.send(pages.where("weight > 0").select("id", "rank / weight AS share"))
-            following = (
-                pages.frame.selectExpr("id", "weight", "leak", "rank", "0D AS received")
-                .union(shares.selectExpr("dst", "NULL", "NULL", "NULL", "share * copies"))
-                .groupBy("id")
-                .agg(
-                    F.expr("max(weight) AS weight"),
-                    F.expr("max(leak) AS leak"),
-                    F.expr(f"{(1 - damping + damping * mass) / n!r}D + {damping!r}D * sum(received) AS rank"),
-                    F.expr("max(rank) AS previous"),
-                )
-            )
-            metrics = {
-                "leaking": _LEAKING,
-                "total_change": "coalesce(sum(abs(rank - previous)), 0D)",
-                "largest_change": "coalesce(max(abs(rank - previous)), 0D)",
-                "top_rank": "max(rank)",
-            }
-            table = store_at(following, keep_in(number), **metrics) if keep_in else store(following, **metrics)
-            if pages is not graph.pages:
-                pages.discard()
-            current = Iteration(number, table, mass)
-            yield current
+    def _sent(self, held: DataFrame) -> DataFrame:
+        arriving = self._links.send(self._pages.view(held))
+        return arriving.selectExpr("to_pool AS pool", "dst AS id", "rank * share AS sent")
 
 
 def pagerank(graph: RankGraph, iterations: int = ITERATIONS, damping: float = DAMPING) -> Iteration:
     """Run a fixed number of iterations and return the last."""
-    *_, last = Iteration(0, graph.pages), *iterate(graph, iterations, damping)
-    return last
+    with RankRun(graph, damping) as run:
+        return run.run_to(run.start, iterations)
 
 
 def converge(
@@ -173,15 +206,13 @@ def converge(
     than `tolerance` times the jump share, no page is off by more than `tolerance` of its own rank.
     """
     threshold = tolerance * (1 - damping) / max(graph.pages.rows, 1)
-    with closing(iterate(graph, max_iterations, damping)) as iterations:
-        for iteration in iterations:
-            if iteration.pages.metrics["largest_change"] <= threshold:
-                return iteration
+    with RankRun(graph, damping) as run:
+        current, unchecked = run.start, STEPS_PER_STORE
+        while current.number < max_iterations:
+            current = run.advance(run.run_to(current, min(current.number + unchecked, max_iterations - 1)), 1)
+            change = current.progress()["largest_change"]
+            if change <= threshold:
+                return current
+            # Changes shrink by about the damping factor or faster, which says when to look again.
+            unchecked = min(2 * STEPS_PER_STORE, math.floor(math.log(threshold / change, damping)))
     raise NotConvergedError(f"ranks have not settled to within {tolerance} after {max_iterations} iterations")
-
-
-def _summing_to_one(pages: DataFrame) -> Stored:
-    table = store(pages, total="coalesce(sum(rank), 1D)", leaking=_LEAKING)
-    total = table.metrics["total"]
-    scaled = table.frame.selectExpr("id", "weight", "leak", f"rank / {total!r}D AS rank")
-    return Stored(scaled, table.rows, metrics={"leaking": table.metrics["leaking"] / total})

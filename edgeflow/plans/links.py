@@ -10,7 +10,8 @@ from edgeflow.plans import sizing
 from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import Lanes
 
-STEPS_PER_STORE = 5
+# A lost executor can cost a loop this many steps.
+STEPS_PER_STORE = 10
 
 
 class Links:
@@ -26,12 +27,19 @@ class Links:
     def __init__(self, edges: Stored, *layers: str):
         self._lanes = Lanes.measure(edges, [*layers, "src"])
         self._partitions = sizing.partitions_for(edges.spark, edges.rows)
-        self._edges = self._lanes.spread(edges.frame).repartition(self._partitions, *self._lanes.join_keys).persist()
+        keys = self._lanes.join_keys
+        self._edges = self._lanes.spread(edges.frame).repartition(self._partitions, *keys).sortWithinPartitions(*keys)
+        # Spark relies on the partitioning of a cache only once it has been filled.
+        self._edges.persist().isEmpty()
 
     def __enter__(self) -> Links:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Drop the cache."""
         self._edges.unpersist()
 
     def send(self, senders: Stored) -> DataFrame:

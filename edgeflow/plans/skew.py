@@ -26,6 +26,7 @@ STRATEGIES = ("auto", "broadcast", "shuffle_hash", "merge")
 # Bounds the list of hot keys in a plan. A key beyond it holds under 1/4096 of the work and is
 # joined whole, in one lane.
 MAX_HOT_KEYS = 4096
+SAMPLED_ROWS_PER_LANE = 200
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,16 @@ class Lanes:
 
     @classmethod
     def measure(cls, table: Stored, keys: Sequence[str]) -> Lanes:
-        """Find the keys of `table` that would overload a task."""
+        """Find the keys of `table` that would overload a task.
+
+        Their sizes are estimated from a sample. That only decides where rows go; all are joined.
+        """
         capacity = sizing.lane_rows(table.spark, table.rows)
-        if table.rows <= capacity:
+        if table.rows <= 2 * capacity:
             return cls(keys, {})
-        sizes = table.frame.groupBy(F.xxhash64(*keys).alias("key")).agg(F.expr("count(1) AS work"))
+        fraction = min(1.0, SAMPLED_ROWS_PER_LANE / capacity)
+        hashes = table.frame.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key"))
+        sizes = hashes.agg(F.expr(f"count(1) / {fraction}D AS work"))
         return cls(keys, {row.key: _lane_count(row.work, capacity) for row in _hottest(sizes, capacity)})
 
     @property

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Lets the steps of a loop share their generated code instead of compiling it anew.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Stream state grows with the graph, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
