@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from edgeflow.learning import spam, tastes
+from edgeflow.learning import match_search, spam, tastes
 from edgeflow.operators import adjacency, communities, components, folds, pages, sketches, two_hop
 from edgeflow.operators.edges import reverse
 from edgeflow.operators.paths import list_paths
@@ -108,7 +108,7 @@ def test_searching_by_bands_finds_the_exact_best_matches(spark):
         known = {fan}.union(forward[fan], *(forward[other] for other in forward[fan]))
         scores = sorted((float(np.dot(taste, appeals[other])) for other in appeals.keys() - known), reverse=True)
         expected += [(fan, place, score) for place, score in enumerate(scores[:3], start=1)]
-    found = tastes.best_matches(graph, taste_table, appeal_table, limit=3, band_size=16)
+    found = match_search.best_matches(graph, taste_table, appeal_table, limit=3, first_band=2)
     assert_same_rows(found.select("user_id", "place", "score"), expected)
 
 
