@@ -27,7 +27,12 @@ ID_DIVISOR = 100
 
 @temporary_tables()
 def count_followers_zero_filled(
-    spark: SparkSession, source: str, output: str, divisor: int = ID_DIVISOR, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    divisor: int = ID_DIVISOR,
+    quarantine: str | None = None,
+    strict: bool = False,
 ) -> dict:
     """Write 'id,count' for declared or followed accounts from a folder that mixes account and edge lines.
 
@@ -40,7 +45,12 @@ def count_followers_zero_filled(
 
 @temporary_tables()
 def count_followers_sorted(
-    spark: SparkSession, source: str, output: str, divisor: int = ID_DIVISOR, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    divisor: int = ID_DIVISOR,
+    quarantine: str | None = None,
+    strict: bool = False,
 ) -> dict:
     """Write '(id,count)' for followed accounts, ascending by count within and across the files."""
     intake, counts = _count(spark, source, output, EDGE, divisor, quarantine, strict)
@@ -51,7 +61,12 @@ def count_followers_sorted(
 
 @temporary_tables()
 def export_follower_counts(
-    spark: SparkSession, source: str, output: str, divisor: int = ID_DIVISOR, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    divisor: int = ID_DIVISOR,
+    quarantine: str | None = None,
+    strict: bool = False,
 ) -> dict:
     """Write unsorted follower counts as '(id,count)' to `output`/pairs and as '[id,count]' to `output`/rows."""
     intake, counts = _count(spark, source, output, EDGE, divisor, quarantine, strict)

@@ -16,14 +16,18 @@ from edgeflow.sources.text import quarantine_beside, read_lines, take_in, write_
 
 
 @temporary_tables()
-def load_edge_files(spark: SparkSession, source: str, output: str, quarantine: str | None = None, strict: bool = False) -> dict:
+def load_edge_files(
+    spark: SparkSession, source: str, output: str, quarantine: str | None = None, strict: bool = False
+) -> dict:
     """Load 'src,dst' text files into a typed edge table and quarantine the other lines with a verdict."""
     intake = take_in(read_lines(spark, source), EDGE, quarantine or quarantine_beside(output), strict)
     return intake.report(loaded=_replace_table(intake.accepted.frame, output))
 
 
 @temporary_tables()
-def load_graph_files(spark: SparkSession, source: str, output: str, quarantine: str | None = None, strict: bool = False) -> dict:
+def load_graph_files(
+    spark: SparkSession, source: str, output: str, quarantine: str | None = None, strict: bool = False
+) -> dict:
     """Merge a graph file's repeated records into `output`/table and, with ten decimals, `output`/text."""
     intake = take_in(read_lines(spark, source), GRAPH_RECORD, quarantine or quarantine_beside(output), strict)
     merged = merge_records(intake.accepted.frame).withColumn("out_line", graph_line("page", "to_page", "page_rank"))

@@ -5,7 +5,7 @@ Batches may come in any order and any number of times; the tables end up the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +20,19 @@ from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import EDGE_SCHEMA, read_edges, read_events
 from edgeflow.sources.text import quarantine_beside
 
+_DECIDED_PAIR = f"{EDGE_SCHEMA}, event_time TIMESTAMP_NTZ, event_id BIGINT"
+
 
 class EdgeTable:
     """The follows that are present now. A merge writes only its own pairs and reads none."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{EDGE_SCHEMA}, event_time TIMESTAMP_NTZ, event_id BIGINT"
-        self._table = KeyedTable(spark, path, schema, keys=["src", "dst"], newest=["event_time", "event_id"])
+        self._table = KeyedTable(spark, path, _DECIDED_PAIR, keys=["src", "dst"], newest=["event_time", "event_id"])
 
     def start(self, edges: DataFrame) -> None:
         """Fill the table with the distinct pairs of `edges`, unless it has been started before."""
         if not self._table.exists():
-            self._table.replace(complete(edges).distinct())
+            self._table.replace(complete(edges).distinct().selectExpr("*", "NULL AS event_time", "NULL AS event_id"))
 
     def merge(self, events: DataFrame) -> None:
         """Insert, update or delete each pair by its latest event. An older event never wins."""
@@ -51,7 +52,7 @@ class DailyFollowerTable:
         self._pair_days = KeyedTable(
             spark,
             folders.child(path, "pair_days"),
-            f"{EDGE_SCHEMA}, event_date DATE, event_time TIMESTAMP_NTZ, event_id BIGINT, following BOOLEAN, at_start BOOLEAN",
+            f"{_DECIDED_PAIR}, event_date DATE, following BOOLEAN, at_start BOOLEAN",
             keys=["src", "dst", "event_date"],
             newest=["event_time", "event_id"],
         )
@@ -83,7 +84,7 @@ class DailyFollowerTable:
         flags = batch.view(present.selectExpr("*", "true AS at_start")).build_side()
         self._pair_days.upsert(batch.frame.join(flags, ["src", "dst"], "left").fillna(False, "at_start"))
 
-        touched = batch.view(batch.frame.groupBy(F.expr("dst AS user_id")).agg(F.expr("min(event_date) AS since")))
+        touched = store(batch.frame.groupBy(F.expr("dst AS user_id")).agg(F.expr("min(event_date) AS since")))
         starts = self._start_counts.read().join(touched.build_side(), "user_id", "semi")
         was_following = "coalesce(lag(following) OVER (PARTITION BY src, dst ORDER BY event_date), at_start)"
         self._counts.upsert(
@@ -129,12 +130,7 @@ def merge_edge_table(
     """Start a stored edge table if need be and merge the log into it in batches by day of logging."""
     stored = EdgeTable(spark, table)
     stored.start(read_edges(spark, edges))
-    log = read_events(spark, events)
-    report = {"ignored_events": _quarantine(log, quarantine or quarantine_beside(table)), "batches": 0}
-    for batch in logged_batches(log, days_per_batch):
-        stored.merge(batch)
-        report["batches"] += 1
-    return report
+    return _feed(stored.merge, read_events(spark, events), days_per_batch, quarantine or quarantine_beside(table))
 
 
 def update_daily_followers(
@@ -143,12 +139,7 @@ def update_daily_followers(
     """Upsert end-of-day follower counts from the log, correcting past days for late events."""
     stored = DailyFollowerTable(spark, table)
     stored.start(read_edges(spark, edges))
-    log = read_events(spark, events)
-    report = {"ignored_events": _quarantine(log, quarantine or quarantine_beside(table)), "batches": 0}
-    for batch in logged_batches(log, days_per_batch):
-        stored.apply(batch)
-        report["batches"] += 1
-    return report
+    return _feed(stored.apply, read_events(spark, events), days_per_batch, quarantine or quarantine_beside(table))
 
 
 def logged_batches(events: DataFrame, days: int) -> Iterator[DataFrame]:
@@ -162,6 +153,11 @@ def logged_batches(events: DataFrame, days: int) -> Iterator[DataFrame]:
             yield read_events(spark, folders.child(path, name))
 
 
-def _quarantine(events: DataFrame, path: str) -> int:
-    with folders.replacing(events.sparkSession, path) as target:
-        return store_at(follow_log.ignored(events), target).rows
+def _feed(take: Callable[[DataFrame], None], events: DataFrame, days_per_batch: int, quarantine: str) -> dict:
+    """Quarantine the events that change nothing and hand the others to `take`, batch by batch."""
+    with folders.replacing(events.sparkSession, quarantine) as target:
+        report = {"ignored_events": store_at(follow_log.ignored(events), target).rows, "batches": 0}
+    for batch in logged_batches(events, days_per_batch):
+        take(batch)
+        report["batches"] += 1
+    return report

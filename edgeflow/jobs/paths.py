@@ -119,6 +119,8 @@ def read_triples(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, "a BIGINT, b BIGINT, c BIGINT")
 
 
-def _edges(spark: SparkSession, source: str, max_id: int | None, inclusive: bool, quarantine: str | None, strict: bool) -> Intake:
+def _edges(
+    spark: SparkSession, source: str, max_id: int | None, inclusive: bool, quarantine: str | None, strict: bool
+) -> Intake:
     keep = None if max_id is None else within_max_id(max_id, inclusive)
     return take_in(read_lines(spark, source), EDGE, quarantine, strict, keep)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from edgeflow.functions.formats import exact_graph_line, graph_line, pair_line
 from edgeflow.functions.lines import GRAPH_RECORD
@@ -41,7 +41,12 @@ def rank_chains(spark: SparkSession, k: int, output: str, iterations: int = ITER
 
 @temporary_tables()
 def rank_graph_file(
-    spark: SparkSession, source: str, output: str, iterations: int = ITERATIONS, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    iterations: int = ITERATIONS,
+    quarantine: str | None = None,
+    strict: bool = False,
 ) -> dict:
     """Rank a graph file, handing dangling rank back one iteration later, into `output`/1, /2, ...
 

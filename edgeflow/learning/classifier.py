@@ -28,13 +28,16 @@ def held_out(id_column: str) -> str:
     return f"{id_column} % 5 = 0"
 
 
-def fit(examples: DataFrame, features: Sequence[str], model_path: str, penalty: float) -> LogisticRegressionModel | None:
+def fit(
+    examples: DataFrame, features: Sequence[str], model_path: str, penalty: float
+) -> LogisticRegressionModel | None:
     """Fit to rows with a 0/1 `label` and a `weight`, and save to a new folder. None without examples."""
     if examples.isEmpty():
         log.warning("no training examples; every score will be 0.5")
         return None
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4, family="binomial").fit(assembled)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4, family="binomial")
+    model = learner.fit(assembled)
     model.save(model_path)
     return model
 
@@ -47,6 +50,11 @@ def probability(model: LogisticRegressionModel | None, features: Sequence[str])
     return 1 / (1 + F.exp(-(F.expr(terms) + model.intercept)))
 
 
+def score_with_saved(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
+    """Add a `score` to new feature rows, by a model that `fit` saved earlier."""
+    return rows.withColumn("score", probability(LogisticRegressionModel.load(model_path), features))
+
+
 def area_under_roc(checked: DataFrame) -> float | None:
     """The area under the ROC curve of rows with `score`, `label` and `weight`."""
     if checked.select("label").distinct().count() < 2:

@@ -31,10 +31,15 @@ def candidate_features(edges: DataFrame, events: DataFrame) -> DataFrame:
     graph = store(follows(edges))
     counts = store(degrees(graph.frame))
     weighed = store(
-        attach(graph, counts.select("id AS src", "out_degree AS followees"), counts.select("id AS dst", "in_degree AS fame"))
+        attach(
+            graph,
+            counts.select("id AS src", "out_degree AS followees"),
+            counts.select("id AS dst", "in_degree AS fame"),
+        )
     )
     paths = pair_join(
-        weighed.select("src AS a", "dst AS b", "followees"), weighed.select("src AS b", "dst AS c", "followees AS choices", "fame")
+        weighed.select("src AS a", "dst AS b", "followees"),
+        weighed.select("src AS b", "dst AS c", "followees AS choices", "fame"),
     )
     facts = [
         graph.frame.selectExpr("src AS a", "dst AS c", "true AS present"),

@@ -31,7 +31,8 @@ def cluster_roles(edges: DataFrame, centres_path: str, roles: int = 6, seed: int
         return model.transform(frame.select("*", point)).drop("features").withColumnRenamed("prediction", "cluster_no")
 
     centres = assigned(points.frame).groupBy("cluster_no").agg(
-        F.expr("sum(count) AS accounts"), *(F.expr(f"sum(count * log1p({name})) / sum(count) AS log_{name}") for name in COUNTS)
+        F.expr("sum(count) AS accounts"),
+        *(F.expr(f"sum(count * log1p({name})) / sum(count) AS log_{name}") for name in COUNTS),
     )
     centres.write.parquet(centres_path)
     return assigned(accounts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.counts import follower_counts
 from edgeflow.operators.edges import complete, follows
 from edgeflow.operators.pages import DUMMY_PAGE, crawled_links
@@ -39,7 +40,7 @@ def outlink_lists(page_links: DataFrame) -> DataFrame:
     """Each page's ascending link `targets`, repeats kept, and whether it is `dangling`."""
     return (
         crawled_links(page_links)
-        .selectExpr("inline(array(struct(src AS page, dst AS target), struct(dst AS page, NULL AS target)))")
+        .selectExpr(several_rows("page, target", "src, dst", "dst, NULL"))
         .where(f"page <> {DUMMY_PAGE}")
         .groupBy("page")
         .agg(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import complete, listed_ids
 
 
@@ -80,10 +81,9 @@ def max_id_sizing(edges: DataFrame, max_ids: Sequence[int]) -> DataFrame:
             for side, name in enumerate(("out", "in"))
         )
     )
-    rows = ", ".join(
-        f"""struct({max_id}L AS max_id, {inclusive} AS inclusive, coalesce(sum(out_{number}), 0) AS edges,
-                   count_if(out_{number} + in_{number} > 0) AS accounts,
-                   coalesce(sum(out_{number} * in_{number}), 0) AS paths)"""
+    rows = (
+        f"""{max_id}L, {inclusive}, coalesce(sum(out_{number}), 0), count_if(out_{number} + in_{number} > 0),
+            coalesce(sum(out_{number} * in_{number}), 0)"""
         for number, (max_id, inclusive) in enumerate(bounds)
     )
-    return per_account.selectExpr(f"array({rows}) AS sizes").selectExpr("inline(sizes)")
+    return per_account.selectExpr(several_rows("max_id, inclusive, edges, accounts, paths", *rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.triangles import TieGraph, per_corner
 
 # The open patterns, counted at their middle account from its one-way followers (i), one-way
@@ -76,6 +77,6 @@ def triad_census(graph: TieGraph) -> DataFrame:
         seen_as = [closed for closed, looks in CLOSED_TRIADS.items() for corner in looks if corner == name]
         return " - ".join(f"coalesce(sum(`{pattern}`), 0)" for pattern in [name, *seen_as])
 
-    rows = ", ".join(f"struct('{name}' AS triad_type, {total(name)} AS triads)" for name in OPEN_TRIADS | CLOSED_TRIADS)
+    rows = (f"'{name}', {total(name)}" for name in OPEN_TRIADS | CLOSED_TRIADS)
     counts = open_counts.unionByName(closed_counts, allowMissingColumns=True)
-    return counts.selectExpr(f"array({rows}) AS census").selectExpr("inline(census)")
+    return counts.selectExpr(several_rows("triad_type, triads", *rows))

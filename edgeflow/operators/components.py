@@ -11,6 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import complete, degrees, follows, listed_ids, ties
 from edgeflow.operators.pages import crawled_links
 from edgeflow.plans.links import Links, advance, both_directions
@@ -21,32 +22,11 @@ SMALLEST_LONG = -(2**63)
 
 
 def weak_components(edges: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account's `component_id` (its smallest id) and `component_size`, ignoring direction.
-
-    Every step merges each node into the node with the smallest hash around it, which shrinks the
-    graph by a constant factor or more (Boegeholz, Brand and Todor, 2020). The merges are then
-    followed back from the last step to the first.
-    """
-    graph = store(ties(edges))
-    merges: list[Stored] = []
-    while graph.rows:
-        seed = len(merges)
-        merge = store(
-            both_directions(graph)
-            .frame.groupBy(F.expr("src AS id"))
-            .agg(F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS best"))
-            .selectExpr("id", f"IF(xxhash64({seed}, best) < xxhash64({seed}, id), best, id) AS group")
-        )
-        merges.append(merge)
-        renamed = attach(graph, merge.select("id AS lo", "group AS src"), merge.select("id AS hi", "group AS dst"))
-        graph = advance(graph, ties(renamed))
-
-    groups = merges.pop() if merges else graph.select("lo AS id", "hi AS group")
-    for merge in reversed(merges):
-        followed = attach(merge, groups.select("id AS group", "group AS final"), how="left")
-        groups = advance(groups, followed.selectExpr("id", "coalesce(final, group) AS group"))
+    """Each account's `component_id` (its smallest id) and `component_size`, ignoring direction."""
+    graph = both_directions(store(ties(edges)))
+    labels = _first_upstream(graph, _Order(seed=0, first=_inner_nodes(graph).metrics["busiest"]))
     alone = listed_ids(accounts).union(complete(edges).where("src = dst").select("src"))
-    return _named_components(groups.frame, alone)
+    return _named_components(labels.frame.selectExpr("id", "label AS group"), alone)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -64,10 +44,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if not graph.rows:
             break
         order = _Order(seed, first=busiest)
-        both_ways = graph.select(
-            "inline(array(struct(true AS forward, dst AS src, src AS dst), struct(false AS forward, src, dst)))",
-            rows=2 * graph.rows,
-        )
+        layers = several_rows("forward, src, dst", "true, dst, src", "false, src, dst")
+        both_ways = graph.select(layers, rows=2 * graph.rows)
         answers = store(
             _first_upstream(both_ways, order, "forward")
             .frame.groupBy("id")
@@ -87,7 +65,7 @@ def rank_traps(page_links: DataFrame) -> DataFrame:
     groups found in this way are traps if they have links and none of these leaves them.
     """
     graph = store(crawled_links(page_links).distinct())
-    order = _Order(seed=0, first=_busiest(degrees(graph.frame)).metrics["busiest"])
+    order = _Order(seed=0, first=_inner_nodes(graph).metrics["busiest"])
     ahead = _first_upstream(graph.select("dst AS src", "src AS dst"), order)
     behind = _first_upstream(_within_classes(graph, ahead.select("id", "label AS class")), order)
     members = store(ahead.frame.join(behind.frame, ["id", "label"], "semi").selectExpr("id", "label AS group"))
@@ -117,9 +95,7 @@ def _first_upstream(graph: Stored, order: _Order, *layers: str) -> Stored:
     """
     keys = [*layers, "id"]
     best = F.expr(f"min_by(label, {order.place('label')}) AS label")
-    ends = graph.frame.selectExpr(
-        *layers, "inline(array(struct(src AS id, src AS label), struct(dst AS id, dst AS label), struct(dst AS id, src AS label)))"
-    )
+    ends = graph.frame.selectExpr(*layers, several_rows("id, label", "src, src", "dst, dst", "dst, src"))
     counters = {"changed": "count_if(changed)"}
     labels = store(ends.groupBy(*keys).agg(best).selectExpr("*", "label <> id AS changed"), **counters)
     with Links(graph, *layers) as links:
@@ -134,18 +110,18 @@ def _first_upstream(graph: Stored, order: _Order, *layers: str) -> Stored:
     return labels
 
 
-def _busiest(nodes: DataFrame) -> Stored:
+def _inner_nodes(graph: Stored) -> Stored:
     """The nodes with edges on both sides. The `busiest` is all but sure to be in the largest component."""
-    return store(
-        nodes.where("in_degree > 0 AND out_degree > 0"), busiest="max_by(id, double(in_degree) * out_degree)"
-    )
+    inner = degrees(graph.frame).where("in_degree > 0 AND out_degree > 0")
+    return store(inner, busiest="max_by(id, double(in_degree) * out_degree)")
 
 
 def _trimmed(graph: Stored) -> tuple[Stored, int | None]:
     """Drop the edges of nodes that nothing enters or leaves, for as long as that halves the graph."""
     while graph.rows:
-        inner = _busiest(degrees(graph.frame))
-        before, graph = graph.rows, store(attach(graph, inner.select("id AS src"), inner.select("id AS dst"), how="semi"))
+        inner = _inner_nodes(graph)
+        before = graph.rows
+        graph = store(attach(graph, inner.select("id AS src"), inner.select("id AS dst"), how="semi"))
         if graph.rows > before // 2:
             return graph, inner.metrics["busiest"]
     return graph, None
@@ -153,17 +129,22 @@ def _trimmed(graph: Stored) -> tuple[Stored, int | None]:
 
 def _within_classes(graph: Stored, classes: Stored) -> Stored:
     """The edges whose ends have the same `class`."""
-    ends = attach(graph, classes.select("id AS src", "class AS src_class"), classes.select("id AS dst", "class AS dst_class"))
+    ends = attach(
+        graph, classes.select("id AS src", "class AS src_class"), classes.select("id AS dst", "class AS dst_class")
+    )
     return store(ends.where("src_class = dst_class").select("src", "dst"))
 
 
 def _named_components(groups: DataFrame, everyone: DataFrame) -> DataFrame:
     """Name `groups` (id, group), whose `group` is one of their ids; other ids of `everyone` are alone."""
-    members = groups.unionByName(everyone, allowMissingColumns=True).groupBy("id").agg(F.expr("coalesce(max(group), id) AS group"))
+    mentions = groups.unionByName(everyone, allowMissingColumns=True)
+    members = mentions.groupBy("id").agg(F.expr("coalesce(max(group), id) AS group"))
     return _named_groups(store(members)).toDF("user_id", "component_id", "component_size")
 
 
 def _named_groups(members: Stored) -> DataFrame:
     """Each member with its group's smallest id and size."""
-    names = store(members.frame.groupBy("group").agg(F.expr("min(id) AS name"), F.expr("count(1) AS size")).where("size > 1"))
+    names = store(
+        members.frame.groupBy("group").agg(F.expr("min(id) AS name"), F.expr("count(1) AS size")).where("size > 1")
+    )
     return attach(members, names, how="left").selectExpr("id", "coalesce(name, id)", "coalesce(size, 1)")

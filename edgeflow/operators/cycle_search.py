@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import degrees
 from edgeflow.operators.triangles import smallest_first
 from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import attach, pair_join
 
+# Probes are few if the graph has this many edges for each.
+FEW_PROBES_RATIO = 20
+
 
 class CycleSearch:
     """A graph of distinct follows (src, dst) that can be asked which cycles an edge would close."""
@@ -17,6 +21,19 @@ class CycleSearch:
         self._graph = graph
         self._degrees = store(degrees(graph.frame))
 
+    @classmethod
+    def around(cls, graph: Stored, probes: Stored) -> CycleSearch:
+        """A search for one set of probes. For a few probes, a large graph is only scanned, not shuffled."""
+        if probes.rows * FEW_PROBES_RATIO > graph.rows:
+            return cls(graph)
+        marked = attach(
+            graph,
+            probes.view(probes.frame.selectExpr("dst AS src", "true AS leaves_probe").distinct()),
+            probes.view(probes.frame.selectExpr("src AS dst", "true AS enters_probe").distinct()),
+            how="left",
+        )
+        return cls(store(marked.where("leaves_probe OR enters_probe").select("src", "dst")))
+
     def closing_accounts(self, probes: Stored) -> DataFrame:
         """One row (src, dst, via) per distinct probe and account with edges dst -> via -> src.
 
@@ -29,13 +46,13 @@ class CycleSearch:
             self._degrees.select("id AS src", "in_degree"),
         )
         starts = store(
-            weighed.selectExpr("src", "dst", "out_degree <= in_degree AS forward", "least(out_degree, in_degree) AS cost"),
+            weighed.selectExpr(
+                "src", "dst", "out_degree <= in_degree AS forward", "least(out_degree, in_degree) AS cost"
+            ),
             pairs="coalesce(sum(cost), 0)",
         )
-        neighbours = self._graph.select(
-            "inline(array(struct(src AS start, true AS forward, dst AS via), struct(dst AS start, false AS forward, src AS via)))",
-            rows=2 * self._graph.rows,
-        )
+        sides = several_rows("start, forward, via", "src, true, dst", "dst, false, src")
+        neighbours = self._graph.select(sides, rows=2 * self._graph.rows)
         opened = store(
             pair_join(
                 starts.select("src", "dst", "forward", "IF(forward, dst, src) AS start"),

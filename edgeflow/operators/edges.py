@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.functions.rows import several_rows
+
 
 def complete(edges: DataFrame) -> DataFrame:
     """The rows that have both ends; repeats and self-follows stay."""
@@ -39,7 +41,7 @@ def within_max_id(max_id: int, inclusive: bool) -> Column:
 
 def incident_edges(edges: DataFrame) -> DataFrame:
     """Each edge under both of its accounts: side 'A' where it leaves, 'B' where it arrives."""
-    return complete(edges).selectExpr("stack(2, src, 'A', dst, dst, 'B', src) AS (user_id, side, other_id)")
+    return complete(edges).selectExpr(several_rows("user_id, side, other_id", "src, 'A', dst", "dst, 'B', src"))
 
 
 def degrees(edges: DataFrame, accounts: DataFrame | None = None) -> DataFrame:

@@ -49,7 +49,9 @@ def before_and_after(edges: DataFrame, events: DataFrame) -> DataFrame:
 def cycle_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
     """The cycles (a, b, c) that the events 'made' or left 'broken', searched from the changed edges."""
     pairs = store(
-        before_and_after(edges, events), added="count_if(after AND NOT before)", removed="count_if(before AND NOT after)"
+        before_and_after(edges, events),
+        added="count_if(after AND NOT before)",
+        removed="count_if(before AND NOT after)",
     )
     added = pairs.where("after AND NOT before", rows=pairs.metrics["added"])
     removed = pairs.where("before AND NOT after", rows=pairs.metrics["removed"])

@@ -42,10 +42,15 @@ def copied_follow_lists(
 
 def _similar_lists(entries: Stored, min_jaccard: float, bands: int, hashes_per_band: int) -> DataFrame:
     """Pairs of owners a < b of different lists that share a band and are similar enough."""
-    signatures = store(entries.frame.groupBy("owner", "size").agg(minhash_bands("dst", bands, hashes_per_band).alias("bands")))
+    signatures = store(
+        entries.frame.groupBy("owner", "size").agg(minhash_bands("dst", bands, hashes_per_band).alias("bands"))
+    )
     buckets = Stored(signatures.frame.selectExpr("owner", "size", "explode(bands) AS band"), bands * signatures.rows)
     candidates = store(
-        pair_join(buckets.select("band", "owner AS a", "size AS a_size"), buckets.select("band", "owner AS b", "size AS b_size"))
+        pair_join(
+            buckets.select("band", "owner AS a", "size AS a_size"),
+            buckets.select("band", "owner AS b", "size AS b_size"),
+        )
         .where(f"a < b AND least(a_size, b_size) / greatest(a_size, b_size) >= {min_jaccard!r}D")
         .select("a", "b", "a_size", "b_size")
         .distinct(),

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import fold_copies, listed_ids
 from edgeflow.operators.pages import DUMMY_PAGE, crawled_links
 from edgeflow.plans.links import STEPS_PER_STORE, Links
@@ -76,10 +77,8 @@ class RankGraph:
 
     @classmethod
     def _even(cls, links: Stored, accounts: DataFrame | None, is_real: str) -> RankGraph:
-        ends = links.frame.selectExpr(
-            f"""inline(array(struct(src AS id, copies AS sent, IF({is_real}, 0, copies) AS lost),
-                             struct(IF({is_real}, dst, src) AS id, 0L AS sent, 0L AS lost)))"""
-        )
+        tail, head = f"src, copies, IF({is_real}, 0, copies)", f"IF({is_real}, dst, src), 0L, 0L"
+        ends = links.frame.selectExpr(several_rows("id, sent, lost", tail, head))
         if accounts is not None:
             ends = ends.union(listed_ids(accounts).selectExpr("id", "0L", "0L"))
         leak = F.expr("coalesce(try_divide(sum(lost), sum(sent)), 1D) AS leak")

@@ -56,7 +56,11 @@ def chain_ends(records: DataFrame) -> DataFrame:
     while unfinished:
         onward = walks.select("page AS at", "at AS next_at", "hops AS more", "last_page AS next_last", "ended AS ends")
         extended = attach(walks.where("NOT ended", rows=unfinished), onward, how="left").selectExpr(
-            "page", "coalesce(next_at, at)", "hops + coalesce(more, 0)", "coalesce(next_last, last_page)", "coalesce(ends, true)"
+            "page",
+            "coalesce(next_at, at)",
+            "hops + coalesce(more, 0)",
+            "coalesce(next_last, last_page)",
+            "coalesce(ends, true)",
         )
         walks = advance(walks, walks.frame.where("ended").union(extended), unfinished="count_if(NOT ended)")
         if walks.metrics["unfinished"] == unfinished:

@@ -11,7 +11,9 @@ from edgeflow.plans.skew import STRATEGIES, pair_join
 
 def paths_per_account(edges: DataFrame) -> DataFrame:
     """Each account's degrees and the number of two-step paths through it."""
-    return degrees(edges).selectExpr("id AS user_id", "in_degree", "out_degree", "in_degree * out_degree AS paths_through")
+    return degrees(edges).selectExpr(
+        "id AS user_id", "in_degree", "out_degree", "in_degree * out_degree AS paths_through"
+    )
 
 
 def path_count(edges: DataFrame) -> DataFrame:

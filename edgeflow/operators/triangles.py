@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import fold_ties
 from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import attach
@@ -28,6 +29,8 @@ REPEAT_RULES = {
     "none": "1L",
 }
 
+_WALK = "a, b, c, ab, bc, ca"
+
 
 class TieGraph:
     """An edge list folded into undirected ties, shared by the measures that are built on triangles."""
@@ -53,25 +56,25 @@ class TieGraph:
 
     def triangles(self) -> DataFrame:
         """Each triangle (a, b, c) of ties once, with the copies ab, ba, bc, cb, ac and ca of its edges."""
-        lists = self._lists
-        first_ties = lists.select(
-            "a", "inline(arrays_zip(ids, outgoing, incoming)) AS (b, ab, ba)", "ids", "outgoing", "incoming",
-            rows=self.ties.rows,
-        ).where("size(ids) > 1")
-        second_lists = lists.select("a AS b", "ids AS b_ids", "outgoing AS b_outgoing", "incoming AS b_incoming")
+        # The third corner is busier than the second, so it comes after it in the first one's list.
+        later = (f"slice({name}, at + 2, size(ids)) AS a_{name}" for name in ("ids", "sent", "received"))
+        firsts = (
+            self._lists.select("*", "posexplode(ids) AS (at, b)", rows=self.ties.rows)
+            .where("at + 1 < size(ids)")
+            .select("a", "b", "sent[at] AS ab", "received[at] AS ba", *later)
+        )
+        seconds = self._lists.select("a AS b", "ids AS b_ids", "sent AS b_sent", "received AS b_received")
         return (
-            attach(first_ties, second_lists)
-            .selectExpr("*", "explode(array_intersect(ids, b_ids)) AS c")
-            .selectExpr("*", "int(array_position(ids, c)) - 1 AS at_a", "int(array_position(b_ids, c)) - 1 AS at_b")
-            .selectExpr(
-                "a", "b", "c", "ab", "ba",
-                "b_outgoing[at_b] AS bc", "b_incoming[at_b] AS cb", "outgoing[at_a] AS ac", "incoming[at_a] AS ca",
-            )
+            attach(firsts, seconds)
+            .selectExpr("*", "explode(array_intersect(b_ids, a_ids)) AS c")
+            .selectExpr("*", "int(array_position(a_ids, c)) - 1 AS at_a", "int(array_position(b_ids, c)) - 1 AS at_b")
+            .selectExpr("*", "a_sent[at_a] AS ac", "a_received[at_a] AS ca")
+            .selectExpr("a", "b", "c", "ab", "ba", "b_sent[at_b] AS bc", "b_received[at_b] AS cb", "ac", "ca")
         )
 
     def cycles(self) -> DataFrame:
         """Each directed cycle a -> b -> c -> a of three accounts once, with the copies ab, bc and ca."""
-        both_ways = "inline(array(struct(a, b, c, ab, bc, ca), struct(a, c AS b, b AS c, ac AS ab, cb AS bc, ba AS ca)))"
+        both_ways = several_rows(_WALK, "a, b, c, ab, bc, ca", "a, c, b, ac, cb, ba")
         return self.triangles().selectExpr(both_ways).where("least(ab, bc, ca) > 0")
 
     def closed_walks(self) -> DataFrame:
@@ -82,11 +85,7 @@ class TieGraph:
             mutual = self._folded.where("up > 0 AND down > 0")
             ends = mutual.view(self._ends(mutual.frame), rows=2 * self._folded.metrics["mutual"])
             walks = walks.union(attach(ends, loops).select("id", "id", "other", "loop", "outgoing", "incoming"))
-        rotations = walks.selectExpr(
-            """inline(array(struct(a, b, c, ab, bc, ca),
-                            struct(b AS a, c AS b, a AS c, bc AS ab, ca AS bc, ab AS ca),
-                            struct(c AS a, a AS b, b AS c, ca AS ab, ab AS bc, bc AS ca)))"""
-        )
+        rotations = walks.selectExpr(several_rows(_WALK, _WALK, "b, c, a, bc, ca, ab", "c, a, b, ca, ab, bc"))
         return rotations.union(loops.frame.select("id", "id", "id", "loop", "loop", "loop"))
 
     def count_closed_walks(self, repeats: str = "every_step", distinct_ends: bool = False) -> DataFrame:
@@ -100,6 +99,15 @@ class TieGraph:
         walks = self.closed_walks().where("a <> c" if distinct_ends else "true")
         return walks.selectExpr(f"coalesce(sum({REPEAT_RULES[repeats]}), 0) AS triangles")
 
+    def count_every_way(self) -> DataFrame:
+        """The `triangles` under each combination of `repeats` and `distinct_ends`, from one pass."""
+        rows = (
+            f"'{repeats}', {distinct_ends}, coalesce(sum(IF({distinct_ends} AND a = c, 0, {weight})), 0)"
+            for repeats, weight in REPEAT_RULES.items()
+            for distinct_ends in (False, True)
+        )
+        return self.closed_walks().selectExpr(several_rows("repeats, distinct_ends, triangles", *rows))
+
     def count_through_sets(self) -> DataFrame:
         """Count two-step `paths` and `triangles`, with repeated rows counting at the first step only."""
         paths = (
@@ -115,12 +123,13 @@ class TieGraph:
     def count_rotations_and_cycles(self) -> DataFrame:
         """Count closed walks over raw rows (`rotations`) and distinct three-account `cycles` in one pass."""
         return self.closed_walks().selectExpr(
-            f"coalesce(sum({REPEAT_RULES['every_step']}), 0) AS rotations", "count_if(a < b AND a < c AND b <> c) AS cycles"
+            f"coalesce(sum({REPEAT_RULES['every_step']}), 0) AS rotations",
+            "count_if(a < b AND a < c AND b <> c) AS cycles",
         )
 
     @cached_property
     def _lists(self) -> Stored:
-        """For each account `a`, its busier neighbours' `ids` and the copies going to and from them."""
+        """For each account `a`, its busier neighbours' `ids` and the copies `sent` to and `received` from them."""
         busy = self.accounts.where(f"neighbours > {QUIET_NEIGHBOURS}", rows=self.accounts.metrics["busy"])
         weighed = attach(
             self.ties,
@@ -128,20 +137,18 @@ class TieGraph:
             busy.select("id AS hi", "neighbours AS hi_load"),
             how="left",
         )
-        oriented = weighed.selectExpr("*", "coalesce(lo_load, 0) <= coalesce(hi_load, 0) AS upward").selectExpr(
-            "IF(upward, lo, hi) AS a",
-            "struct(IF(upward, hi, lo) AS id, IF(upward, up, down) AS outgoing, IF(upward, down, up) AS incoming) AS tie",
+        oriented = weighed.fillna(0).selectExpr(
+            "IF(lo_load <= hi_load, lo, hi) AS a",
+            """IF(lo_load <= hi_load, struct(hi_load AS load, hi AS id, up AS sent, down AS received),
+                                      struct(lo_load AS load, lo AS id, down AS sent, up AS received)) AS tie""",
         )
         # Lists are short and scattered, so building them before the shuffle would save nothing.
-        lists = oriented.repartition("a").groupBy("a").agg(F.expr("collect_list(tie) AS ties"))
-        return store(lists.selectExpr("a", "ties.id AS ids", "ties.outgoing AS outgoing", "ties.incoming AS incoming"))
+        lists = oriented.repartition("a").groupBy("a").agg(F.expr("sort_array(collect_list(tie)) AS ties"))
+        return store(lists.selectExpr("a", "ties.id AS ids", "ties.sent AS sent", "ties.received AS received"))
 
     @staticmethod
     def _ends(ties: DataFrame) -> DataFrame:
-        return ties.selectExpr(
-            """inline(array(struct(lo AS id, hi AS other, up AS outgoing, down AS incoming),
-                            struct(hi AS id, lo AS other, down AS outgoing, up AS incoming)))"""
-        )
+        return ties.selectExpr(several_rows("id, other, outgoing, incoming", "lo, hi, up, down", "hi, lo, down, up"))
 
 
 def smallest_first(cycles: DataFrame) -> DataFrame:

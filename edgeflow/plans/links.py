@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from edgeflow.functions.rows import several_rows
 from edgeflow.plans import sizing
 from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import Lanes
@@ -51,8 +52,7 @@ class Links:
 
 def both_directions(ties: Stored, *columns: str) -> Stored:
     """View undirected ties (lo, hi) as edges (src, dst) in both directions."""
-    ends = "inline(array(struct(lo AS src, hi AS dst), struct(hi AS src, lo AS dst)))"
-    return ties.select(ends, *columns, rows=2 * ties.rows)
+    return ties.select(several_rows("src, dst", "lo, hi", "hi, lo"), *columns, rows=2 * ties.rows)
 
 
 def advance(state: Stored, frame: DataFrame, **metrics: str) -> Stored:

@@ -21,6 +21,13 @@ from edgeflow.plans import sizing
 from edgeflow.plans.metrics import observed
 from edgeflow.sources import folders
 
+PARQUET_OPTIONS = {
+    # Ids and ranks rarely repeat within a page, so dictionaries only cost time.
+    "parquet.enable.dictionary": "false",
+    # Small row groups let many tasks read what one task wrote, as after a selective filter.
+    "parquet.block.size": str(8 * 1024**2),
+}
+
 _RUN_FOLDER = folders.unique("edgeflow")
 _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
 
@@ -110,8 +117,7 @@ def store_at(frame: DataFrame, path: str, **metrics: str) -> Stored:
     """Like `store`, into a new folder that the caller names and keeps."""
     schema = frame.schema
     watched, observation = observed(frame, _rows="count(1)", _bytes=_variable_bytes(schema), **metrics)
-    # Ids and ranks rarely repeat within a page, so dictionaries only cost time.
-    watched.write.option("parquet.enable.dictionary", "false").parquet(path)
+    watched.write.options(**PARQUET_OPTIONS).parquet(path)
     figures = observation.get
     written = frame.sparkSession.read.schema(schema).parquet(path)
     return Stored(written, figures.pop("_rows"), figures.pop("_bytes") or 0, figures)

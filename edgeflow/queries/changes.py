@@ -24,7 +24,9 @@ EDGE_TABLE_MERGE_SQL = f"WITH {COMPLETE}, {CHANGES}, {MERGED} SELECT * FROM merg
 def follower_count_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored end-of-day follower counts after the log has been applied in batches."""
     table = scratch_path(spark, "followers")
-    merges.update_daily_followers(spark, table_path(data_dir, "follow_edges"), table_path(data_dir, "follow_events"), table)
+    merges.update_daily_followers(
+        spark, table_path(data_dir, "follow_edges"), table_path(data_dir, "follow_events"), table
+    )
     return merges.DailyFollowerTable(spark, table).read()
 
 
@@ -45,7 +47,9 @@ FOLLOWER_COUNT_DAILY_UPSERT_SQL = f"""
 
 def triangle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follow cycles that the logged follows and unfollows made or broke."""
-    return events.cycle_changes(read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "follow_events"))
+    return events.cycle_changes(
+        read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "follow_events")
+    )
 
 
 TRIANGLE_CHANGES_SQL = f"""

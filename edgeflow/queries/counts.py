@@ -30,7 +30,8 @@ FOLLOWER_COUNT_ZERO_FILLED_SQL = f"""
     FROM (SELECT try_cast(line AS BIGINT) AS user_id, 0 AS follower
           FROM lines WHERE regexp_full_match(line, '[+-]?[0-9]{{1,18}}')
           UNION ALL
-          SELECT try_cast(split_part(line, ',', 2) AS BIGINT), 1 FROM lines WHERE regexp_matches(line, '{EDGE_PATTERN}'))
+          SELECT try_cast(split_part(line, ',', 2) AS BIGINT), 1
+          FROM lines WHERE regexp_matches(line, '{EDGE_PATTERN}'))
     WHERE user_id % 100 = 0 GROUP BY user_id"""
 
 
@@ -82,7 +83,9 @@ WORD_COUNT_SQL = """
 
 def follower_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and distinct follower counts for every followed or listed account of the whole graph."""
-    return counts.listed_follower_counts(read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "user_nodes"))
+    return counts.listed_follower_counts(
+        read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "user_nodes")
+    )
 
 
 FOLLOWER_COUNT_ALL_SQL = f"""
@@ -118,7 +121,9 @@ TOP_FOLLOWED_SQL = f"""
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How follower and followee counts are distributed over all accounts."""
-    return counts.degree_distribution(read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "user_nodes"))
+    return counts.degree_distribution(
+        read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "user_nodes")
+    )
 
 
 DEGREE_DISTRIBUTION_SQL = f"""
@@ -140,7 +145,8 @@ def follower_checksum_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.toDF("user_id", "checksum")
 
 
-FOLLOWER_CHECKSUM_FOLD_SQL = f"WITH {COMPLETE} SELECT dst AS user_id, bit_xor(src) AS checksum FROM complete GROUP BY dst"
+FOLLOWER_CHECKSUM_FOLD_SQL = f"""
+    WITH {COMPLETE} SELECT dst AS user_id, bit_xor(src) AS checksum FROM complete GROUP BY dst"""
 
 
 def follower_summary_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +160,14 @@ def follower_summary_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def add(state: Column, follower: Column) -> Column:
-        return combine(state, F.struct(F.lit(1).alias("rows"), follower.alias("lowest"), F.array(follower).alias("highest")))
+        return combine(
+            state, F.struct(F.lit(1).alias("rows"), follower.alias("lowest"), F.array(follower).alias("highest"))
+        )
 
     empty = F.expr("CAST(struct(0, NULL, array()) AS STRUCT<rows BIGINT, lowest BIGINT, highest ARRAY<BIGINT>>)")
-    summaries = folds.aggregate_by_key(complete(read_table(spark, data_dir, "follow_edges")), "dst", "src", empty, add, combine)
+    summaries = folds.aggregate_by_key(
+        complete(read_table(spark, data_dir, "follow_edges")), "dst", "src", empty, add, combine
+    )
     return summaries.select("dst", "state.*").toDF("user_id", "follow_rows", "lowest_follower", "highest_followers")
 
 

@@ -164,5 +164,6 @@ EXPORT_FOLLOWER_DIFF_SQL = f"""
     WITH {EXPORTED}, {COMPLETE}
     SELECT dst AS user_id, count(was) AS old_followers, count(now) AS new_followers,
            count(*) - count(was) AS gained, count(*) - count(now) AS lost
-    FROM (SELECT DISTINCT *, 1 AS was FROM exported) FULL JOIN (SELECT DISTINCT *, 1 AS now FROM complete) USING (src, dst)
+    FROM (SELECT DISTINCT *, 1 AS was FROM exported)
+    FULL JOIN (SELECT DISTINCT *, 1 AS now FROM complete) USING (src, dst)
     GROUP BY 1 HAVING gained + lost > 0"""

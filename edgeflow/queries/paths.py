@@ -6,17 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeflow.functions.lines import EDGE
 from edgeflow.jobs import paths as jobs
+from edgeflow.operators.triangles import TieGraph
 from edgeflow.plans.metrics import report_frame
 from edgeflow.plans.scratch import scratch_path
 from edgeflow.queries.shared_sql import EXPORTED, closed_walks
 from edgeflow.sources.tables import as_text_folder, read_table
+from edgeflow.sources.text import parse
 
 # The ids of the early accounts, which follow one another densely, go up to here.
 MAX_ID = 40_000
 
-_UP_TO_MAX = f"{EXPORTED}, kept AS (FROM exported WHERE greatest(src, dst) <= {MAX_ID}), sets AS (SELECT DISTINCT * FROM kept)"
-_BELOW_MAX = f"{EXPORTED}, kept AS (FROM exported WHERE greatest(src, dst) < {MAX_ID}), sets AS (SELECT DISTINCT * FROM kept)"
+_SETS = "sets AS (SELECT DISTINCT * FROM kept)"
+_UP_TO_MAX = f"{EXPORTED}, kept AS (FROM exported WHERE greatest(src, dst) <= {MAX_ID}), {_SETS}"
+_BELOW_MAX = f"{EXPORTED}, kept AS (FROM exported WHERE greatest(src, dst) < {MAX_ID}), {_SETS}"
 
 
 def path2_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,22 @@ def triangle_count_follow_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIANGLE_COUNT_FOLLOW_SETS_SQL = f"WITH {_BELOW_MAX} SELECT count(*) AS triangles FROM {closed_walks('kept', 'sets')}"
 
 
+def triangle_count_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole export's triangles by every way of counting, which shows what its dirty lines add."""
+    return TieGraph(parse(read_table(spark, data_dir, "edge_lines"), EDGE)).count_every_way()
+
+
+TRIANGLE_COUNT_VARIANTS_SQL = f"WITH {EXPORTED}, sets AS (SELECT DISTINCT * FROM exported) " + " UNION ALL ".join(
+    f"""SELECT '{repeats}' AS repeats, unnest([false, true]) AS distinct_ends,
+               unnest([count(*), count(*) FILTER (a <> c)]) AS triangles FROM {walks}"""
+    for repeats, walks in {
+        "every_step": closed_walks("exported"),
+        "first_step": closed_walks("exported", "sets"),
+        "none": closed_walks("sets"),
+    }.items()
+)
+
+
 def _edge_files(spark: SparkSession, data_dir: str) -> str:
     return as_text_folder(read_table(spark, data_dir, "edge_lines"))
 

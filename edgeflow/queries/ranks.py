@@ -28,7 +28,8 @@ from edgeflow.sources.text import bracketed, read_delimited, read_lines
 _CHAINS = """chains AS MATERIALIZED (
     SELECT page, CASE WHEN page = 0 OR page % k = 0 THEN 0 ELSE page + 1 END AS to_page,
            CASE WHEN page = 0 THEN 0 ELSE 1 / (k * k) END AS page_rank
-    FROM (SELECT k, unnest(range(k * k + 1)) AS page FROM (SELECT floor(sqrt(count(*)))::BIGINT AS k FROM page_lines)))"""
+    FROM (SELECT k, unnest(range(k * k + 1)) AS page
+          FROM (SELECT floor(sqrt(count(*)))::BIGINT AS k FROM page_lines)))"""
 
 
 def chain_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,9 @@ PAGERANK_REFRESH_SQL = f"""
 
 def pagerank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ranks, where the random surfer jumps back only to the topic's curated accounts."""
-    return influence.topic_pagerank(read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "topic_accounts"))
+    return influence.topic_pagerank(
+        read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "topic_accounts")
+    )
 
 
 _TOPIC_STEPS = ",\n".join(

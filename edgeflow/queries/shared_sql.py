@@ -23,7 +23,8 @@ CRAWL = """links AS MATERIALIZED (SELECT src, dst FROM page_links WHERE src <> 0
     crawled AS MATERIALIZED (SELECT src AS id FROM links UNION SELECT dst FROM links WHERE dst <> 0)"""
 
 CHANGES = """changes AS MATERIALIZED (
-    SELECT DISTINCT * FROM follow_events WHERE src IS NOT NULL AND dst IS NOT NULL AND kind IN ('follow', 'unfollow'))"""
+    SELECT DISTINCT * FROM follow_events
+    WHERE src IS NOT NULL AND dst IS NOT NULL AND kind IN ('follow', 'unfollow'))"""
 
 MERGED = """latest AS MATERIALIZED (
         SELECT * FROM changes

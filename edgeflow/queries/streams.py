@@ -98,7 +98,8 @@ def stream_follow_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FOLLOW_BURSTS_SQL = f"""
     WITH {TIMELY},
     paused AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY src ORDER BY event_time) AS pause FROM timely),
-    numbered AS (SELECT *, count(*) FILTER (pause > INTERVAL 5 MINUTE) OVER (PARTITION BY src ORDER BY event_time) AS burst
+    numbered AS (SELECT *, count(*) FILTER (pause > INTERVAL 5 MINUTE)
+                           OVER (PARTITION BY src ORDER BY event_time) AS burst
                  FROM paused)
     SELECT src AS user_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS follow_count
     FROM numbered GROUP BY src, burst HAVING count(*) >= 10"""
@@ -119,7 +120,9 @@ STREAM_FOLLOW_BACKS_SQL = f"""
 
 def stream_triangle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed follows that close a cycle with a two-step path of the stored graph."""
-    return _replay(CycleAlertStream, read_table(spark, data_dir, "follow_events"), edges=table_path(data_dir, "follow_edges"))
+    return _replay(
+        CycleAlertStream, read_table(spark, data_dir, "follow_events"), edges=table_path(data_dir, "follow_edges")
+    )
 
 
 STREAM_TRIANGLE_ALERTS_SQL = f"""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeflow.plans.ordering import top_per_group
 from edgeflow.plans.scratch import Stored
@@ -53,6 +54,10 @@ class KeyedTable:
             winners = self._winners()
             self._commit(winners if self.newest else winners.where("NOT _deleted"), "snapshot", version)
 
+    @property
+    def _layout(self) -> str:
+        return f"{self.schema}, _version BIGINT, _deleted BOOLEAN"
+
     def _commits(self) -> list[str]:
         return folders.list_names(self.spark, folders.child(self.path, "_commits"))
 
@@ -62,7 +67,8 @@ class KeyedTable:
             version = _version_of(commits[-1]) + 1 if commits else 0
         label = f"{version:012d}-{kind}"
         name = folders.unique(label)
-        rows = rows.withColumn("_version", F.lit(version)).to(self._scan([]).schema)
+        layout = StructType.fromDDL(self._layout)
+        rows = rows.withColumn("_version", F.lit(version)).select(layout.names).to(layout)
         if any(commit.startswith(label) for commit in commits):
             # A replayed stream batch must still be evaluated for Spark to advance its own state.
             rows.write.format("noop").mode("append").save()
@@ -72,8 +78,7 @@ class KeyedTable:
         return version, commits
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
-        return reader.parquet(*(folders.child(self.path, commit) for commit in commits))
+        return self.spark.read.schema(self._layout).parquet(*(folders.child(self.path, commit) for commit in commits))
 
     def _winners(self, before: int | None = None, touching: Stored | None = None) -> DataFrame:
         live = _since_snapshot([name for name in self._commits() if before is None or _version_of(name) < before])

@@ -95,7 +95,7 @@ def take_in(
             verdict, line = rejected(table.frame).first()
             raise RejectedLinesError(f"{rejects} lines rejected, for example {line!r} ({verdict})")
         quarantine = None
-    else:
+    elif quarantine or rejects:
         quarantine = quarantine or folders.child(shared_folder(spark), folders.unique("edgeflow-rejected"))
         with folders.replacing(spark, quarantine) as target:
             rejected(table.frame).write.parquet(target)

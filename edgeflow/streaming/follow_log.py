@@ -67,7 +67,13 @@ class EdgeStateStream(EventStreamJob):
             self.once_each(events.changes(self.rows(EVENT_SCHEMA)))
             .groupBy("src", "dst")
             .agg(F.expr("max(struct(event_time, event_id, kind)) AS latest"), F.expr("count(1) AS event_count"))
-            .selectExpr("src", "dst", "latest.kind = 'follow' AS is_following", "latest.event_time AS last_event_time", "event_count")
+            .selectExpr(
+                "src",
+                "dst",
+                "latest.kind = 'follow' AS is_following",
+                "latest.event_time AS last_event_time",
+                "event_count",
+            )
         )
 
     def side_outputs(self) -> dict[str, DataFrame]:
@@ -140,7 +146,11 @@ class FollowBurstStream(TimelyFollowJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         cells = self.hold(
             batch.groupBy(F.expr("src AS user_id"), F.window("event_time", self.gap))
-            .agg(F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time"), F.expr("count(1) AS follow_count"))
+            .agg(
+                F.expr("min(event_time) AS first_time"),
+                F.expr("max(event_time) AS last_time"),
+                F.expr("count(1) AS follow_count"),
+            )
             .drop("window")
         )
         stored = self._runs.read(before=number, touching=cells.select("user_id"))
@@ -189,12 +199,13 @@ class FollowBackStream(TimelyFollowJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         span = self.within_hours * 3_600_000_000
         new = self.hold(batch)
-        opposite = new.view(new.frame.selectExpr("dst AS src", "src AS dst").distinct())
+        opposite = store(new.frame.selectExpr("dst AS src", "src AS dst").distinct())
         earlier = self._follows.read(before=number, touching=opposite)
         others = store(
             earlier.selectExpr("*", "false AS other_new")
             .union(new.frame.selectExpr("*", "true"))
-            .selectExpr("dst AS src", "src AS dst", f"time_us DIV {span} AS slot", "event_id AS other_id", "time_us AS other_us", "other_new")
+            .toDF("dst", "src", "other_id", "other_us", "other_new")
+            .selectExpr("*", f"other_us DIV {span} AS slot")
         )
         slots = f"explode(sequence(time_us DIV {span} - 1, time_us DIV {span} + 1)) AS slot"
         matches = (

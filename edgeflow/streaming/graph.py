@@ -77,7 +77,8 @@ class CycleCountStream(StreamJob):
             return
         earlier = self._edges.read(before=number)
         graph = Stored(earlier.union(new.frame), earlier.count() + new.rows)
-        gained = store(per_corner(CycleSearch(graph).cycles_through(new), "cycles").toDF("user_id", "cycles"))
+        closed = CycleSearch.around(graph, new).cycles_through(new)
+        gained = store(per_corner(closed, "cycles").toDF("user_id", "cycles"))
         counts = self._counts.read(before=number, touching=gained.select("user_id")).union(gained.frame)
         self._counts.upsert(counts.groupBy("user_id").agg(F.expr("sum(cycles) AS cycles")), number)
         self._edges.upsert(new.frame, number)

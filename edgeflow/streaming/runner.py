@@ -85,7 +85,7 @@ class StreamJob(ABC):
 
     def _launch(self, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", folders.child(self.output, "checkpoints", name)).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=folders.child(self.output, "checkpoints", name))
 
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
         with temporary_tables():

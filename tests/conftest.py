@@ -46,6 +46,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # Test jobs are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.codegen.cache.maxEntries": "2000",

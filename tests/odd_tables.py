@@ -90,11 +90,17 @@ def _events(chance: random.Random, accounts: list[int], edges: list[tuple]) -> l
     happenings = []
     for _ in range(260):
         pair = chance.choice(edges) if chance.random() < 0.3 else (chance.choice(accounts), chance.choice(accounts))
-        happenings.append((*pair, chance.choice(kinds), start + 20 * minute * chance.randrange(-100, 100), chance.choice(delays)))
+        happenings.append(
+            (*pair, chance.choice(kinds), start + 20 * minute * chance.randrange(-100, 100), chance.choice(delays))
+        )
     happenings += [(51, 1000 + step, "follow", start + 5 * minute * step, tick) for step in range(14)]
-    happenings += [(52, 1000 + step, "follow", start + 5 * minute * step + tick * (step > 9), tick) for step in range(19)]
+    happenings += [
+        (52, 1000 + step, "follow", start + 5 * minute * step + tick * (step > 9), tick) for step in range(19)
+    ]
     happenings += [(53, 54, "follow", start, tick), (53, 54, "unfollow", start, tick), (54, 53, "follow", start, tick)]
     happenings += [(54, 53, "follow", start + 1440 * minute + extra, tick) for extra in (0 * tick, tick)]
     chance.shuffle(happenings)
-    events = [(number, src, dst, kind, time, time + delay) for number, (src, dst, kind, time, delay) in enumerate(happenings)]
+    events = [
+        (number, src, dst, kind, time, time + delay) for number, (src, dst, kind, time, delay) in enumerate(happenings)
+    ]
     return events + chance.sample(events, 30)

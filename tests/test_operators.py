@@ -6,10 +6,9 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from edgeflow.learning import match_search, spam, tastes
+from edgeflow.learning import classifier, match_search, spam, tastes
 from edgeflow.operators import adjacency, communities, components, folds, pages, sketches, two_hop
 from edgeflow.operators.edges import reverse
 from edgeflow.operators.paths import list_paths
@@ -31,7 +30,9 @@ def test_paths_can_require_different_ends(spark):
 
 def test_a_fold_handles_crowded_keys_and_many_copies(spark):
     rows = [(1, value) for value in range(1, 400)] + [(1, 3)] * 777 + [(2, 5), (2, 5), (None, 9)]
-    folded = folds.fold_by_key(frame(spark, rows), "src", "dst", F.lit(1).cast("long"), lambda x, y: x * y % 1009, fan_in=6)
+    folded = folds.fold_by_key(
+        frame(spark, rows), "src", "dst", F.lit(1).cast("long"), lambda x, y: x * y % 1009, fan_in=6
+    )
     assert_same_rows(folded, [(1, math.factorial(399) * 3**777 % 1009), (2, 25)])
 
 
@@ -39,7 +40,8 @@ def test_an_aggregate_may_have_a_state_of_its_own_type_and_sees_null_values(spar
     def add(seen, value):
         return F.concat(seen, F.array(F.isnull(value)))
 
-    states = folds.aggregate_by_key(frame(spark, [(1, 4), (1, None), (1, 4)]), "src", "dst", F.array().cast("array<boolean>"), add, lambda x, y: F.concat(x, y))
+    rows, nothing = frame(spark, [(1, 4), (1, None), (1, 4)]), F.array().cast("array<boolean>")
+    states = folds.aggregate_by_key(rows, "src", "dst", nothing, add, lambda x, y: F.concat(x, y))
     assert tuples(states.select(F.sort_array("state"))) == [([False, False, True],)]
 
 
@@ -117,15 +119,20 @@ def test_tastes_recover_a_held_out_follow_within_each_crowd(spark):
         return [1000 + 10 * (fan % 4) + number for number in range(7)]
 
     edges = [(fan, idol) for fan in range(140) for idol in idols(fan) if idol != idols(fan)[fan % 7]]
-    best = tastes.latent_recommendations(frame(spark, edges), limit=1, dimensions=4, iterations=3).where("user_id < 140")
+    best = tastes.latent_recommendations(frame(spark, edges), limit=1, dimensions=4, iterations=3).where(
+        "user_id < 140"
+    )
     assert_same_rows(best.select("user_id", "candidate_id"), [(fan, idols(fan)[fan % 7]) for fan in range(140)])
 
 
 def test_held_out_labels_do_not_reach_the_saved_spam_model(spark, datasets, tmp_path):
-    edges, labels = (read_table(spark, datasets["supplied"].folder, name) for name in ("follow_edges", "account_labels"))
+    edges, labels = (
+        read_table(spark, datasets["supplied"].folder, name) for name in ("follow_edges", "account_labels")
+    )
     flipped = labels.selectExpr("user_id", "IF(user_id % 5 = 0, 1 - is_spam, is_spam) AS is_spam")
     honest = spam.score_accounts(edges, labels, str(tmp_path / "honest"))
     misled = spam.score_accounts(edges, flipped, str(tmp_path / "misled"))
     assert_same_rows(honest.rows.drop("is_spam"), misled.rows.drop("is_spam"), tolerance=1e-6)
     assert misled.area_under_roc < 0.5 < honest.area_under_roc
-    assert LogisticRegressionModel.load(str(tmp_path / "honest")).numFeatures == len(spam.FEATURES)
+    later = classifier.score_with_saved(spam.account_features(edges), spam.FEATURES, str(tmp_path / "honest"))
+    assert_same_rows(later.select("user_id", "score"), honest.rows.drop("is_spam"))

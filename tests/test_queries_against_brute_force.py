@@ -27,7 +27,9 @@ def test_rank_traps(result, tables):
     links = tables.rows(f"WITH {CRAWL} FROM links")
     forward = brute_force.successors(links)
     groups = brute_force.components(list(forward), forward, brute_force.predecessors(links))
-    assert_same_rows(result, brute_force.named(group for group in groups if all(forward[page] <= group for page in group)))
+    assert_same_rows(
+        result, brute_force.named(group for group in groups if all(forward[page] <= group for page in group))
+    )
 
 
 @query("weak_components")
@@ -41,7 +43,9 @@ def test_weak_components(result, tables):
 @query("strong_components")
 def test_strong_components(result, tables):
     edges = tables.follows()
-    groups = brute_force.components(brute_force.ends(edges), brute_force.successors(edges), brute_force.predecessors(edges))
+    groups = brute_force.components(
+        brute_force.ends(edges), brute_force.successors(edges), brute_force.predecessors(edges)
+    )
     assert_same_rows(result, brute_force.named(groups))
 
 

@@ -97,14 +97,17 @@ def test_follow_prediction(result, tables, dataset):
     assert sorted(row[:3] for row in rows) == sorted((*pair, pair in followed) for pair in candidates)
     assert all(0 <= row[3] <= 1 for row in rows)
     if dataset == "larger":
-        assert brute_force.area_under_roc(*([row[3] for row in rows if row[2] is side] for side in (True, False))) >= 0.65
+        by_outcome = ([row[3] for row in rows if row[2] is side] for side in (True, False))
+        assert brute_force.area_under_roc(*by_outcome) >= 0.65
 
 
 @query("spam_account_scores", WITH_LARGER)
 def test_spam_scores(result, tables, dataset):
     labels = dict(tables.rows("SELECT user_id, max(is_spam) FROM account_labels GROUP BY user_id"))
     rows = tuples(result)
-    assert_same_rows([row[:2] for row in rows], [(user, labels.get(user)) for user in brute_force.ends(tables.follows())])
+    assert_same_rows(
+        [row[:2] for row in rows], [(user, labels.get(user)) for user in brute_force.ends(tables.follows())]
+    )
     assert all(0 <= row[2] <= 1 for row in rows)
     if dataset == "larger":
         held_out = ([score for user, label, score in rows if user % 5 == 0 and label == side] for side in (1, 0))

@@ -90,6 +90,8 @@ def test_ranks_that_have_not_settled_are_not_returned(spark, tmp_path, crawl):
 def test_account_ranks_are_written_in_order_and_include_idle_accounts(spark, tmp_path, crawl):
     frame(spark, [(9,), (None,), (1,)], "user_id BIGINT").write.parquet(str(tmp_path / "accounts"))
     ranks.rank_accounts(spark, crawl, str(tmp_path / "accounts"), str(tmp_path / "out"), iterations=2)
-    written = [row for part in sorted((tmp_path / "out").glob("part-*")) for row in tuples(spark.read.parquet(str(part)))]
+    written = [
+        row for part in sorted((tmp_path / "out").glob("part-*")) for row in tuples(spark.read.parquet(str(part)))
+    ]
     assert [account for account, _ in written] == [0, 1, 2, 3, 4, 5, 9]
     assert sum(rank for _, rank in written) == pytest.approx(1)

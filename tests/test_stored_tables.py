@@ -16,7 +16,9 @@ SCHEMA = "key BIGINT, value BIGINT"
 
 def events(spark, *rows):
     """Events from (event_id, src, dst, kind, day of March)."""
-    return frame(spark, [(*row[:4], datetime(2025, 3, row[4]), datetime(2025, 3, row[4])) for row in rows], EVENT_SCHEMA)
+    return frame(
+        spark, [(*row[:4], datetime(2025, 3, row[4]), datetime(2025, 3, row[4])) for row in rows], EVENT_SCHEMA
+    )
 
 
 @pytest.fixture
@@ -41,7 +43,9 @@ def test_a_version_that_is_written_twice_counts_once(spark, table):
 
 def test_a_failed_write_leaves_the_last_complete_version(spark, table):
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(4).select(F.col("id").alias("key"), F.expr("IF(id = 3, raise_error('stopped'), 0) AS value")))
+        table.upsert(
+            spark.range(4).select(F.col("id").alias("key"), F.expr("IF(id = 3, raise_error('stopped'), 0) AS value"))
+        )
     assert_same_rows(table.read(), [(1, 10), (2, 20), (3, 30)])
 
 
@@ -87,7 +91,9 @@ def test_a_late_event_corrects_its_own_day_and_the_later_ones(spark, tmp_path):
     assert_same_rows(stored.read(), [(9, date(2025, 3, 5), 2, 1), (9, date(2025, 3, 6), 1, -1)])
     for _ in range(2):
         stored.apply(events(spark, (1, 2, 9, "follow", 3), (2, 3, 9, "follow", 3)))
-        assert_same_rows(stored.read(), [(9, date(2025, 3, 3), 3, 2), (9, date(2025, 3, 5), 3, 0), (9, date(2025, 3, 6), 2, -1)])
+        assert_same_rows(
+            stored.read(), [(9, date(2025, 3, 3), 3, 2), (9, date(2025, 3, 5), 3, 0), (9, date(2025, 3, 6), 2, -1)]
+        )
 
 
 def test_follower_sketches_stay_bounded_and_ignore_repeats(spark, tmp_path):

@@ -77,6 +77,14 @@ def test_a_replayed_batch_of_edges_counts_once(make_job, inbox, kind, between, a
     assert_same_rows(job.result(), after)
 
 
+def test_a_small_batch_closes_cycles_in_a_large_graph(make_job, inbox):
+    job = make_job(CycleCountStream)
+    for rows in ([(account, account + 1) for account in range(100)], [(12, 10), (13, 11), (50, 40)]):
+        arrive(inbox, rows, EDGE_SCHEMA)
+        job.run()
+    assert_same_rows(job.result(), [(10, 1), (11, 2), (12, 2), (13, 1)])
+
+
 @pytest.mark.parametrize("max_disorder", [None, "1 day"])
 def test_an_event_that_comes_again_in_a_later_batch_counts_once(make_job, inbox, max_disorder):
     job = make_job(EdgeStateStream, max_disorder=max_disorder)
