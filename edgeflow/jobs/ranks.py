@@ -110,7 +110,8 @@ def refresh_ranks(spark: SparkSession, edges: str, events: str, table: str, iter
     ranks = rank_table(spark, table)
     pairs = store(before_and_after(read_edges(spark, edges), read_events(spark, events))).frame
     if not ranks.exists():
-        ranks.replace(pagerank(RankGraph.of_follows(pairs.where("before")), iterations).ranks("user_id"))
+        first = pagerank(RankGraph.of_follows(pairs.where("before")), iterations)
+        ranks.replace(first.ranks("user_id").selectExpr("*", "NULL AS previous_rank"))
 
     stored = ranks.read().selectExpr("user_id", "page_rank AS previous_rank")
     last = pagerank(RankGraph.of_follows(pairs.where("after")).starting_from(stored.toDF("id", "rank")), iterations)
