@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +16,26 @@ MAX_HASH_TABLE_BYTES = 64 * 1024**2
 MIN_LANE_ROWS_SETTING = "spark.edgeflow.minLaneRows"
 DEFAULT_MIN_LANE_ROWS = 50_000
 
+_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+_width_lock = threading.RLock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's width for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _width_lock:
+        return int(spark.conf.get(_WIDTH_SETTING))
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give the session another width, if one is given, for the length of a short block."""
+    with _width_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_WIDTH_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_WIDTH_SETTING, usual)
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.plans.scratch import scratch_path
+from edgeflow.plans.sizing import partitions_for
 from edgeflow.queries.counts import WORD_COUNT_SQL
 from edgeflow.queries.shared_sql import CHANGES, COMPLETE, EXPORTED, FOLLOWS, TIMELY, closed_walks
 from edgeflow.sources.tables import deliver, read_table, table_path
@@ -135,7 +136,8 @@ STREAM_TRIANGLE_ALERTS_SQL = f"""
 
 def _replay(kind: type[StreamJob], rows: DataFrame, file_format: str = "parquet", **options: str) -> DataFrame:
     spark = rows.sparkSession
-    job = kind(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"), **options)
-    for _ in deliver(rows, job.source, file_format, DELIVERIES):
+    inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
+    job = kind(spark, inbox, output, state_partitions=partitions_for(spark, rows.count()), **options)
+    for _ in deliver(rows, inbox, file_format, DELIVERIES):
         job.run()
     return job.result()

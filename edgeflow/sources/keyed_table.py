@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,16 @@ from edgeflow.plans.ordering import top_per_group
 from edgeflow.plans.scratch import Stored
 from edgeflow.sources import folders
 
+SNAPSHOT_LEVEL = 99
+
+
+class Commit(NamedTuple):
+    """A finished folder. Level 0 holds one version's changes; a higher level replaces the lower ones before it."""
+
+    version: int
+    level: int
+    name: str
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,8 +34,8 @@ class KeyedTable:
     and a replayed stream batch can read the table as it was before that batch.
 
     Of the rows with equal `keys`, the one with the greatest `newest` columns wins, then the one
-    written last. A table without keys only appends. After `compact_after` sets of changes the
-    table writes a new snapshot, which keeps reads short.
+    written last. A table without keys only appends. Every `compact_after` sets of changes are merged
+    into one, and so on upwards, which keeps reads short without ever rewriting the snapshot.
     """
 
     spark: SparkSession
@@ -40,54 +51,61 @@ class KeyedTable:
 
     def read(self, before: int | None = None, touching: Stored | None = None) -> DataFrame:
         """The current rows, or those before a version; optionally only those matching `touching`."""
-        return self._winners(before, touching).where("NOT _deleted").drop("_version", "_deleted")
+        live = _live([commit for commit in self._commits() if before is None or commit.version < before])
+        return self._winners(live, touching).where("NOT _deleted").drop("_version", "_deleted")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit `rows` as the whole content."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), "snapshot", version)
+        self._add(rows.withColumn("_deleted", F.lit(False)), version, SNAPSHOT_LEVEL)
 
     def upsert(self, changes: DataFrame, version: int | None = None, deleted: str = "false") -> None:
         """Commit one row per changed key; rows for which the SQL `deleted` holds remove their key."""
-        version, earlier = self._commit(changes.selectExpr("*", f"{deleted} AS _deleted"), "changes", version)
-        if len(_since_snapshot(earlier)) >= self.compact_after:
-            # Where a late row can lose to a stored one, deletes have to be remembered.
-            winners = self._winners()
-            self._commit(winners if self.newest else winners.where("NOT _deleted"), "snapshot", version)
+        live = _live(self._add(changes.selectExpr("*", f"{deleted} AS _deleted"), version, level=0))
+        while len(peers := [commit for commit in live if commit.level == live[-1].level]) >= max(self.compact_after, 2):
+            live = _live([*live, self._write(self._winners(peers), peers[-1].version, peers[-1].level + 1)])
+
+    def superseded(self) -> list[str]:
+        """The folders and markers that neither a reader nor a replay needs, for a retention job to clear."""
+        commits = self._commits()
+        needed = _live(commits) + _live([commit for commit in commits if commit.version < commits[-1].version])
+        names = [commit.name for commit in commits if commit not in needed]
+        return [folders.child(self.path, *place, name) for name in names for place in (["_commits"], [])]
 
     @property
     def _layout(self) -> str:
         return f"{self.schema}, _version BIGINT, _deleted BOOLEAN"
 
-    def _commits(self) -> list[str]:
-        return folders.list_names(self.spark, folders.child(self.path, "_commits"))
+    def _commits(self) -> list[Commit]:
+        names = folders.list_names(self.spark, folders.child(self.path, "_commits"))
+        return sorted(Commit(*map(int, name.split("-")[:2]), name) for name in names)
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> tuple[int, list[str]]:
+    def _add(self, rows: DataFrame, version: int | None, level: int) -> list[Commit]:
         commits = self._commits()
-        if version is None:
-            version = _version_of(commits[-1]) + 1 if commits else 0
-        label = f"{version:012d}-{kind}"
-        name = folders.unique(label)
-        layout = StructType.fromDDL(self._layout)
-        rows = rows.withColumn("_version", F.lit(version)).select(layout.names).to(layout)
-        if any(commit.startswith(label) for commit in commits):
+        following = commits[-1].version + 1 if commits else 0
+        version = following if version is None else version
+        if version < following:
             # A replayed stream batch must still be evaluated for Spark to advance its own state.
             rows.write.format("noop").mode("append").save()
-        else:
-            rows.write.parquet(folders.child(self.path, name))
-            folders.create_file(self.spark, folders.child(self.path, "_commits", name))
-        return version, commits
+            return commits
+        return [*commits, self._write(rows.withColumn("_version", F.lit(version)), version, level)]
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._layout).parquet(*(folders.child(self.path, commit) for commit in commits))
+    def _write(self, rows: DataFrame, version: int, level: int) -> Commit:
+        name, layout = folders.unique(f"{version:012d}-{level:02d}"), StructType.fromDDL(self._layout)
+        rows.select(layout.names).to(layout).write.parquet(folders.child(self.path, name))
+        folders.create_file(self.spark, folders.child(self.path, "_commits", name))
+        return Commit(version, level, name)
 
-    def _winners(self, before: int | None = None, touching: Stored | None = None) -> DataFrame:
-        live = _since_snapshot([name for name in self._commits() if before is None or _version_of(name) < before])
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        paths = [folders.child(self.path, commit.name) for commit in commits]
+        return self.spark.read.schema(self._layout).parquet(*paths)
+
+    def _winners(self, live: Sequence[Commit], touching: Stored | None = None) -> DataFrame:
         rows = self._scan(live)
         if touching is not None:
             rows = rows.join(touching.build_side(), touching.frame.columns, "semi").select(rows.columns)
         if len(live) < 2 or not self.keys:
             return rows
-        if touching is not None or not _is_snapshot(live[0]):
+        if touching is not None or live[0].level != SNAPSHOT_LEVEL:
             return self._latest(rows)
         # Most snapshot rows have no rival and can pass without being ranked.
         snapshot, changes, keys = self._scan(live[:1]), self._scan(live[1:]), list(self.keys)
@@ -99,15 +117,10 @@ class KeyedTable:
         return top_per_group(rows, self.keys, order, 1, "_place").drop("_place")
 
 
-def _version_of(commit: str) -> int:
-    return int(commit.partition("-")[0])
-
-
-def _is_snapshot(commit: str) -> bool:
-    return "-snapshot-" in commit
-
-
-def _since_snapshot(commits: list[str]) -> list[str]:
-    """The last snapshot and all later commits. A version's snapshot sorts after its changes."""
-    start = max((index for index, commit in enumerate(commits) if _is_snapshot(commit)), default=0)
-    return commits[start:]
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits that no later one replaces."""
+    live: list[Commit] = []
+    for commit in commits:
+        kept = [] if commit.level == SNAPSHOT_LEVEL else [earlier for earlier in live if earlier.level >= commit.level]
+        live = [*kept, commit]
+    return live

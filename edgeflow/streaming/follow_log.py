@@ -198,9 +198,10 @@ class FollowBackStream(TimelyFollowJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         span = self.within_hours * 3_600_000_000
-        new = self.hold(batch)
+        new = self.hold(batch, first="coalesce(min(time_us), 0)", last="coalesce(max(time_us), 0)")
+        in_reach = f"time_us BETWEEN {new.metrics['first'] - span} AND {new.metrics['last'] + span}"
         opposite = store(new.frame.selectExpr("dst AS src", "src AS dst").distinct())
-        earlier = self._follows.read(before=number, touching=opposite)
+        earlier = self._follows.read(before=number, touching=opposite).where(in_reach)
         others = store(
             earlier.selectExpr("*", "false AS other_new")
             .union(new.frame.selectExpr("*", "true"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from edgeflow.plans import sizing
 from edgeflow.plans.scratch import Stored, store, temporary_tables
 from edgeflow.sources import folders
 from edgeflow.sources.keyed_table import KeyedTable
@@ -20,12 +21,16 @@ class StreamJob(ABC):
     The checkpoints and tables live together in `output`. Every table write carries its batch's
     number and every read looks at the table before that number, so a batch that is replayed after a
     stop has no further effect.
+
+    `state_partitions` defaults to the session's shuffle width. Spark fixes it at the first start and
+    commits every partition in every batch, so it should match the size that the state will reach.
     """
 
     spark: SparkSession
     source: str
     output: str
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     @abstractmethod
     def updates(self) -> DataFrame:
@@ -48,7 +53,8 @@ class StreamJob(ABC):
         writers = {"main": self.updates().writeStream.outputMode("update").foreachBatch(self._apply_and_tidy)}
         for name, rows in self.side_outputs().items():
             writers[name] = rows.writeStream.format("parquet").option("path", folders.child(self.output, name))
-        return [self._launch(name, writer, every) for name, writer in writers.items()]
+        with sizing.shuffle_width(self.spark, self.state_partitions):
+            return [self._launch(name, writer, every) for name, writer in writers.items()]
 
     def run(self, every: str | None = None) -> dict:
         """Start and wait: until the files present are taken in or, with `every`, until a failure."""

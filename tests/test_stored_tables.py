@@ -1,6 +1,7 @@
 """Upsert tables and the jobs that merge the follow log into them."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,16 +50,26 @@ def test_a_failed_write_leaves_the_last_complete_version(spark, table):
     assert_same_rows(table.read(), [(1, 10), (2, 20), (3, 30)])
 
 
-def test_compaction_keeps_the_content_and_earlier_versions(spark, table, tmp_path):
-    for value in range(1, 5):
-        table.upsert(frame(spark, [(1, value), (2, None)], SCHEMA), deleted="value IS NULL")
-    assert len(list((tmp_path / "table/_commits").glob("0*snapshot*"))) == 2
+def test_compaction_keeps_the_content_and_earlier_versions(spark, table):
+    for rows in ([(1, 1), (2, None)], [(1, 2)], [(1, 3)], [(1, 4)]):
+        table.upsert(frame(spark, rows, SCHEMA), deleted="value IS NULL")
     assert_same_rows(table.read(), [(1, 4), (3, 30)])
     assert_same_rows(table.read(before=3), [(1, 2), (3, 30)])
 
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(path).name for path in table.superseded()}
+    assert (len(in_use), len(superseded), in_use & superseded) == (3, 3, set())
+
+
+def test_a_table_without_keys_keeps_every_row_through_all_levels(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, compact_after=2)
+    for _ in range(5):
+        table.upsert(frame(spark, [(1, 1)], SCHEMA))
+    assert table.read().count() == 5
+
 
 def test_a_late_row_stays_beaten_by_a_delete_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest=["value"], compact_after=1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest=["value"], compact_after=2)
     table.upsert(frame(spark, [(1, 5)], SCHEMA), deleted="true")
     for value in (3, 4):
         table.upsert(frame(spark, [(1, value), (2, value)], SCHEMA))
