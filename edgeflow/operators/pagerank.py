@@ -24,6 +24,7 @@ from edgeflow.plans.skew import attach
 
 DAMPING = 0.85
 ITERATIONS = 10
+MAX_UNCHECKED_ITERATIONS = 25
 
 
 class NotConvergedError(RuntimeError):
@@ -206,12 +207,12 @@ def converge(
     """
     threshold = tolerance * (1 - damping) / max(graph.pages.rows, 1)
     with RankRun(graph, damping) as run:
-        current, unchecked = run.start, STEPS_PER_STORE
+        current, unchecked = run.start, ITERATIONS
         while current.number < max_iterations:
             current = run.advance(run.run_to(current, min(current.number + unchecked, max_iterations - 1)), 1)
             change = current.progress()["largest_change"]
             if change <= threshold:
                 return current
             # Changes shrink by about the damping factor or faster, which says when to look again.
-            unchecked = min(2 * STEPS_PER_STORE, math.floor(math.log(threshold / change, damping)))
+            unchecked = min(MAX_UNCHECKED_ITERATIONS, math.floor(math.log(threshold / change, damping)))
     raise NotConvergedError(f"ranks have not settled to within {tolerance} after {max_iterations} iterations")

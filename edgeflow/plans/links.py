@@ -11,8 +11,8 @@ from edgeflow.plans import sizing
 from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import Lanes
 
-# A lost executor can cost a loop this many steps.
-STEPS_PER_STORE = 10
+# A lost executor can cost a loop this many steps. Planning time also grows with its square.
+STEPS_PER_STORE = 5
 
 
 class Links:
@@ -27,7 +27,9 @@ class Links:
 
     def __init__(self, edges: Stored, *layers: str):
         self._lanes = Lanes.measure(edges, [*layers, "src"])
-        self._partitions = sizing.partitions_for(edges.spark, edges.rows)
+        # At the session's own width, the sums of one step already lie where the next one needs them.
+        cores = min(sizing.shuffle_partitions(edges.spark), edges.spark.sparkContext.defaultParallelism)
+        self._partitions = max(cores, sizing.partitions_for(edges.spark, edges.rows))
         keys = self._lanes.join_keys
         self._edges = self._lanes.spread(edges.frame).repartition(self._partitions, *keys).sortWithinPartitions(*keys)
         # Spark relies on the partitioning of a cache only once it has been filled.
@@ -45,9 +47,11 @@ class Links:
 
     def send(self, senders: Stored) -> DataFrame:
         """Return each edge that leaves a sender (column `id`), with that sender's other columns."""
+        keys = self._lanes.join_keys
         values = self._lanes.replicate(senders.frame.withColumnRenamed("id", "src"))
         strategy = sizing.shuffled_strategy(senders.size, self._partitions)
-        return self._edges.join(values.hint(strategy), self._lanes.join_keys)
+        # Left to choose, Spark may keep the values where they are and move the edges instead.
+        return self._edges.join(values.repartition(self._partitions, *keys).hint(strategy), keys)
 
 
 def both_directions(ties: Stored, *columns: str) -> Stored:

@@ -59,6 +59,16 @@ def test_a_hot_key_is_spread_in_a_lookup_and_along_links(wide, skewed):
         assert largest_share(sent) < 1 / 8
 
 
+@pytest.mark.parametrize("width", [2, 200])
+def test_the_steps_of_a_loop_never_move_the_edges(spark, width):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", width)
+    edges = store(session.range(100).selectExpr("id AS src", "id + 1 AS dst"))
+    with Links(edges) as links:
+        plan = describe_plan(links.send(edges.view(edges.frame.groupBy(F.expr("dst AS id")).count())))
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
 @pytest.mark.parametrize("flipped", [False, True])
 def test_a_many_to_many_join_is_balanced_by_its_output(wide, skewed, flipped):
     other = store(wide.range(1040).selectExpr("IF(id > 1000, 0, id) AS src", "id AS origin"))
