@@ -14,7 +14,6 @@ from edgeflow.jobs import counts, loads, merges, models, paths, ranks
 from edgeflow.operators.pagerank import NotConvergedError
 from edgeflow.queries.catalog import write_query
 from edgeflow.session import build_session
-from edgeflow.sources.text import RejectedLinesError
 from edgeflow.streaming import counts as count_streams
 from edgeflow.streaming import follow_log, graph
 
@@ -91,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             report = STREAMS[name](spark, **arguments).run(every)
         else:
             report = JOBS[name](spark, **arguments)
-    except (FileExistsError, RejectedLinesError, NotConvergedError) as refusal:
+    except (FileExistsError, ValueError, NotConvergedError) as refusal:
         print(f"edgeflow {name}: {refusal}", file=sys.stderr)
         return 1
     print(json.dumps(report))

@@ -1,61 +1,56 @@
 """Groups of accounts or pages that reach one another.
 
-The number of steps grows with the logarithm of a chain's length rather than with the length, so
-long chains and rings cost little more than compact groups.
+All of them come from one loop, which labels each node with the first node that has a path to it, in
+a shuffled order that starts at the busiest node.
 """
 
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.functions.rows import several_rows
-from edgeflow.operators.edges import complete, degrees, follows, listed_ids, ties
+from edgeflow.operators.edges import complete, degrees, follows, listed_ids, mutual_ties, ties
 from edgeflow.operators.pages import crawled_links
-from edgeflow.plans.links import Links, advance, both_directions
+from edgeflow.plans.links import Links, both_directions
 from edgeflow.plans.scratch import Stored, concatenate, store
 from edgeflow.plans.skew import attach
 
 SMALLEST_LONG = -(2**63)
 
 
+@dataclass(frozen=True)
+class _Order:
+    """A shuffled order of all ids that starts at `first`. The hash of a 64-bit id never collides."""
+
+    seed: int
+    first: int
+
+    def place(self, column: str) -> str:
+        return f"xxhash64({self.seed}, {column}) ^ xxhash64({self.seed}, {self.first}L) ^ {SMALLEST_LONG}L"
+
+
 def weak_components(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each account's `component_id` (its smallest id) and `component_size`, ignoring direction."""
-    graph = both_directions(store(ties(edges)))
-    labels = _first_upstream(graph, _Order(seed=0, first=_inner_nodes(graph).metrics["busiest"]))
     alone = listed_ids(accounts).union(complete(edges).where("src = dst").select("src"))
-    return _named_components(labels.frame.selectExpr("id", "label AS group"), alone)
+    return _named_groups(_or_alone(_connected(ties(edges)), alone)).toDF("user_id", "component_id", "component_size")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each account's `component_id` (its smallest id) and `component_size`, along the follows' direction.
 
-    In a shuffled order of the accounts, each learns the first one it reaches and the first one that
-    reaches it. Where the two agree, it is in that account's component. Members of one component
-    have the same two answers, so edges between different answers are dropped, and what is left is
-    taken up again in a new order.
+    Accounts that are connected by mutual follows are merged first, which leaves a much smaller graph.
     """
-    whole = graph = store(follows(edges))
-    found = [store(whole.frame.selectExpr("src AS id", "dst AS group").limit(0))]
-    for seed in itertools.count():
-        graph, busiest = _trimmed(graph)
-        if not graph.rows:
-            break
-        order = _Order(seed, first=busiest)
-        layers = several_rows("forward, src, dst", "true, dst, src", "false, src, dst")
-        both_ways = graph.select(layers, rows=2 * graph.rows)
-        answers = store(
-            _first_upstream(both_ways, order, "forward")
-            .frame.groupBy("id")
-            .agg(F.expr("max(IF(forward, label, NULL)) AS ahead"), F.expr("max(IF(forward, NULL, label)) AS behind")),
-            open="count_if(ahead <> behind)",
-        )
-        found.append(store(answers.frame.where("ahead = behind").selectExpr("id", "ahead AS group")))
-        undecided = answers.where("ahead <> behind", rows=answers.metrics["open"])
-        graph = _within_classes(graph, undecided.select("id", "struct(ahead, behind) AS class"))
-    return _named_components(concatenate(found).frame, whole.frame.selectExpr("explode(array(src, dst)) AS id"))
+    whole = store(follows(edges))
+    circles = _or_alone(_connected(mutual_ties(whole.frame)), whole.frame.selectExpr("explode(array(src, dst)) AS id"))
+    ends = attach(whole, circles.select("id AS src", "label AS tail"), circles.select("id AS dst", "label AS head"))
+    if groups := _cyclic_groups(store(follows(ends.selectExpr("tail AS src", "head AS dst")))):
+        merged = attach(circles, concatenate(groups).select("id AS label", "group"), how="left")
+        circles = store(merged.selectExpr("id", "coalesce(group, label) AS label"))
+    return _named_groups(circles).toDF("user_id", "component_id", "component_size")
 
 
 def rank_traps(page_links: DataFrame) -> DataFrame:
@@ -68,55 +63,87 @@ def rank_traps(page_links: DataFrame) -> DataFrame:
     order = _Order(seed=0, first=_inner_nodes(graph).metrics["busiest"])
     ahead = _first_upstream(graph.select("dst AS src", "src AS dst"), order)
     behind = _first_upstream(_within_classes(graph, ahead.select("id", "label AS class")), order)
-    members = store(ahead.frame.join(behind.frame, ["id", "label"], "semi").selectExpr("id", "label AS group"))
+    members = store(ahead.frame.join(behind.frame, ["id", "label"], "semi"))
 
-    sources, targets = members.select("id AS src", "group"), members.select("id AS dst", "group AS target")
-    groups = attach(graph, sources, targets, how="left").groupBy("group")
-    closed = store(groups.agg(F.expr("bool_and(group <=> target) AS closed")).where("closed").select("group"))
+    sources, targets = members.select("id AS src", "label"), members.select("id AS dst", "label AS target")
+    groups = attach(graph, sources, targets, how="left").groupBy("label")
+    closed = store(groups.agg(F.expr("bool_and(label <=> target) AS closed")).where("closed").select("label"))
     return _named_groups(store(attach(members, closed, how="semi"))).toDF("page", "trap_id", "trap_size")
 
 
-class _Order:
-    """A shuffled order of all ids that starts at `first`. The hash of a 64-bit id never collides."""
+def _connected(undirected: DataFrame) -> Stored:
+    """Give the ends of ties (lo, hi) one `label` per connected group."""
+    graph = both_directions(store(undirected))
+    busiest = graph.frame.groupBy("src").count().selectExpr("coalesce(max_by(src, count), 0)").first()[0]
+    return _first_upstream(graph, _Order(seed=0, first=busiest), symmetric=True)
 
-    def __init__(self, seed: int, first: int | None):
-        self._seed, self._first = seed, first or 0
 
-    def place(self, column: str) -> str:
-        return f"xxhash64({self._seed}, {column}) ^ xxhash64({self._seed}, {self._first}L) ^ {SMALLEST_LONG}L"
+def _cyclic_groups(graph: Stored) -> list[Stored]:
+    """Tables of (id, group) that together hold every strong component of several nodes.
 
+    Each node learns the first node that it reaches and the first that reaches it. Where the two
+    agree, it is in that node's component. Members of one component have the same two answers, so
+    edges between different answers are dropped, and what is left is taken up again in a new order.
+    """
+    found: list[Stored] = []
+    for seed in itertools.count():
+        graph, busiest = _trimmed(graph)
+        if not graph.rows:
+            break
+        layers = several_rows("forward, src, dst", "true, dst, src", "false, src, dst")
+        labels = _first_upstream(graph.select(layers, rows=2 * graph.rows), _Order(seed, busiest), "forward")
+        both = (F.expr("max(IF(forward, label, NULL)) AS ahead"), F.expr("max(IF(forward, NULL, label)) AS behind"))
+        answers = store(labels.frame.groupBy("id").agg(*both), open="count_if(ahead <> behind)")
+        found.append(store(answers.frame.where("ahead = behind").selectExpr("id", "ahead AS group")))
+        undecided = answers.where("ahead <> behind", rows=answers.metrics["open"])
+        graph = _within_classes(graph, undecided.select("id", "struct(ahead, behind) AS class"))
+    return found
 
-def _first_upstream(graph: Stored, order: _Order, *layers: str) -> Stored:
+
+def _first_upstream(graph: Stored, order: _Order, *layers: str, symmetric: bool = False) -> Stored:
     """Give each `id` the `label` of the first node in `order` that has a path to it.
 
-    Besides its in-neighbours' labels, a node takes over its label's own label. In a shuffled order
-    that lets a label run down a chain in a logarithmic number of steps. `layers` are columns that
-    tell apart separate graphs, which are labelled in the same steps.
+    Besides its in-neighbours' labels, a node takes over its label's own label, so a label runs down
+    a one-way chain in a logarithmic number of steps. In a `symmetric` graph a node also hands a new
+    label to its previous one, which does the same for two-way chains. Nodes that have the very first
+    label are done and leave the loop. `layers` are columns that tell separate graphs apart.
     """
-    keys = [*layers, "id"]
-    best = F.expr(f"min_by(label, {order.place('label')}) AS label")
-    ends = graph.frame.selectExpr(*layers, several_rows("id, label", "src, src", "dst, dst", "dst, src"))
-    counters = {"changed": "count_if(changed)"}
-    labels = store(ends.groupBy(*keys).agg(best).selectExpr("*", "label <> id AS changed"), **counters)
+    keys, is_done = [*layers, "id"], f"label = {order.first}L"
+    counters = {"changed": "count_if(label <> previous)", "done": f"count_if({is_done})"}
+
+    def best_of(offers: DataFrame) -> Stored:
+        best = F.expr(f"min_by(label, {order.place('label')}) AS label")
+        chosen = offers.groupBy(*keys).agg(best, F.expr("max(previous) AS previous"))
+        return store(chosen.where("previous IS NOT NULL"), **counters)
+
+    own_and_heard = several_rows("id, label, previous", "src, src, src", "dst, dst, dst", "dst, src, dst")
+    labels, kept = best_of(graph.frame.selectExpr(*layers, own_and_heard)), []
+    nodes = labels.rows
     with Links(graph, *layers) as links:
-        while changed := labels.metrics["changed"]:
-            news = labels.where("changed", rows=changed).select(*keys, "label")
-            passed_on = links.send(news).selectExpr(*layers, "dst", "label", "NULL")
-            jumps = labels.where("label <> id").select(*layers, "label AS jump", "id AS label")
-            kept = attach(labels.select(*keys, "label"), jumps, how="left")
-            offers = kept.selectExpr(*keys, "coalesce(jump, label) AS label", "label AS previous").union(passed_on)
-            chosen = offers.groupBy(*keys).agg(best, F.expr("max(previous) AS previous"))
-            labels = advance(labels, chosen.selectExpr(*keys, "label", "label <> previous AS changed"), **counters)
-    return labels
+        while labels.metrics["changed"] and (open_rows := labels.rows - labels.metrics["done"]):
+            news = labels.where("label <> previous", rows=labels.metrics["changed"])
+            waiting = labels.where(f"NOT {is_done}", rows=open_rows).select(*keys, "label")
+            jumped = attach(waiting, waiting.select(*layers, "label AS jump", "id AS label"), how="left")
+            offers = jumped.selectExpr(*keys, f"coalesce(jump, {order.first}L) AS label", "label AS previous")
+            offers = offers.union(links.send(news.select(*keys, "label")).selectExpr(*layers, "dst", "label", "NULL"))
+            if symmetric:
+                offers = offers.union(news.frame.selectExpr(*layers, "previous", "label", "NULL"))
+            earlier, labels = labels, best_of(offers)
+            if earlier.metrics["done"]:
+                kept.append(earlier)
+            else:
+                earlier.discard()
+    finished = concatenate([*kept, labels]).frame.where(is_done)
+    return Stored(finished.union(labels.frame.where(f"NOT {is_done}")).drop("previous"), nodes)
 
 
 def _inner_nodes(graph: Stored) -> Stored:
     """The nodes with edges on both sides. The `busiest` is all but sure to be in the largest component."""
     inner = degrees(graph.frame).where("in_degree > 0 AND out_degree > 0")
-    return store(inner, busiest="max_by(id, double(in_degree) * out_degree)")
+    return store(inner, busiest="coalesce(max_by(id, double(in_degree) * out_degree), 0)")
 
 
-def _trimmed(graph: Stored) -> tuple[Stored, int | None]:
+def _trimmed(graph: Stored) -> tuple[Stored, int]:
     """Drop the edges of nodes that nothing enters or leaves, for as long as that halves the graph."""
     while graph.rows:
         inner = _inner_nodes(graph)
@@ -124,27 +151,23 @@ def _trimmed(graph: Stored) -> tuple[Stored, int | None]:
         graph = store(attach(graph, inner.select("id AS src"), inner.select("id AS dst"), how="semi"))
         if graph.rows > before // 2:
             return graph, inner.metrics["busiest"]
-    return graph, None
+    return graph, 0
 
 
 def _within_classes(graph: Stored, classes: Stored) -> Stored:
     """The edges whose ends have the same `class`."""
-    ends = attach(
-        graph, classes.select("id AS src", "class AS src_class"), classes.select("id AS dst", "class AS dst_class")
-    )
-    return store(ends.where("src_class = dst_class").select("src", "dst"))
+    ends = attach(graph, classes.select("id AS src", "class AS tail"), classes.select("id AS dst", "class AS head"))
+    return store(ends.where("tail = head").select("src", "dst"))
 
 
-def _named_components(groups: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Name `groups` (id, group), whose `group` is one of their ids; other ids of `everyone` are alone."""
-    mentions = groups.unionByName(everyone, allowMissingColumns=True)
-    members = mentions.groupBy("id").agg(F.expr("coalesce(max(group), id) AS group"))
-    return _named_groups(store(members)).toDF("user_id", "component_id", "component_size")
+def _or_alone(labels: Stored, everyone: DataFrame) -> Stored:
+    """Add the ids of `everyone` that have no label yet, each under its own."""
+    mentions = labels.frame.unionByName(everyone, allowMissingColumns=True)
+    return store(mentions.groupBy("id").agg(F.expr("coalesce(max(label), id) AS label")))
 
 
 def _named_groups(members: Stored) -> DataFrame:
-    """Each member with its group's smallest id and size."""
-    names = store(
-        members.frame.groupBy("group").agg(F.expr("min(id) AS name"), F.expr("count(1) AS size")).where("size > 1")
-    )
-    return attach(members, names, how="left").selectExpr("id", "coalesce(name, id)", "coalesce(size, 1)")
+    """Each `id` with the smallest id and the number of ids that have its `label`."""
+    groups = members.frame.groupBy("label").agg(F.expr("min(id) AS name"), F.expr("count(1) AS size"))
+    named = attach(members, store(groups.where("size > 1")), how="left")
+    return named.selectExpr("id", "coalesce(name, id)", "coalesce(size, 1)")

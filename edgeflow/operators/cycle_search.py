@@ -61,8 +61,7 @@ class CycleSearch:
             ).select("src", "dst", "via", "forward")
         )
         missing = opened.select("src", "dst", "via", "IF(forward, via, dst) AS tail", "IF(forward, src, via) AS head")
-        closed = pair_join(missing, self._graph.select("src AS tail", "dst AS head"), pairs=opened.rows)
-        return closed.select("src", "dst", "via")
+        return attach(missing, self._graph.select("src AS tail", "dst AS head")).select("src", "dst", "via")
 
     def cycles_through(self, edges: Stored) -> DataFrame:
         """Each cycle (a, b, c), smallest id first, that uses at least one of the graph's `edges`."""

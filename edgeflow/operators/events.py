@@ -55,6 +55,6 @@ def cycle_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
     )
     added = pairs.where("after AND NOT before", rows=pairs.metrics["added"])
     removed = pairs.where("before AND NOT after", rows=pairs.metrics["removed"])
-    made = CycleSearch(pairs.where("after").select("src", "dst")).cycles_through(added)
-    broken = CycleSearch(pairs.where("before").select("src", "dst")).cycles_through(removed)
+    made = CycleSearch.around(pairs.where("after").select("src", "dst"), added).cycles_through(added)
+    broken = CycleSearch.around(pairs.where("before").select("src", "dst"), removed).cycles_through(removed)
     return made.selectExpr("*", "'made' AS outcome").union(broken.selectExpr("*", "'broken'"))

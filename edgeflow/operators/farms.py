@@ -59,7 +59,7 @@ def _similar_lists(entries: Stored, min_jaccard: float, bands: int, hashes_per_b
     # The overlap is counted by joins, so no list ever has to fit into one row.
     of_a = store(pair_join(candidates, entries.select("owner AS a", "dst"), pairs=candidates.metrics["entries"]))
     return (
-        pair_join(of_a, entries.select("owner AS b", "dst"), pairs=of_a.rows)
+        attach(of_a, entries.select("owner AS b", "dst"))
         .groupBy("a", "b", "a_size", "b_size")
         .count()
         .selectExpr("a", "b", "count / (a_size + b_size - count) AS jaccard")

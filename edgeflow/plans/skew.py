@@ -80,16 +80,23 @@ class Lanes:
 def attach(many: Stored, *lookups: Stored, how: str = "inner") -> DataFrame:
     """Join lookups with one row per key onto distinct rows whose keys may be hot.
 
-    Each lookup is joined on the columns it shares with `many`. One that fits is broadcast;
-    for a larger one the hot keys of `many` are measured and split. `how` is "inner", "left",
-    "semi" or "anti".
+    Each lookup is joined on the columns it shares with `many`. A side that fits is broadcast;
+    otherwise the hot keys of `many` are measured and split. `how` is "inner", "left", "semi" or
+    "anti".
     """
     joined = many.frame
+    # Rows that pick up strings or arrays on the way no longer have a known size.
+    may_travel = how == "inner" and not any(lookup.variable_bytes for lookup in lookups)
     for lookup in lookups:
-        keys = _shared_columns(many, lookup)
-        lanes = Lanes(keys, {}) if lookup.fits_broadcast else Lanes.measure(many, keys)
-        copies = lookup.view(lanes.replicate(lookup.frame)).build_side()
-        joined = lanes.spread(joined).join(copies, lanes.join_keys, how).drop(LANE)
+        keys, rows = _shared_columns(many, lookup), many.view(joined)
+        if lookup.fits_broadcast:
+            joined = joined.join(lookup.build_side(), keys, how)
+        elif may_travel and rows.fits_broadcast:
+            joined = rows.build_side().join(lookup.frame, keys)
+        else:
+            lanes = Lanes.measure(many, keys)
+            copies = lookup.view(lanes.replicate(lookup.frame)).build_side()
+            joined = lanes.spread(joined).join(copies, lanes.join_keys, how).drop(LANE)
     return joined
 
 

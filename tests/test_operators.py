@@ -12,6 +12,7 @@ from edgeflow.learning import classifier, match_search, spam, tastes
 from edgeflow.operators import adjacency, communities, components, folds, pages, sketches, two_hop
 from edgeflow.operators.edges import reverse
 from edgeflow.operators.paths import list_paths
+from edgeflow.plans.links import Links
 from edgeflow.plans.scratch import store
 from edgeflow.sources.tables import read_table
 from tests import brute_force
@@ -71,10 +72,20 @@ def test_a_long_ring_is_one_component_and_one_trap(spark):
     assert_same_rows(components.strong_components(edges), [*whole, (5000, 5000, 1)])
 
 
-def test_a_chain_of_cycles_falls_into_its_cycles(spark):
-    edges = [edge for node in range(0, 40, 2) for edge in ((node, node + 1), (node + 1, node), (node + 1, node + 2))]
-    expected = [(node, node - node % 2, 2) for node in range(40)]
-    assert_same_rows(components.strong_components(frame(spark, edges)), [*expected, (40, 40, 1)])
+def test_a_long_two_way_chain_takes_few_steps(spark, monkeypatch):
+    steps, send = [], Links.send
+    monkeypatch.setattr(Links, "send", lambda links, senders: steps.append(senders.rows) or send(links, senders))
+    found = components.weak_components(frame(spark, RING[:-1]), frame(spark, [], "user_id BIGINT"))
+    assert_same_rows(found, [(account, 1, 3000) for account in range(1, 3001)])
+    assert len(steps) < 25
+
+
+@pytest.mark.parametrize("length", [2, 3])
+def test_a_chain_of_cycles_falls_into_its_cycles(spark, length):
+    last = 20 * length
+    edges = [(node, node + 1) for node in range(last)] + [(node + length - 1, node) for node in range(0, last, length)]
+    expected = [(node, node - node % length, length) for node in range(last)]
+    assert_same_rows(components.strong_components(frame(spark, edges)), [*expected, (last, last, 1)])
 
 
 def test_long_chains_are_followed_to_their_end(spark):
