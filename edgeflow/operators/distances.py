@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from edgeflow.operators.edges import follows
 from edgeflow.plans.links import Links
 from edgeflow.plans.scratch import Stored, concatenate, store
+from edgeflow.plans.skew import not_among
+
+# Once a level is this small a share of all visited nodes, those are no longer shuffled at each step.
+TAIL_SHARE = 0.02
 
 
 def topic_distances(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
@@ -52,15 +56,18 @@ def _search_backward(graph: Stored, targets: DataFrame, combine: str) -> list[St
     `combine` of the values of its followees one step nearer.
     """
     levels = [store(targets.selectExpr("search", "id", "0 AS hops", "value"))]
+
+    def nearest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("search", "id").agg(F.expr("min(hops) AS hops"), F.expr(f"{combine}(value) AS value"))
+
     with Links(graph.select("dst AS src", "src AS dst")) as links:
         while True:
-            reached = (
-                concatenate(levels)
-                .frame.union(links.send(levels[-1]).selectExpr("search", "dst", "hops + 1", "value"))
-                .groupBy("search", "id")
-                .agg(F.expr("min(hops) AS hops"), F.expr(f"{combine}(value) AS value"))
-            )
-            level = store(reached.where(f"hops = {len(levels)}"))
+            visited = concatenate(levels)
+            arrivals = links.send(levels[-1]).selectExpr("search", "dst AS id", "hops + 1 AS hops", "value")
+            if visited.fits_broadcast or levels[-1].rows > TAIL_SHARE * visited.rows:
+                level = store(nearest(arrivals.union(visited.frame)).where(f"hops = {len(levels)}"))
+            else:
+                level = store(not_among(store(nearest(arrivals)), visited.frame.select("search", "id")))
             if not level.rows:
                 return levels
             levels.append(level)

@@ -100,6 +100,17 @@ def attach(many: Stored, *lookups: Stored, how: str = "inner") -> DataFrame:
     return joined
 
 
+def not_among(rows: Stored, known: DataFrame) -> DataFrame:
+    """The `rows` that match no row of `known`, both being distinct in the columns of `known`.
+
+    A plain anti join would shuffle all of `known` however few the rows are. This only scans it.
+    """
+    if not rows.fits_broadcast:
+        return rows.frame.join(known, known.columns, "anti")
+    matched = rows.view(known.join(rows.build_side(), known.columns, "semi"))
+    return rows.frame.join(matched.build_side(), known.columns, "anti")
+
+
 def crowded_keys(left: Stored, right: Stored) -> Stored:
     """Size a many-to-many join without running it.
 

@@ -16,7 +16,7 @@ from edgeflow.operators.cycle_search import CycleSearch
 from edgeflow.operators.edges import follows
 from edgeflow.plans.ordering import top_per_group
 from edgeflow.plans.scratch import store
-from edgeflow.plans.skew import attach, pair_join
+from edgeflow.plans.skew import attach, not_among, pair_join
 from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA, read_edges
 from edgeflow.streaming.runner import StreamJob
@@ -252,8 +252,7 @@ class CycleAlertStream(EventStreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         new = self.hold(batch)
         pairs = new.view(new.frame.select("src", "dst").distinct())
-        present = pairs.view(self._graph.frame.join(pairs.build_side(), ["src", "dst"], "semi"))
-        probes = pairs.view(pairs.frame.join(present.build_side(), ["src", "dst"], "anti"))
+        probes = store(not_among(pairs, self._graph.frame))
         closed = self._search.closing_accounts(probes).groupBy("src", "dst").agg(F.expr("count(1) AS cycles_closed"))
         self._alerts.upsert(attach(new, new.view(closed)), number)
 

@@ -9,6 +9,7 @@ from edgeflow.operators.cycle_search import CycleSearch
 from edgeflow.operators.edges import complete, degrees, follows
 from edgeflow.operators.triangles import per_corner
 from edgeflow.plans.scratch import Stored, store
+from edgeflow.plans.skew import not_among
 from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import EDGE_SCHEMA
 from edgeflow.streaming.runner import StreamJob
@@ -70,12 +71,10 @@ class CycleCountStream(StreamJob):
         return complete(self.rows(EDGE_SCHEMA))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = self.hold(follows(batch))
-        known = arrived.view(self._edges.read(before=number, touching=arrived))
-        new = store(arrived.frame.join(known.build_side(), ["src", "dst"], "anti"))
+        earlier = self._edges.read(before=number)
+        new = store(not_among(self.hold(follows(batch)), earlier))
         if not new.rows:
             return
-        earlier = self._edges.read(before=number)
         graph = Stored(earlier.union(new.frame), earlier.count() + new.rows)
         closed = CycleSearch.around(graph, new).cycles_through(new)
         gained = store(per_corner(closed, "cycles").toDF("user_id", "cycles"))
