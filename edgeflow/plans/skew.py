@@ -163,21 +163,20 @@ def pair_join(
     work = pairs + left.rows + right.rows
     capacity, partitions = sizing.lane_rows(spark, work), sizing.partitions_for(spark, work)
     hot = _hottest(crowded.frame.withColumn("key", F.xxhash64(*keys)), capacity) if crowded.rows else []
-    left_rows, right_rows, join_keys = left.frame, right.frame, list(keys)
-    if counts := {row.key: _lane_count(row.work, capacity) for row in hot if row.left_rows >= row.right_rows}:
-        lanes = Lanes(keys, counts)
-        left_rows, right_rows = lanes.spread(left_rows, "_left_lane"), lanes.replicate(right_rows, "_left_lane")
-        join_keys.append("_left_lane")
-    if counts := {row.key: _lane_count(row.work, capacity) for row in hot if row.left_rows < row.right_rows}:
-        lanes = Lanes(keys, counts)
-        left_rows, right_rows = lanes.replicate(left_rows, "_right_lane"), lanes.spread(right_rows, "_right_lane")
-        join_keys.append("_right_lane")
+    sides, lane_columns = [left.frame, right.frame], []
+    # A hot key is split on whichever side it has more rows.
+    for split in (0, 1):
+        counts = {row.key: _lane_count(row.work, capacity) for row in hot if (row.left_rows < row.right_rows) == split}
+        if counts:
+            lanes, lane = Lanes(keys, counts), f"{LANE}_{split}"
+            sides[split], sides[1 - split] = lanes.spread(sides[split], lane), lanes.replicate(sides[1 - split], lane)
+            lane_columns.append(lane)
 
     # A stated partition count keeps Spark from merging partitions that are small only on the way in.
-    left_rows, right_rows = (rows.repartition(partitions, *join_keys) for rows in (left_rows, right_rows))
-    build, probe = (left_rows, right_rows) if small is left else (right_rows, left_rows)
+    sides = [side.repartition(partitions, *keys, *lane_columns) for side in sides]
+    build, probe = sides if small is left else reversed(sides)
     hint = strategy if strategy in ("shuffle_hash", "merge") else sizing.shuffled_strategy(small.size, partitions)
-    return probe.join(build.hint(hint), join_keys).drop("_left_lane", "_right_lane")
+    return probe.join(build.hint(hint), keys + lane_columns).drop(*lane_columns)
 
 
 def _shared_columns(left: Stored, right: Stored) -> list[str]:

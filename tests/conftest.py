@@ -39,6 +39,11 @@ class Dataset:
         return set(self.rows("SELECT src, dst FROM follow_edges WHERE src <> dst"))
 
 
+def pytest_collection_modifyitems(items):
+    """Check the queries' results last, when most of them are ready."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -85,16 +90,16 @@ def datasets(spark, crowded, tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request, datasets):
-    """Start the queries of all selected tests side by side; on small tables each mostly waits."""
+    """Run the queries of all selected tests alongside the other tests; on small tables each mostly waits."""
     queries = all_queries()
 
     def run(name: str, dataset: str):
         return queries[name](datasets[dataset].spark, datasets[dataset].folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(3)
     yield {key: pool.submit(run, *key) for key in dict.fromkeys((case["name"], case["dataset"]) for case in cases)}
     pool.shutdown(cancel_futures=True)
 

@@ -73,11 +73,16 @@ def test_a_long_ring_is_one_component_and_one_trap(spark):
 
 
 def test_a_long_two_way_chain_takes_few_steps(spark, monkeypatch):
-    steps, send = [], Links.send
-    monkeypatch.setattr(Links, "send", lambda links, senders: steps.append(senders.rows) or send(links, senders))
-    found = components.weak_components(frame(spark, RING[:-1]), frame(spark, [], "user_id BIGINT"))
+    session, send, sessions = spark.newSession(), Links.send, []
+
+    def counted_send(links, senders):
+        sessions.append(senders.spark)
+        return send(links, senders)
+
+    monkeypatch.setattr(Links, "send", counted_send)
+    found = components.weak_components(frame(session, RING[:-1]), frame(session, [], "user_id BIGINT"))
     assert_same_rows(found, [(account, 1, 3000) for account in range(1, 3001)])
-    assert len(steps) < 25
+    assert 0 < sessions.count(session) < 25
 
 
 @pytest.mark.parametrize("length", [2, 3])
