@@ -139,6 +139,8 @@ class RankRun:
     """A graph that is laid out for iterating. Use as a context manager to release its cache."""
 
     def __init__(self, graph: RankGraph, damping: float = DAMPING):
+        if not 0 < damping < 1:
+            raise ValueError("damping must lie between 0 and 1")
         self._pages, self._damping = graph.pages, damping
         self._count = max(graph.pages.rows, 1)
         self.start = Iteration(0, graph.pages.select("false AS pool", "id", "rank AS inflow", "rank AS previous"))

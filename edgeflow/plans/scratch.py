@@ -71,7 +71,7 @@ class Stored:
     @property
     def size(self) -> int:
         """Uncompressed bytes: a word per field and row header, plus strings and arrays."""
-        return 8 * self.rows * (len(self.frame.columns) + 1) + self.variable_bytes
+        return 8 * self.rows * _words(self.frame.schema) + self.variable_bytes
 
     @property
     def fits_broadcast(self) -> bool:
@@ -146,6 +146,11 @@ def temporary_tables() -> Iterator[None]:
             table.discard()
 
 
+def _words(kind: T.DataType) -> int:
+    """The words that a value takes beyond its own slot: for a struct, a header and its fields."""
+    return 1 + sum(1 + _words(part.dataType) for part in kind) if isinstance(kind, T.StructType) else 0
+
+
 def _variable_bytes(schema: T.StructType) -> str:
     """An aggregate for the bytes held by the strings, sketches and flat arrays of a table."""
     terms = ["0L"]
@@ -154,6 +159,5 @@ def _variable_bytes(schema: T.StructType) -> str:
         if isinstance(kind, (T.StringType, T.BinaryType)):
             terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(kind, T.ArrayType):
-            words = len(kind.elementType) + 2 if isinstance(kind.elementType, T.StructType) else 1
-            terms.append(f"coalesce(16 + {8 * words}L * array_size(`{column.name}`), 0)")
+            terms.append(f"coalesce(16 + {8 + 8 * _words(kind.elementType)}L * array_size(`{column.name}`), 0)")
     return f"sum({' + '.join(terms)})"

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from edgeflow.jobs.models import find_communities
 from edgeflow.learning import classifier, match_search, spam, tastes
-from edgeflow.operators import adjacency, communities, components, folds, pages, sketches, two_hop
+from edgeflow.operators import adjacency, components, folds, pages, sketches, two_hop
 from edgeflow.operators.edges import reverse
 from edgeflow.operators.paths import list_paths
 from edgeflow.plans.links import Links
@@ -98,13 +99,14 @@ def test_long_chains_are_followed_to_their_end(spark):
     assert_same_rows(ends, [(page, "dummy", -page % 70 + 1, page + -page % 70) for page in range(1, 4901)])
 
 
-def test_cliques_on_a_thread_become_the_communities(spark):
+def test_cliques_on_a_thread_become_the_communities(spark, tmp_path):
     cliques = [range(start, start + 8) for start in range(0, 40, 10)]
     edges = {pair for clique in cliques for pair in itertools.combinations(clique, 2)} | {(0, 10), (11, 20), (21, 30)}
-    division = communities.modularity_communities(frame(spark, edges))
+    frame(spark, edges).write.parquet(str(tmp_path / "edges"))
+    report = find_communities(spark, str(tmp_path / "edges"), str(tmp_path / "out"))
     expected = {member: clique[0] for clique in cliques for member in clique}
-    assert dict(tuples(division.members)) == expected
-    assert division.modularity == pytest.approx(brute_force.modularity(edges, expected))
+    assert dict(tuples(spark.read.parquet(str(tmp_path / "out")))) == expected
+    assert report["modularity"] == pytest.approx(brute_force.modularity(edges, expected))
 
 
 def test_the_cycle_estimate_keeps_an_edge_that_carries_most_cycles(spark):

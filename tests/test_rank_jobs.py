@@ -1,10 +1,13 @@
 """The PageRank jobs: known values, output forms and restarts."""
 
+from datetime import datetime
+
 import pytest
 
 from edgeflow.jobs import ranks
-from edgeflow.operators.pagerank import NotConvergedError
+from edgeflow.operators.pagerank import NotConvergedError, RankGraph, pagerank
 from edgeflow.sources import folders
+from edgeflow.sources.tables import EVENT_SCHEMA
 from tests.helpers import assert_same_rows, frame, lines_in, tuples
 
 # The known ranks of the first pages of a chain, for 100 chains of 100 pages after ten iterations.
@@ -87,6 +90,22 @@ def test_ranks_that_have_not_settled_are_not_returned(spark, tmp_path, crawl):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_refresh_adds_and_removes_accounts_and_starts_from_the_stored_ranks(spark, tmp_path, crawl):
+    log, table, now = str(tmp_path / "log"), str(tmp_path / "ranks"), datetime(2025, 3, 3)
+    frame(spark, [(1, 3, 4, "unfollow", now, now), (2, 8, 1, "follow", now, now)], EVENT_SCHEMA).write.parquet(log)
+    assert ranks.refresh_ranks(spark, crawl, log, table, iterations=2) == {"accounts": 5, "added": 1, "removed": 1}
+    stored = tuples(ranks.rank_table(spark, table).read().select("user_id", "page_rank"))
+
+    assert ranks.refresh_ranks(spark, crawl, log, table, iterations=2) == {"accounts": 5, "added": 0, "removed": 0}
+    assert_same_rows(ranks.rank_table(spark, table).read().select("user_id", "previous_rank"), stored)
+
+
+def test_ranks_sum_to_one_when_nothing_dangles(spark):
+    last = pagerank(RankGraph.of_follows(frame(spark, [(1, 2), (2, 1), (3, 1)])), iterations=2)
+    assert_same_rows(last.ranks("id"), [(1, 0.05 + 0.85 * (0.1 + 0.85 / 3)), (2, 0.05 + 0.85 * 1.85 / 3), (3, 0.05)])
+    assert last.dangling_mass == 0
+
+
 def test_account_ranks_are_written_in_order_and_include_idle_accounts(spark, tmp_path, crawl):
     frame(spark, [(9,), (None,), (1,)], "user_id BIGINT").write.parquet(str(tmp_path / "accounts"))
     ranks.rank_accounts(spark, crawl, str(tmp_path / "accounts"), str(tmp_path / "out"), iterations=2)
