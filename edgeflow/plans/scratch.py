@@ -29,7 +29,8 @@ PARQUET_OPTIONS = {
 }
 
 _RUN_FOLDER = folders.unique("edgeflow")
-_scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -109,7 +110,7 @@ def store(frame: DataFrame, **metrics: str) -> Stored:
     path = scratch_path(frame.sparkSession, "table")
     table = replace(store_at(frame, path, **metrics), _scratch_folder=path)
     if (scope := _scope.get()) is not None:
-        scope.append(table)
+        scope.tables.append(table)
     return table
 
 
@@ -133,19 +134,45 @@ def concatenate(tables: Sequence[Stored]) -> Stored:
     )
 
 
+@dataclass
+class Scope:
+    """The scratch tables of one block of `temporary_tables`."""
+
+    outer: Scope | None
+    tables: list[Stored] = field(default_factory=list)
+
+    def keep(self, table: Stored) -> Stored:
+        """Let a table outlive this block. It passes to the enclosing one, if there is any."""
+        self.tables = [other for other in self.tables if other is not table]
+        if self.outer:
+            self.outer.tables.append(table)
+        return table
+
+
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Discard, on leaving the block, every scratch table that was stored inside it."""
-    tables: list[Stored] = []
-    token = _scope.set(tables)
+def temporary_tables() -> Iterator[Scope]:
+    """Discard, on leaving the block, every scratch table that was stored inside it and not kept."""
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for table in tables:
+        for table in scope.tables:
             table.discard()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, without waiting for a garbage collection."""
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+
+
 def _words(kind: T.DataType) -> int:
     """The words that a value takes beyond its own slot: for a struct, a header and its fields."""
     return 1 + sum(1 + _words(part.dataType) for part in kind) if isinstance(kind, T.StructType) else 0
