@@ -51,7 +51,7 @@ class Model:
     def score(
         self, texts: DataFrame, report: Scorer, schema: str, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
     ) -> DataFrame:
-        """Find the perplexity per byte of each `text` under its `model`, and let `report` make rows of that.
+        """Find the `surprisals` of each `text` under its `model`, and let `report` make rows of them.
 
         A small table goes to all executors. Otherwise the texts are dealt into blocks, and each
         block is joined to just the entries that it can need. Both ways give the same numbers.
@@ -60,7 +60,7 @@ class Model:
 
         def score_batches(batches: Iterator[pa.RecordBatch], table: arrays.SortedHashes) -> Iterator[Sequence]:
             for batch in tasks.text_portions(batches):
-                yield report(batch, perplexities(Texts.of(batch["text"]), batch["model"].to_numpy(), table, order))
+                yield report(batch, surprisals(Texts.of(batch["text"]), batch["model"].to_numpy(), table, order))
 
         if self.entries.rows <= max_broadcast_entries:
             shared = texts.sparkSession.sparkContext.broadcast(_hash_arrays(self.entries.frame.toArrow()))
@@ -105,11 +105,11 @@ def fit(texts: DataFrame, order: int) -> Model:
     return Model(advance(shares, _entries(shares.frame, order)), order, longest.metrics["symbols"])
 
 
-def perplexities(texts: Texts, models: np.ndarray, table: arrays.SortedHashes, order: int) -> np.ndarray:
-    """The perplexity per byte of each text, its end included. An empty model gives ALPHABET."""
+def surprisals(texts: Texts, models: np.ndarray, table: arrays.SortedHashes, order: int) -> np.ndarray:
+    """Minus the natural logarithm of each text's probability, its end included. An empty model is uniform."""
     grams, symbols = byte_grams(texts, order), texts.lengths + 1
     models = np.repeat(models, symbols)
-    return np.exp(-arrays.row_sums(_log_probabilities(grams, models, table, order), symbols, np.float64) / symbols)
+    return -arrays.row_sums(_log_probabilities(grams, models, table, order), symbols, np.float64)
 
 
 def byte_grams(texts: Texts, order: int) -> np.ndarray:

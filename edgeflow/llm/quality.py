@@ -23,8 +23,8 @@ from edgeflow.plans.links import advance
 from edgeflow.plans.scratch import Stored, freeing_shuffles, store
 from edgeflow.plans.skew import attach
 
-# Quartiles are taken over logarithms rounded to this many steps per unit, which bounds their histogram.
-STEPS = 1000
+# Quartiles are taken over values rounded to one part in this many, which bounds their histogram.
+STEPS = 2000
 
 
 @dataclass(frozen=True)
@@ -32,16 +32,17 @@ class QualityRules:
     """What a document must meet.
 
     It needs `min_words` words, of which at most `max_repeat_percent` lie in repeated phrases. Its
-    log perplexity under byte n-grams of length `order` may lie up to `lower_fence` interquartile
-    ranges below the first quartile of its language, and up to `upper_fence` above the third. The
-    range counts as at least `min_spread`, and it widens for a language with few texts.
+    log perplexity per word, under byte n-grams of length `order`, may lie up to `lower_fence`
+    interquartile ranges below the first quartile of its language, and up to `upper_fence` above the
+    third. The range counts as at least the share `min_spread` of that quartile, and it widens for a
+    language with few texts.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 5
     lower_fence: float = 3.0
-    upper_fence: float = 6.0
+    upper_fence: float = 5.0
     min_spread: float = 0.02
 
 
@@ -50,11 +51,11 @@ def assess_quality(
     rules: QualityRules = QualityRules(),
     max_broadcast_entries: int = kneser_ney.MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, the counts, `base_failed`, `kept`, `lang`, `perplexity` and its band.
+    """One row per input row: `doc_id`, the counts, `base_failed`, `kept`, `lang`, `log_perplexity` and its band.
 
-    A document is kept if it passes the rules on counts and its perplexity lies between
-    `min_perplexity` and `max_perplexity`, both included. `max_broadcast_entries` only chooses how
-    the model reaches the texts.
+    A document is kept if it passes the rules on counts and its log perplexity, in nats per word with
+    the end of the text as one more, lies between `band_low` and `band_high`, both included.
+    `max_broadcast_entries` only chooses how the model reaches the texts.
 
     A null or empty text has no words and fails, and a text of any length is read whole. A null
     `lang` is a language of its own. Repeated rows each get their row and the same verdict, and
@@ -62,7 +63,7 @@ def assess_quality(
     and other columns are ignored.
     """
     return _verdicts(documents, rules, max_broadcast_entries).select(
-        "doc_id", *MEASURES, "base_failed", "kept", "lang", "perplexity", "min_perplexity", "max_perplexity"
+        "doc_id", *MEASURES, "base_failed", "kept", "lang", "log_perplexity", "band_low", "band_high"
     )
 
 
@@ -78,19 +79,20 @@ def _verdicts(documents: DataFrame, rules: QualityRules, max_broadcast_entries:
     rows = documents.select(tasks.id_column(), *row_key("lang", "text"), lang, tasks.text_column())
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     carried = ["doc_id", *ROW_KEY, "text_hash"]
-    schema = ", ".join([*(f"{name} BIGINT" for name in (*carried, *MEASURES)), "lang STRING", "perplexity DOUBLE"])
+    schema = ", ".join([*(f"{name} BIGINT" for name in (*carried, *MEASURES)), "lang STRING", "surprisal DOUBLE"])
 
-    def report(batch: pa.RecordBatch, perplexities: np.ndarray) -> list:
-        return [*(batch[name] for name in carried), *measure(Texts.of(batch["text"])), batch["lang"], perplexities]
+    def report(batch: pa.RecordBatch, surprisals: np.ndarray) -> list:
+        return [*(batch[name] for name in carried), *measure(Texts.of(batch["text"])), batch["lang"], surprisals]
 
     with freeing_shuffles(documents.sparkSession):
         model = kneser_ney.fit(rows.withColumn("model", _half(0)), rules.order)
         scored = model.score(rows.withColumn("model", _half(1)), report, schema, max_broadcast_entries)
         failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-        judged = scored.selectExpr("*", "xxhash64(lang) AS language", f"{failed} AS base_failed")
+        per_word = "surprisal / (n_words + 1) AS log_perplexity"
+        judged = scored.selectExpr("*", per_word, "xxhash64(lang) AS language", f"{failed} AS base_failed")
         scores = advance(model.entries, judged)
         bands = _bands(scores, rules)
-    kept = "NOT base_failed AND perplexity BETWEEN min_perplexity AND max_perplexity AS kept"
+    kept = "NOT base_failed AND log_perplexity BETWEEN band_low AND band_high AS kept"
     return attach(scores, bands, how="left").selectExpr("*", kept)
 
 
@@ -101,19 +103,19 @@ def _half(shift: int) -> Column:
 
 def _bands(scores: Stored, rules: QualityRules) -> Stored:
     """The fences of each `language`, from all its distinct texts that pass the rules on counts."""
-    step = f"int(round(ln(perplexity) * {STEPS})) AS step"
+    step = f"int(round(log1p(log_perplexity) * {STEPS})) AS step"
     texts = scores.frame.where("NOT base_failed").selectExpr("language", "text_hash", step).distinct()
     histogram = texts.groupBy("language", "step").count()
     quartiles = histogram.groupBy("language").agg(
-        F.expr(f"percentile(step, 0.25, count) / {STEPS} AS low"),
-        F.expr(f"percentile(step, 0.75, count) / {STEPS} AS high"),
+        F.expr(f"expm1(percentile(step, 0.25, count) / {STEPS}) AS low"),
+        F.expr(f"expm1(percentile(step, 0.75, count) / {STEPS}) AS high"),
         F.sum("count").alias("texts"),
     )
-    spread = f"(greatest(high - low, {rules.min_spread}D) + 1 / texts)"
+    spread = f"(greatest(high - low, {rules.min_spread}D * high) + high / texts)"
     return store(
         quartiles.selectExpr(
             "language",
-            f"exp(low - {rules.lower_fence}D * {spread}) AS min_perplexity",
-            f"exp(high + {rules.upper_fence}D * {spread}) AS max_perplexity",
+            f"low - {rules.lower_fence}D * {spread} AS band_low",
+            f"high + {rules.upper_fence}D * {spread} AS band_high",
         )
     )
