@@ -1,7 +1,7 @@
 """Interpolated modified Kneser-Ney models over UTF-8 bytes (Chen and Goodman 1998), counted by Spark.
 
-Bytes need no tokenizer and serve every script alike. One table holds many models, told apart by the
-64-bit column `model`. An n-gram is an integer: a one bit, followed by its bytes with the newest
+Bytes need no tokenizer and serve every script alike. One table holds many models, told apart by a
+hash of the column `model`. An n-gram is an integer: a one bit, followed by its bytes with the newest
 last. So its context is `gram >> 8`, and n-grams of different orders never coincide.
 """
 
@@ -42,7 +42,7 @@ Scorer = Callable[[pa.RecordBatch, np.ndarray], Sequence]
 
 @dataclass(frozen=True)
 class Model:
-    """`entries` has a natural logarithm `value` under each `key`, which is an n-gram XOR its model."""
+    """`entries` has a natural logarithm `value` under each `key`, which is an n-gram XOR its model's hash."""
 
     entries: Stored
     order: int
@@ -56,7 +56,7 @@ class Model:
         A small table goes to all executors. Otherwise the texts are dealt into blocks, and each
         block is joined to just the entries that it can need. Both ways give the same numbers.
         """
-        order = self.order
+        order, texts = self.order, texts.withColumn("model", F.xxhash64("model"))
 
         def score_batches(batches: Iterator[pa.RecordBatch], table: arrays.SortedHashes) -> Iterator[Sequence]:
             for batch in tasks.text_portions(batches):
@@ -86,6 +86,7 @@ def fit(texts: DataFrame, order: int) -> Model:
     """Estimate one model per value of `model` from all of its `text`s. No n-gram is pruned."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}, not {order}")
+    texts = texts.withColumn("model", F.xxhash64("model"))
     longest = store(_count_grams(texts, order, ["model"]), symbols="coalesce(sum(count), 0)")
     # Below the highest order, an n-gram counts once for each byte that it was seen after.
     levels = [longest.frame.withColumn("length", F.lit(order))]

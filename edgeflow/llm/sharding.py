@@ -47,14 +47,13 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id", seed:
     long texts are carried like any other value. An empty table gives an empty one, and columns
     already named `shard` or `slot` are replaced.
     """
-    placed = records.select(
+    placed = records.drop("shard", "slot").select(
         shard_of(key, shards, seed).alias("shard"), _key_hash(key, seed).alias("draw"), F.struct("*").alias("row")
     )
     # `copy` lets a range end among identical rows. Which of them gets which slot cannot show.
     tie_breaks = {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
     numbered = number_rows(store(placed.withColumns(tie_breaks)), ["shard"], ["draw", *tie_breaks])
-    others = [F.col("row")[name].alias(name) for name in records.columns if name.lower() not in ("shard", "slot")]
-    return numbered.select(*others, "shard", (F.col("position") - 1).alias("slot"))
+    return numbered.select("row.*", "shard", (F.col("position") - 1).alias("slot"))
 
 
 def write_shards(records: DataFrame, output: str, shards: Shards, key: str = "doc_id", seed: int = 0) -> None:
