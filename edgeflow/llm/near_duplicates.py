@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from edgeflow.llm import arrays, super_minhash, tasks
-from edgeflow.llm.rows import ROW_KEY, row_key
+from edgeflow.llm.rows import ROW_KEY, row_key, sieve
 from edgeflow.llm.texts import Texts
 from edgeflow.llm.union_find import LINK_SCHEMA, smallest_reachable
 from edgeflow.plans.links import advance
@@ -119,7 +119,8 @@ def _find_groups(documents: DataFrame, similarity: Similarity, chunk_bytes: int)
         columns = (*ROW_KEY, "bytes", "id AS label", "explode(buckets) AS bucket")
         entries = _in_open_buckets(Stored(originals.frame.selectExpr(*columns), originals.metrics["entries"] or 0))
         candidates = advance(originals, entries.frame.select(*ROW_KEY).distinct())
-        fetched = advance(candidates, texts.drop("doc_id").join(candidates.build_side(), ROW_KEY, "semi"))
+        likely = sieve(texts.drop("doc_id"), candidates)
+        fetched = advance(candidates, likely.join(candidates.build_side(), ROW_KEY, "semi"))
         # Repeated rows are folded in a step of their own, which leaves Spark free to split them in the join.
         if fetched.rows > candidates.rows:
             fetched = advance(fetched, fetched.frame.distinct())

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.plans.scratch import Stored
+
 # An id may be null or repeated, so a row is known by its id together with a hash of its content.
 ROW_KEY = ["id", "version"]
 
+# Bounds the broadcast of `sieve` at two longs for each of this many rows.
+MAX_SIEVE_WORDS = 2**20
+
 
 def row_key(*content: str) -> list[Column]:
     """The columns of ROW_KEY for findings that depend on the columns `content`."""
@@ -19,3 +24,17 @@ def row_key(*content: str) -> list[Column]:
 def same_row(findings: DataFrame, *content: str) -> list[Column]:
     """The condition for joining documents to `findings`, whatever other columns the documents have."""
     return [own == findings[name] for own, name in zip(row_key(*content), ROW_KEY)]
+
+
+def sieve(texts: DataFrame, wanted: Stored) -> DataFrame:
+    """Drop most rows whose `version` is not `wanted`, and no other, so that a join need not shuffle their texts.
+
+    This is a Bloom filter that sets three bits of one word per row. It is left out where the
+    wanted rows can be broadcast themselves, or are so many that they would set nearly every bit.
+    """
+    if wanted.fits_broadcast or wanted.rows > 32 * MAX_SIEVE_WORDS:
+        return texts
+    word = F.expr(f"pmod(shiftright(version, 18), {min(wanted.rows // 4 + 1, MAX_SIEVE_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(version, {at}) & 63))" for at in (0, 6, 12)))
+    words = wanted.frame.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return texts.join(F.broadcast(words), [word == words["word"], bits.bitwiseAND(words["bits"]) == bits], "semi")
