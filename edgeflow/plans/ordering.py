@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeflow.plans import sizing
 from edgeflow.plans.scratch import Stored, store
-from edgeflow.plans.skew import Lanes
+from edgeflow.plans.skew import LANES, Lanes
 
 Order = Sequence[Column | str]
 
@@ -33,19 +33,16 @@ def number_rows(table: Stored, keys: Sequence[str], order: Order) -> DataFrame:
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     lanes = Lanes.measure(table, keys)
-    if not lanes.counts:
+    if not lanes:
         return table.frame.withColumn("position", position)
 
     partitions = sizing.partitions_for(table.spark, table.rows)
-    ranged = store(
-        table.frame.where(lanes.count() > 1)
-        .repartitionByRange(partitions, *keys, *order)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    of_hot, of_others = (lanes.counted(table.frame).where(f"{LANES} {test} 1").drop(LANES) for test in (">", "="))
+    ranged = store(of_hot.repartitionByRange(partitions, *keys, *order).withColumn("_range", F.spark_partition_id()))
     rows_so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = ranged.view(
         ranged.frame.groupBy(*keys, "_range").count().withColumn("_shift", rows_so_far - F.col("count")).drop("count"),
-        rows=partitions + len(lanes.counts),
+        rows=3 * partitions,
     )
     within_range = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
     hot = (
@@ -53,4 +50,4 @@ def number_rows(table: Stored, keys: Sequence[str], order: Order) -> DataFrame:
         .withColumn("position", F.col("_shift") + within_range)
         .drop("_range", "_shift")
     )
-    return table.frame.where(lanes.count() == 1).withColumn("position", position).unionByName(hot)
+    return of_others.withColumn("position", position).unionByName(hot)

@@ -7,12 +7,10 @@ come from a hash of the row, never from chance, so a retried task sends each row
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,21 +18,28 @@ from edgeflow.plans import sizing
 from edgeflow.plans.metrics import observed
 from edgeflow.plans.scratch import Stored, store
 
-LANE = "_lane"
+LANE, LANES = "_lane", "_lanes"
 STRATEGIES = ("auto", "broadcast", "shuffle_hash", "merge")
 
-# Bounds the list of hot keys in a plan. A key beyond it holds under 1/4096 of the work and is
-# joined whole, in one lane.
-MAX_HOT_KEYS = 4096
 SAMPLED_ROWS_PER_LANE = 200
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """The number of lanes of each hot key, by the hash of the key columns."""
+    """`counts` has the number of lanes of every hot key, by the hash of its columns, or is None if no key is hot.
+
+    A hot key has over half of a partition's work, so there are at most twice as many of them as
+    partitions, and the table can always be broadcast.
+    """
 
     keys: Sequence[str]
-    counts: Mapping[int, int]
+    counts: DataFrame | None = None
+
+    @classmethod
+    def of(cls, keys: Sequence[str], sizes: DataFrame, capacity: int) -> Lanes:
+        """Split the keys whose `work` exceeds `capacity`, generously, as several lanes may meet in one task."""
+        hot = sizes.where(f"work > {capacity}").groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        return cls(keys, hot.agg(F.expr(f"int(6 * ceil(max(work) / {capacity})) AS {LANES}")))
 
     @classmethod
     def measure(cls, table: Stored, keys: Sequence[str]) -> Lanes:
@@ -44,37 +49,36 @@ class Lanes:
         """
         capacity = sizing.lane_rows(table.spark, table.rows)
         if table.rows <= 2 * capacity:
-            return cls(keys, {})
+            return cls(keys)
         fraction = min(1.0, SAMPLED_ROWS_PER_LANE / capacity)
-        hashes = table.frame.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key"))
-        sizes = hashes.agg(F.expr(f"count(1) / {fraction}D AS work"))
-        return cls(keys, {row.key: _lane_count(row.work, capacity) for row in _hottest(sizes, capacity)})
+        sizes = table.frame.select(*keys).sample(fraction, seed=0).groupBy(*keys)
+        hot = store(cls.of(keys, sizes.agg(F.expr(f"count(1) / {fraction}D AS work")), capacity).counts)
+        return cls(keys, hot.frame if hot.rows else None)
+
+    def __bool__(self) -> bool:
+        return self.counts is not None
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, LANE] if self.counts else list(self.keys)
+        return [*self.keys, LANE] if self else list(self.keys)
 
-    def count(self) -> Column:
-        """The number of lanes of a row's key."""
-        by_count = defaultdict(list)
-        for key, lanes in self.counts.items():
-            by_count[lanes].append(f"{key}L")
-        hashed = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
-        cases = [f"WHEN {hashed} IN ({', '.join(keys)}) THEN {lanes}" for lanes, keys in by_count.items()]
-        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
+    def counted(self, frame: DataFrame) -> DataFrame:
+        """Add the number of lanes of each row's key, as the column LANES."""
+        joined = frame.join(F.broadcast(self.counts), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+        return joined.drop("_hot_key").fillna(1, LANES)
 
     def spread(self, frame: DataFrame, lane: str = LANE) -> DataFrame:
         """Put each row into one of its key's lanes."""
-        if not self.counts:
+        if not self:
             return frame
         scalars = [column.name for column in frame.schema if isinstance(column.dataType, T.AtomicType)]
-        return frame.withColumn(lane, F.pmod(F.xxhash64(*scalars), self.count()).cast("int"))
+        return self.counted(frame).withColumn(lane, F.pmod(F.xxhash64(*scalars), LANES).cast("int")).drop(LANES)
 
     def replicate(self, frame: DataFrame, lane: str = LANE) -> DataFrame:
         """Copy each row into all of its key's lanes."""
-        if not self.counts:
+        if not self:
             return frame
-        return frame.withColumn(lane, F.explode(F.sequence(F.lit(0), self.count() - 1)))
+        return self.counted(frame).withColumn(lane, F.expr(f"explode(sequence(0, {LANES} - 1))")).drop(LANES)
 
 
 def attach(many: Stored, *lookups: Stored, how: str = "inner") -> DataFrame:
@@ -115,7 +119,8 @@ def crowded_keys(left: Stored, right: Stored) -> Stored:
     """Size a many-to-many join without running it.
 
     Returns the keys that give many rows, with `left_rows`, `right_rows` and their product `work`.
-    The metric `pairs` is the size of the whole join.
+    The metric `pairs` is the size of the whole join, and `most_work` that of its largest key among
+    those with more rows on the left, and among the others.
     """
     keys = _shared_columns(left, right)
     sizes = (
@@ -126,8 +131,13 @@ def crowded_keys(left: Stored, right: Stored) -> Stored:
         .selectExpr("*", "greatest(double(left_rows) * right_rows, left_rows, right_rows) AS work")
     )
     watched, totals = observed(sizes, pairs="sum(double(left_rows) * right_rows)")
-    crowded = store(watched.where(f"work > {sizing.min_lane_rows(left.spark)}"))
-    return Stored(crowded.frame, crowded.rows, crowded.variable_bytes, {"pairs": int(totals.get["pairs"] or 0)})
+    crowded = store(
+        watched.where(f"work > {sizing.min_lane_rows(left.spark)}"),
+        left="coalesce(max(IF(left_rows >= right_rows, work, 0)), 0)",
+        right="coalesce(max(IF(left_rows < right_rows, work, 0)), 0)",
+    )
+    most_work = (crowded.metrics["left"], crowded.metrics["right"])
+    return replace(crowded, metrics={"pairs": int(totals.get["pairs"] or 0), "most_work": most_work})
 
 
 def pair_join(
@@ -162,13 +172,12 @@ def pair_join(
 
     work = pairs + left.rows + right.rows
     capacity, partitions = sizing.lane_rows(spark, work), sizing.partitions_for(spark, work)
-    hot = _hottest(crowded.frame.withColumn("key", F.xxhash64(*keys)), capacity) if crowded.rows else []
     sides, lane_columns = [left.frame, right.frame], []
     # A hot key is split on whichever side it has more rows.
     for split in (0, 1):
-        counts = {row.key: _lane_count(row.work, capacity) for row in hot if (row.left_rows < row.right_rows) == split}
-        if counts:
-            lanes, lane = Lanes(keys, counts), f"{LANE}_{split}"
+        if crowded.metrics["most_work"][split] > capacity:
+            sizes = crowded.frame.where(f"int(left_rows < right_rows) = {split}")
+            lanes, lane = Lanes.of(keys, sizes, capacity), f"{LANE}_{split}"
             sides[split], sides[1 - split] = lanes.spread(sides[split], lane), lanes.replicate(sides[1 - split], lane)
             lane_columns.append(lane)
 
@@ -184,12 +193,3 @@ def _shared_columns(left: Stored, right: Stored) -> list[str]:
     if not keys:
         raise ValueError(f"no column to join on between {left.frame.columns} and {right.frame.columns}")
     return keys
-
-
-def _hottest(sizes: DataFrame, capacity: int) -> list[T.Row]:
-    return sizes.where(f"work > {capacity}").orderBy(F.desc("work")).take(MAX_HOT_KEYS)
-
-
-def _lane_count(work: float, capacity: int) -> int:
-    """A power of two, so that few distinct counts occur, and generous, as lanes may share a task."""
-    return 4 * 2 ** math.ceil(math.log2(work / capacity))
