@@ -41,7 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="edgeflow-"))
+    own_folder = tempfile.mkdtemp(prefix="edgeflow-")
+    context.setCheckpointDir(own_folder)
+    files, location = folders.locate(spark, own_folder)
+    files.deleteOnExit(location)
     return context.getCheckpointDir()
 
 

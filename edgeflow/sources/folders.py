@@ -84,11 +84,9 @@ def set_aside(spark: SparkSession, path: str, reason: str) -> None:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to, which takes the place of `path` once the block succeeds.
 
-    The earlier output stays readable while the new one is written, and untouched if that fails.
+    Readers never see a half-written output. An earlier one stays readable meanwhile, and untouched
+    if the block fails.
     """
-    if not exists(spark, path):
-        yield path
-        return
     staging = sibling(path, unique("staging"))
     yield staging
     set_aside(spark, path, "replaced")

@@ -29,6 +29,10 @@ SCHEMAS = {
     "text_lines": LINE_SCHEMA,
 }
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The ids of `monotonically_increasing_id` start at a multiple of this in each partition.
+_ROWS_PER_PARTITION = 2**33
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
@@ -63,23 +67,28 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
 def as_text_folder(lines: DataFrame) -> str:
     """Write a table of lines out as the text files it holds. A null becomes an empty line."""
     path = scratch_path(lines.sparkSession, "lines")
-    lines.select("line").write.text(path)
+    # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(guard, "line")).write.option("maxRecordsPerFile", 0).text(path)
     return path
 
 
 def deliver(rows: DataFrame, inbox: str, file_format: str, deliveries: int) -> Iterator[str]:
     """Put a whole table into `inbox` in several deliveries, yielding after each has arrived.
 
-    Rows are dealt out by hash, so they arrive in no order of time or id. The format "text"
-    delivers the column `line`; "parquet" delivers all columns.
+    Rows are dealt out by a hash of their position, so they arrive in no order of time or id, and
+    the copies of a row arrive apart. The format "text" delivers the column `line`; "parquet"
+    delivers all columns.
     """
     spark = rows.sparkSession
     waiting = scratch_path(spark, "deliveries")
-    number = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)).alias("delivery")
-    payload = "line" if file_format == "text" else "*"
-    rows.select(number, payload).write.partitionBy("delivery").format(file_format).save(waiting)
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
+    rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting)
     for name in folders.list_names(spark, waiting):
         if name.startswith("delivery="):
-            arrived = folders.child(inbox, name.replace("=", "-"))
-            folders.move(spark, folders.child(waiting, name), arrived)
+            files, arrived = folders.child(waiting, name), folders.child(inbox, name.replace("=", "-"))
+            if file_format == "text":
+                files = as_text_folder(spark.read.schema(rows.schema).parquet(files))
+            folders.move(spark, files, arrived)
             yield arrived
