@@ -6,6 +6,7 @@ Batches may come in any order and any number of times; the tables end up the sam
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +48,17 @@ class DailyFollowerTable:
     """Each account's followers at the end of every day on which it gained or lost one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._start_edges = KeyedTable(spark, folders.child(path, "start_edges"), EDGE_SCHEMA)
-        self._start_counts = KeyedTable(spark, folders.child(path, "start_counts"), "user_id BIGINT, followers BIGINT")
+        self._start_edges = KeyedTable(spark, folders.child(path, "start_edges"), EDGE_SCHEMA, bucket_by=["src", "dst"])
+        self._start_counts = KeyedTable(
+            spark, folders.child(path, "start_counts"), "user_id BIGINT, followers BIGINT", bucket_by=["user_id"]
+        )
         self._pair_days = KeyedTable(
             spark,
             folders.child(path, "pair_days"),
             f"{_DECIDED_PAIR}, event_date DATE, following BOOLEAN, at_start BOOLEAN",
             keys=["src", "dst", "event_date"],
             newest=["event_time", "event_id"],
+            bucket_by=["dst"],
         )
         self._counts = KeyedTable(
             spark,
@@ -80,12 +84,12 @@ class DailyFollowerTable:
         batch = store(follow_log.latest_changes(dated, "event_date"))
         if not batch.rows:
             return
-        present = self._start_edges.read().join(batch.select("src", "dst").build_side(), ["src", "dst"], "semi")
+        present = self._start_edges.read(touching=batch.select("src", "dst"))
         flags = batch.view(present.selectExpr("*", "true AS at_start")).build_side()
         self._pair_days.upsert(batch.frame.join(flags, ["src", "dst"], "left").fillna(False, "at_start"))
 
         touched = store(batch.frame.groupBy(F.expr("dst AS user_id")).agg(F.expr("min(event_date) AS since")))
-        starts = self._start_counts.read().join(touched.build_side(), "user_id", "semi")
+        starts = self._start_counts.read(touching=touched.select("user_id"))
         was_following = "coalesce(lag(following) OVER (PARTITION BY src, dst ORDER BY event_date), at_start)"
         self._counts.upsert(
             self._pair_days.read(touching=touched.select("user_id AS dst"))
@@ -103,11 +107,52 @@ class DailyFollowerTable:
         return self._counts.read()
 
 
+class FollowHistory:
+    """When each follow began and ended, so that the graph can be read as it stood at any moment."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        def table(name: str, schema: str, *keys: str) -> KeyedTable:
+            return KeyedTable(spark, folders.child(path, name), schema, ["src", "dst", *keys], bucket_by=["src", "dst"])
+
+        self._log = table("log", f"{_DECIDED_PAIR}, following BOOLEAN", "event_id")
+        spans = "period_no BIGINT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+        self._periods = table("periods", f"{EDGE_SCHEMA}, {spans}", "period_no")
+
+    @temporary_tables()
+    def start(self, edges: DataFrame) -> None:
+        """Give each distinct pair of `edges` an open period without a beginning, unless that has been done."""
+        if not self._periods.exists():
+            pairs = store(complete(edges).distinct()).frame
+            self._log.replace(pairs.selectExpr("*", "NULL AS event_time", "NULL AS event_id", "true AS following"))
+            self._periods.replace(pairs.selectExpr("*", "1L AS period_no", "NULL AS valid_from", "NULL AS valid_to"))
+
+    @temporary_tables()
+    def apply(self, events: DataFrame) -> None:
+        """Take in a batch and derive the periods of its pairs anew, so late and repeated events do no harm."""
+        columns = ("src", "dst", "event_time", "event_id", "kind = 'follow' AS following")
+        batch = store(follow_log.changes(events).selectExpr(*columns).distinct())
+        self._log.upsert(batch.frame)
+        touched = store(batch.frame.select("src", "dst").distinct())
+        current = follow_log.periods(store(self._log.read(touching=touched))).selectExpr("*", "true AS holds")
+        stored = self._periods.read(touching=touched).select(*self._periods.keys)
+        self._periods.upsert(current.join(stored, stored.columns, "full"), deleted="holds IS NULL")
+
+    def read(self) -> DataFrame:
+        """The rows (src, dst, period_no, valid_from, valid_to). A null time leaves that side open."""
+        return self._periods.read()
+
+    def edges_at(self, moment: datetime) -> DataFrame:
+        """The follows that had begun and not yet ended at a moment, given in UTC without a zone."""
+        at = f"TIMESTAMP_NTZ'{moment.isoformat()}'"
+        present = f"coalesce(valid_from <= {at}, true) AND coalesce({at} < valid_to, true)"
+        return self.read().where(present).select("src", "dst")
+
+
 class FollowerSketchTable:
     """A bounded sketch of everyone who has ever followed each account."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, "user_id BIGINT, sketch BINARY", keys=["user_id"])
+        self._table = KeyedTable(spark, path, "user_id BIGINT, sketch BINARY", keys=["user_id"], bucket_by=["user_id"])
 
     @temporary_tables()
     def add(self, edges: DataFrame) -> None:
@@ -142,6 +187,15 @@ def update_daily_followers(
     return _feed(stored.apply, read_events(spark, events), days_per_batch, quarantine or quarantine_beside(table))
 
 
+def update_follow_history(
+    spark: SparkSession, edges: str, events: str, table: str, days_per_batch: int = 7, quarantine: str | None = None
+) -> dict:
+    """Keep the periods of every follow current with the log, correcting stored ones for late events."""
+    stored = FollowHistory(spark, table)
+    stored.start(read_edges(spark, edges))
+    return _feed(stored.apply, read_events(spark, events), days_per_batch, quarantine or quarantine_beside(table))
+
+
 def logged_batches(events: DataFrame, days: int) -> Iterator[DataFrame]:
     """Cut the log's changes into spans of `days` days of `logged_time`, oldest first, reading it once."""
     spark = events.sparkSession

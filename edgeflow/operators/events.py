@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from edgeflow.operators.cycle_search import CycleSearch
 from edgeflow.operators.edges import complete
-from edgeflow.plans.scratch import store
+from edgeflow.plans.ordering import number_rows
+from edgeflow.plans.scratch import Stored, store
 
 IS_CHANGE = "coalesce(src IS NOT NULL AND dst IS NOT NULL AND kind IN ('follow', 'unfollow'), false)"
 IS_FOLLOW = "kind = 'follow' AND src <> dst"
@@ -35,6 +36,26 @@ def latest_changes(events: DataFrame, *per: str) -> DataFrame:
     )
 
 
+def periods(history: Stored) -> DataFrame:
+    """Each pair's numbered periods of following, from distinct rows (src, dst, event_time, event_id, following).
+
+    A row without a time comes first. Rows are paired with their predecessors by number rather than
+    in a window, so even one pair's very long history is spread over tasks.
+    """
+    pair, order = ["src", "dst"], ["event_time", "event_id"]
+    numbered = store(number_rows(history, pair, order)).frame
+    before = numbered.selectExpr(*pair, "position + 1 AS position", "following AS was_following")
+    turns = numbered.join(before, [*pair, "position"], "left").where("following <> coalesce(was_following, false)")
+    return (
+        number_rows(store(turns.select(*pair, *order, "following")), pair, order)
+        .groupBy(*pair, F.expr("(position + 1) DIV 2 AS period_no"))
+        .agg(
+            F.expr("max(IF(following, event_time, NULL)) AS valid_from"),
+            F.expr("max(IF(following, NULL, event_time)) AS valid_to"),
+        )
+    )
+
+
 def before_and_after(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Each pair of different accounts with whether it was a follow `before` and `after` all events."""
     return (

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgeflow.plans import sizing
 from edgeflow.plans.ordering import top_per_group
-from edgeflow.plans.scratch import Stored
+from edgeflow.plans.scratch import Stored, store, store_at, temporary_tables
+from edgeflow.plans.skew import attach
 from edgeflow.sources import folders
 
 SNAPSHOT_LEVEL = 99
+# A bucket is filled with about this many lanes of rows, until there are MAX_BUCKETS.
+LANES_PER_BUCKET = 4
+MAX_BUCKETS = 2**16
 
 
 class Commit(NamedTuple):
@@ -22,6 +28,8 @@ class Commit(NamedTuple):
 
     version: int
     level: int
+    rows: int
+    buckets: int
     name: str
 
 
@@ -35,7 +43,10 @@ class KeyedTable:
 
     Of the rows with equal `keys`, the one with the greatest `newest` columns wins, then the one
     written last. A table without keys only appends. Every `compact_after` sets of changes are merged
-    into one, and so on upwards, which keeps reads short without ever rewriting the snapshot.
+    into one, and so on upwards, and changes that have outgrown the snapshot are folded into it.
+
+    A large commit is split into folders by a hash of the columns `bucket_by`. A read that names
+    values of these columns opens only their buckets.
     """
 
     spark: SparkSession
@@ -43,6 +54,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str] = ()
     newest: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
     compact_after: int = 32
 
     def exists(self) -> bool:
@@ -63,6 +75,9 @@ class KeyedTable:
         live = _live(self._add(changes.selectExpr("*", f"{deleted} AS _deleted"), version, level=0))
         while len(peers := [commit for commit in live if commit.level == live[-1].level]) >= max(self.compact_after, 2):
             live = _live([*live, self._write(self._winners(peers), peers[-1].version, peers[-1].level + 1)])
+        changed_rows = sum(commit.rows for commit in live[1:])
+        if live[0].level == SNAPSHOT_LEVEL and changed_rows > max(live[0].rows, sizing.min_lane_rows(self.spark)):
+            self._write(self._winners(live), live[-1].version, SNAPSHOT_LEVEL)
 
     def superseded(self) -> list[str]:
         """The folders and markers that neither a reader nor a replay needs, for a retention job to clear."""
@@ -77,7 +92,7 @@ class KeyedTable:
 
     def _commits(self) -> list[Commit]:
         names = folders.list_names(self.spark, folders.child(self.path, "_commits"))
-        return sorted(Commit(*map(int, name.split("-")[:2]), name) for name in names)
+        return sorted(Commit(*map(int, name.split("-")[:4]), name) for name in names)
 
     def _add(self, rows: DataFrame, version: int | None, level: int) -> list[Commit]:
         commits = self._commits()
@@ -89,28 +104,54 @@ class KeyedTable:
             return commits
         return [*commits, self._write(rows.withColumn("_version", F.lit(version)), version, level)]
 
+    @temporary_tables()
     def _write(self, rows: DataFrame, version: int, level: int) -> Commit:
-        name, layout = folders.unique(f"{version:012d}-{level:02d}"), StructType.fromDDL(self._layout)
-        rows.select(layout.names).to(layout).write.parquet(folders.child(self.path, name))
+        layout, draft = StructType.fromDDL(self._layout), folders.child(self.path, folders.unique("draft"))
+        rows, buckets = rows.select(layout.names).to(layout), 1
+        if self.bucket_by:
+            table = store(rows)
+            wanted = math.ceil(table.rows / (LANES_PER_BUCKET * sizing.min_lane_rows(self.spark)))
+            # A power of two, so that the buckets of a small commit are unions of those of a large one.
+            buckets = min(MAX_BUCKETS, 2 ** max(wanted - 1, 0).bit_length())
+            bucketed = table.read_with(self.spark).withColumn("bucket", self._bucket(buckets))
+            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(draft)
+        else:
+            table = store_at(rows, draft)
+        name = folders.unique(f"{version:012d}-{level:02d}-{table.rows}-{buckets}")
+        folders.move(self.spark, draft, folders.child(self.path, name))
         folders.create_file(self.spark, folders.child(self.path, "_commits", name))
-        return Commit(version, level, name)
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        paths = [folders.child(self.path, commit.name) for commit in commits]
-        return self.spark.read.schema(self._layout).parquet(*paths)
+        return Commit(version, level, table.rows, buckets, name)
+
+    def _bucket(self, buckets: int) -> Column:
+        types = StructType.fromDDL(self.schema)
+        return F.pmod(F.xxhash64(*(F.col(name).cast(types[name].dataType) for name in self.bucket_by)), F.lit(buckets))
+
+    def _scan(self, commits: Sequence[Commit], touching: Stored | None = None) -> DataFrame:
+        """The rows of the commits, less those in buckets that `touching` cannot match."""
+        finest, touched = max((commit.buckets for commit in commits), default=1), None
+        if finest > 1 and touching is not None and set(self.bucket_by) <= set(touching.frame.columns):
+            touched = [row[0] for row in touching.frame.select(self._bucket(finest)).distinct().take(finest)]
+        paths = []
+        for commit in commits:
+            folder = folders.child(self.path, commit.name)
+            if touched is None:
+                paths.append(folder)
+            else:
+                wanted = {f"bucket={bucket % commit.buckets}" for bucket in touched}
+                paths += [folders.child(folder, name) for name in wanted & set(folders.list_names(self.spark, folder))]
+        return self.spark.read.schema(self._layout).parquet(*paths, recursiveFileLookup=True)
 
     def _winners(self, live: Sequence[Commit], touching: Stored | None = None) -> DataFrame:
-        rows = self._scan(live)
+        rows = self._scan(live, touching)
         if touching is not None:
-            rows = rows.join(touching.build_side(), touching.frame.columns, "semi").select(rows.columns)
+            rows = attach(Stored(rows, sum(commit.rows for commit in live)), touching, how="semi").select(rows.columns)
         if len(live) < 2 or not self.keys:
             return rows
-        if touching is not None or live[0].level != SNAPSHOT_LEVEL:
+        if touching is not None or self.newest or live[0].level != SNAPSHOT_LEVEL:
             return self._latest(rows)
-        # Most snapshot rows have no rival and can pass without being ranked.
-        snapshot, changes, keys = self._scan(live[:1]), self._scan(live[1:]), list(self.keys)
-        contested = snapshot.join(changes, keys, "semi").unionByName(changes)
-        return snapshot.join(changes, keys, "anti").unionByName(self._latest(contested)).select(rows.columns)
+        # Any change beats the snapshot, so the snapshot's other rows pass without being ranked.
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        return snapshot.join(changes, list(self.keys), "anti").unionByName(self._latest(changes)).select(rows.columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         order = [F.desc_nulls_last(name) for name in (*self.newest, "_version")]

@@ -1,7 +1,7 @@
 """Streaming jobs over the log of follows and unfollows, whose events come late, twice and out of order.
 
 Whether an event is late is decided from its own two timestamps, not by a watermark, so results do
-not depend on the order in which files arrive.
+not depend on the order in which files arrive. For the same reason every event id is remembered.
 """
 
 from __future__ import annotations
@@ -16,40 +16,28 @@ from edgeflow.operators.cycle_search import CycleSearch
 from edgeflow.operators.edges import follows
 from edgeflow.plans.ordering import top_per_group
 from edgeflow.plans.scratch import store
-from edgeflow.plans.skew import attach, not_among, pair_join
+from edgeflow.plans.skew import attach, pair_join
+from edgeflow.sources import folders
+from edgeflow.sources.follow_index import FollowIndex
 from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA, read_edges
 from edgeflow.streaming.runner import StreamJob
 
 
-@dataclass
-class EventStreamJob(StreamJob):
-    """A job that counts each event once, however often it is delivered.
-
-    By default every event id is remembered. Where files are known to arrive in order of
-    `logged_time` to within some span, pass that as `max_disorder`, such as "3 days", to bound this
-    state. A file that breaks the promise is then skipped.
-    """
-
-    max_disorder: str | None = None
-
-    def once_each(self, log: DataFrame) -> DataFrame:
-        """Drop the repeated deliveries of an event."""
-        if self.max_disorder is None:
-            return log.dropDuplicates(["event_id"])
-        marked = log.selectExpr("*", "timestamp(logged_time) AS logged").withWatermark("logged", self.max_disorder)
-        return marked.dropDuplicates(["event_id", "logged"]).drop("logged")
+def once_each(log: DataFrame) -> DataFrame:
+    """Drop the repeated deliveries of an event, however long after the first they come."""
+    return log.dropDuplicates(["event_id"])
 
 
 @dataclass
-class TimelyFollowJob(EventStreamJob):
+class TimelyFollowJob(StreamJob):
     """A job over the follows that were logged within `max_delay`; the others go to `output`/late."""
 
     max_delay: str = "1 hour"
 
     def timely_follows(self) -> DataFrame:
         """Each follow between two different accounts that is not late, once."""
-        return self.once_each(self.rows(EVENT_SCHEMA).where(f"{events.IS_FOLLOW} AND NOT {self._is_late}"))
+        return once_each(self.rows(EVENT_SCHEMA).where(f"{events.IS_FOLLOW} AND NOT {self._is_late}"))
 
     def side_outputs(self) -> dict[str, DataFrame]:
         return {"late": self.rows(EVENT_SCHEMA).where(f"{events.IS_FOLLOW} AND {self._is_late}")}
@@ -59,12 +47,12 @@ class TimelyFollowJob(EventStreamJob):
         return f"logged_time > event_time + INTERVAL '{self.max_delay}'"
 
 
-class EdgeStateStream(EventStreamJob):
+class EdgeStateStream(StreamJob):
     """Track for each pair of accounts whether its latest event is a follow."""
 
     def updates(self) -> DataFrame:
         return (
-            self.once_each(events.changes(self.rows(EVENT_SCHEMA)))
+            once_each(events.changes(self.rows(EVENT_SCHEMA)))
             .groupBy("src", "dst")
             .agg(F.expr("max(struct(event_time, event_id, kind)) AS latest"), F.expr("count(1) AS event_count"))
             .selectExpr(
@@ -125,7 +113,7 @@ class TrendingStream(TimelyFollowJob):
     @property
     def _lists(self) -> KeyedTable:
         schema = "window_start TIMESTAMP_NTZ, user_id BIGINT, new_follows BIGINT, place INT"
-        return self.table("lists", schema, "window_start", "place")
+        return self.table("lists", schema, "window_start", "place", bucket_by=["window_start"])
 
 
 @dataclass
@@ -179,7 +167,7 @@ class FollowBurstStream(TimelyFollowJob):
     @property
     def _runs(self) -> KeyedTable:
         schema = "user_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, follow_count BIGINT"
-        return self.table("runs", schema, "user_id", "first_time")
+        return self.table("runs", schema, "user_id", "first_time", bucket_by=["user_id"])
 
 
 @dataclass
@@ -198,19 +186,18 @@ class FollowBackStream(TimelyFollowJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         span = self.within_hours * 3_600_000_000
-        new = self.hold(batch, first="coalesce(min(time_us), 0)", last="coalesce(max(time_us), 0)")
-        in_reach = f"time_us BETWEEN {new.metrics['first'] - span} AND {new.metrics['last'] + span}"
-        opposite = store(new.frame.selectExpr("dst AS src", "src AS dst").distinct())
-        earlier = self._follows.read(before=number, touching=opposite).where(in_reach)
+        new = self.hold(batch.selectExpr("*", f"time_us DIV {span} AS slot"))
+        slots = "explode(sequence(slot - 1, slot + 1)) AS slot"
+        reaching = new.select("src", "dst", "event_id", "time_us", slots, rows=3 * new.rows)
+        opposite = store(reaching.frame.selectExpr("dst AS src", "src AS dst", "slot").distinct())
         others = store(
-            earlier.selectExpr("*", "false AS other_new")
+            self._follows.read(before=number, touching=opposite)
+            .selectExpr("*", "false AS other_new")
             .union(new.frame.selectExpr("*", "true"))
-            .toDF("dst", "src", "other_id", "other_us", "other_new")
-            .selectExpr("*", f"other_us DIV {span} AS slot")
+            .toDF("dst", "src", "other_id", "other_us", "slot", "other_new")
         )
-        slots = f"explode(sequence(time_us DIV {span} - 1, time_us DIV {span} + 1)) AS slot"
         matches = (
-            pair_join(new.select("*", slots, rows=3 * new.rows), others)
+            pair_join(reaching, others)
             .selectExpr("*", "time_us < other_us OR (time_us = other_us AND event_id < other_id) AS is_first")
             .where(f"abs(time_us - other_us) <= {span} AND (is_first OR NOT other_new)")
             .selectExpr(
@@ -229,7 +216,8 @@ class FollowBackStream(TimelyFollowJob):
 
     @property
     def _follows(self) -> KeyedTable:
-        return self.table("follows", f"{EDGE_SCHEMA}, event_id BIGINT, time_us BIGINT")
+        schema = f"{EDGE_SCHEMA}, event_id BIGINT, time_us BIGINT, slot BIGINT"
+        return self.table("follows", schema, bucket_by=["src", "dst", "slot"])
 
     @property
     def _matches(self) -> KeyedTable:
@@ -237,23 +225,27 @@ class FollowBackStream(TimelyFollowJob):
 
 
 @dataclass
-class CycleAlertStream(EventStreamJob):
-    """Flag each new follow that closes a cycle with a two-step path of the stored edge table `edges`."""
+class CycleAlertStream(StreamJob):
+    """Flag each new follow that closes a cycle with a two-step path of the stored edge table `edges`.
+
+    The first start indexes that table into `output`/graph, which every restart goes on using.
+    """
 
     edges: str = field(kw_only=True)
 
     def __post_init__(self) -> None:
-        self._graph = store(follows(read_edges(self.spark, self.edges)))
-        self._search = CycleSearch(self._graph)
+        self._graph = FollowIndex(self.spark, folders.child(self.output, "graph"))
+        if not self._graph.exists():
+            self._graph.add(follows(read_edges(self.spark, self.edges)))
 
     def updates(self) -> DataFrame:
-        return self.once_each(self.rows(EVENT_SCHEMA).where(events.IS_FOLLOW)).select("event_id", "src", "dst")
+        return once_each(self.rows(EVENT_SCHEMA).where(events.IS_FOLLOW)).select("event_id", "src", "dst")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         new = self.hold(batch)
-        pairs = new.view(new.frame.select("src", "dst").distinct())
-        probes = store(not_among(pairs, self._graph.frame))
-        closed = self._search.closing_accounts(probes).groupBy("src", "dst").agg(F.expr("count(1) AS cycles_closed"))
+        probes = self._graph.missing(new.view(new.frame.select("src", "dst").distinct()))
+        closing = CycleSearch(store(self._graph.around(probes))).closing_accounts(probes)
+        closed = closing.groupBy("src", "dst").agg(F.expr("count(1) AS cycles_closed"))
         self._alerts.upsert(attach(new, new.view(closed)), number)
 
     def result(self) -> DataFrame:

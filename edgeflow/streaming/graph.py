@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from edgeflow.operators.cycle_search import CycleSearch
 from edgeflow.operators.edges import complete, degrees, follows
 from edgeflow.operators.triangles import per_corner
-from edgeflow.plans.scratch import Stored, store
-from edgeflow.plans.skew import not_among
+from edgeflow.plans.scratch import store
+from edgeflow.sources import folders
+from edgeflow.sources.follow_index import FollowIndex
 from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import EDGE_SCHEMA
 from edgeflow.streaming.runner import StreamJob
@@ -54,7 +55,7 @@ class PathCountStream(StreamJob):
 
     @property
     def _degrees(self) -> KeyedTable:
-        return self.table("degrees", "id BIGINT, in_degree BIGINT, out_degree BIGINT", "id")
+        return self.table("degrees", "id BIGINT, in_degree BIGINT, out_degree BIGINT", "id", bucket_by=["id"])
 
     @property
     def _totals(self) -> KeyedTable:
@@ -71,24 +72,22 @@ class CycleCountStream(StreamJob):
         return complete(self.rows(EDGE_SCHEMA))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        earlier = self._edges.read(before=number)
-        new = store(not_among(self.hold(follows(batch)), earlier))
+        new = self._edges.missing(self.hold(follows(batch)), before=number)
         if not new.rows:
             return
-        graph = Stored(earlier.union(new.frame), earlier.count() + new.rows)
-        closed = CycleSearch.around(graph, new).cycles_through(new)
+        closed = CycleSearch(store(self._edges.around(new, before=number).union(new.frame))).cycles_through(new)
         gained = store(per_corner(closed, "cycles").toDF("user_id", "cycles"))
         counts = self._counts.read(before=number, touching=gained.select("user_id")).union(gained.frame)
         self._counts.upsert(counts.groupBy("user_id").agg(F.expr("sum(cycles) AS cycles")), number)
-        self._edges.upsert(new.frame, number)
+        self._edges.add(new.frame, number)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     @property
-    def _edges(self) -> KeyedTable:
-        return self.table("edges", EDGE_SCHEMA)
+    def _edges(self) -> FollowIndex:
+        return FollowIndex(self.spark, folders.child(self.output, "edges"))
 
     @property
     def _counts(self) -> KeyedTable:
-        return self.table("counts", "user_id BIGINT, cycles BIGINT", "user_id")
+        return self.table("counts", "user_id BIGINT, cycles BIGINT", "user_id", bucket_by=["user_id"])

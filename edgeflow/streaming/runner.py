@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,9 @@ class StreamJob(ABC):
         """The arriving Parquet files."""
         return self._reader().schema(schema).parquet(self.source)
 
-    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+    def table(self, name: str, schema: str, *keys: str, bucket_by: Sequence[str] = ()) -> KeyedTable:
         """One of this job's stored tables."""
-        return KeyedTable(self.spark, folders.child(self.output, name), schema, keys)
+        return KeyedTable(self.spark, folders.child(self.output, name), schema, keys, bucket_by=bucket_by)
 
     def hold(self, batch: DataFrame, **metrics: str) -> Stored:
         """Evaluate a batch once and continue in the job's own session, where plans adapt to sizes."""

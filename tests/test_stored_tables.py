@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeflow.jobs import merges
 from edgeflow.plans.scratch import store
+from edgeflow.sources.follow_index import FollowIndex
 from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import EVENT_SCHEMA
 from tests.helpers import assert_same_rows, frame, tuples
@@ -76,6 +77,50 @@ def test_a_late_row_stays_beaten_by_a_delete_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [(2, 4)])
 
 
+def test_a_read_of_one_key_opens_one_bucket_of_each_commit(crowded, tmp_path):
+    table = KeyedTable(crowded, str(tmp_path), SCHEMA, ["key"], bucket_by=["key"])
+    table.replace(crowded.range(1000).selectExpr("id AS key", "0 AS value"))
+    table.upsert(crowded.range(200).selectExpr("id AS key", "1 AS value"))
+    found = table.read(touching=store(frame(crowded, [(7,)], "key INT")))
+    assert tuples(found) == [(7, 1)]
+    assert len([file for file in found.inputFiles() if str(tmp_path) in file]) == 2
+    assert len(table.read().inputFiles()) == 40
+
+
+def test_the_follows_around_one_pair_come_from_few_files(crowded, tmp_path):
+    index = FollowIndex(crowded, str(tmp_path))
+    index.add(crowded.range(500).selectExpr("id AS src", "id + 1 AS dst"))
+    around = index.around(store(frame(crowded, [(12, 10)])))
+    assert_same_rows(around, [(10, 11), (11, 12)])
+    assert len([file for file in around.inputFiles() if str(tmp_path) in file]) <= 2
+    assert len(list(tmp_path.rglob("part-*"))) == 32
+
+
+def test_changes_that_outgrow_the_snapshot_are_folded_into_it(crowded, tmp_path):
+    table = KeyedTable(crowded, str(tmp_path), SCHEMA, ["key"], newest=["value"])
+    table.replace(frame(crowded, [(-1, 1), (0, 1)], SCHEMA))
+    table.upsert(crowded.range(20).selectExpr("id AS key", "5 AS value"), deleted="key = 0")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    table.upsert(frame(crowded, [(0, 3), (1, 3)], SCHEMA))
+    assert_same_rows(table.read(), [(-1, 1), *((key, 5) for key in range(1, 20))])
+    assert_same_rows(table.read(before=1), [(-1, 1), (0, 1)])
+
+
+def test_a_late_event_corrects_the_periods_and_the_graph_can_be_read_at_any_moment(spark, tmp_path):
+    def day(number):
+        return datetime(2025, 3, number)
+
+    history = merges.FollowHistory(spark, str(tmp_path))
+    history.start(frame(spark, [(1, 2), (5, 6)]))
+    history.apply(events(spark, (8, 1, 2, "follow", 7), (9, 3, 4, "follow", 7)))
+    for _ in range(2):
+        history.apply(events(spark, (1, 1, 2, "unfollow", 4), (2, 3, 4, "follow", 5)))
+    expected = [(1, 2, 1, None, day(4)), (1, 2, 2, day(7), None), (3, 4, 1, day(5), None), (5, 6, 1, None, None)]
+    assert_same_rows(history.read(), expected)
+    assert_same_rows(history.edges_at(day(4)), [(5, 6)])
+    assert_same_rows(history.edges_at(day(7)), [(1, 2), (3, 4), (5, 6)])
+
+
 def test_merging_is_indifferent_to_order_and_repeats(spark, tmp_path):
     stored = merges.EdgeTable(spark, str(tmp_path))
     stored.start(frame(spark, [(1, 2), (1, 2), (3, 4), (5, 6), (None, 1)]))
@@ -115,4 +160,5 @@ def test_follower_sketches_stay_bounded_and_ignore_repeats(spark, tmp_path):
         estimates += [estimate for _, estimate in tuples(stored.read())]
     assert estimates[:2] == pytest.approx([60_000, 100_000], rel=0.1)
     assert estimates[2] == estimates[1]
-    assert spark.read.parquet(f"{tmp_path}/0*").selectExpr("max(length(sketch))").first()[0] < 20_000
+    written = spark.read.parquet(f"{tmp_path}/0*", recursiveFileLookup=True)
+    assert written.selectExpr("max(length(sketch))").first()[0] < 20_000

@@ -1,14 +1,21 @@
 """Streams resume without losing or recounting input. The corrupted lines are made up for the tests."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeflow.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA
-from edgeflow.streaming.counts import FollowerCountStream
-from edgeflow.streaming.follow_log import EdgeStateStream, FollowBackStream, FollowBurstStream, TrendingStream
+from edgeflow.streaming.counts import FollowerCountStream, WordCountStream
+from edgeflow.streaming.follow_log import (
+    CycleAlertStream,
+    EdgeStateStream,
+    FollowBackStream,
+    FollowBurstStream,
+    TrendingStream,
+)
 from edgeflow.streaming.graph import CycleCountStream, PathCountStream
 from tests.helpers import arrow_table, assert_same_rows, text_folder
 
@@ -85,14 +92,56 @@ def test_a_small_batch_closes_cycles_in_a_large_graph(make_job, inbox):
     assert_same_rows(job.result(), [(10, 1), (11, 2), (12, 2), (13, 1)])
 
 
-@pytest.mark.parametrize("max_disorder", [None, "1 day"])
-def test_an_event_that_comes_again_in_a_later_batch_counts_once(make_job, inbox, max_disorder):
-    job = make_job(EdgeStateStream, max_disorder=max_disorder)
-    unfollow = (2, 1, 2, "unfollow", at(10), at(10))
-    for rows in ([unfollow], [follow(1, 1, 2, 5, delay=9000), unfollow]):
+def test_word_counts_survive_a_crash(make_job, inbox):
+    job = make_job(WordCountStream)
+    text_folder(inbox, "a b\n")
+    job.run()
+    text_folder(inbox, "b c\n")
+    run_with_a_crash(job)
+    assert_same_rows(job.result(), [("a", 1), ("b", 2), ("c", 1)])
+
+
+def test_edge_state_counts_a_week_old_event_and_quarantines_once_despite_a_crash(spark, make_job, inbox):
+    job, week = make_job(EdgeStateStream), 7 * 1440
+    unfollow = (2, 1, 2, "unfollow", at(week), at(week))
+    for rows in ([unfollow], [follow(3, 1, 2, 5, delay=2 * week), unfollow]):
         arrive(inbox, rows)
         job.run()
-    assert_same_rows(job.result(), [(1, 2, False, at(10), 2)])
+    arrive(inbox, [follow(1, 1, 2, 0), (4, 1, 2, "mute", at(0), at(0)), (5, None, 2, "follow", at(0), at(0))])
+    run_with_a_crash(job)
+    assert_same_rows(job.result(), [(1, 2, False, at(week), 3)])
+    quarantined = spark.read.parquet(f"{job.output}/rejected").select("event_id", "reason")
+    assert_same_rows(quarantined, [(4, "unknown_kind"), (5, "missing_account")])
+
+
+@pytest.mark.parametrize(
+    ("kind", "options", "expected"),
+    [
+        (TrendingStream, {"slide": "24 hours"}, [(at(0), 1, 1, 1), (at(0), 2, 1, 2)]),
+        (FollowBurstStream, {"min_follows": 1}, [(1, at(0), at(0), 1), (2, at(1), at(1), 1)]),
+        (FollowBackStream, {}, [(1, 2, 1, 2, 60_000_000)]),
+    ],
+)
+def test_an_event_that_comes_again_in_a_later_batch_counts_once(make_job, inbox, kind, options, expected):
+    job = make_job(kind, **options)
+    for _ in range(2):
+        arrive(inbox, [follow(1, 1, 2, 0), follow(2, 2, 1, 1)])
+        job.run()
+    assert_same_rows(job.result(), expected)
+
+
+def test_alerts_survive_a_crash_and_a_restart_reuses_their_index(make_job, inbox, tmp_path):
+    pq.write_table(arrow_table([(2, 3), (3, 1), (2, 4), (4, 1)], EDGE_SCHEMA), tmp_path / "edges.parquet")
+    job = make_job(CycleAlertStream, edges=str(tmp_path / "edges.parquet"))
+    arrive(inbox, [follow(1, 1, 2, 0)])
+    job.run()
+    index = sorted(Path(job.output, "graph").rglob("*"))
+
+    restarted = make_job(CycleAlertStream, edges=str(tmp_path / "never read"))
+    arrive(inbox, [follow(1, 1, 2, 0), follow(2, 1, 2, 5), follow(3, 2, 3, 5)])
+    run_with_a_crash(restarted)
+    assert_same_rows(restarted.result(), [(1, 1, 2, 2), (2, 1, 2, 2)])
+    assert sorted(Path(job.output, "graph").rglob("*")) == index
 
 
 def test_a_follow_in_the_gap_joins_two_bursts(spark, make_job, inbox):
