@@ -2,6 +2,7 @@
 
 Lines that cannot be read go to `quarantine`, by default `<output>.rejected`; with `strict` they
 fail the job before anything is written. No job here writes into a folder that already exists.
+Records end at `separator`, by default at line ends.
 """
 
 from __future__ import annotations
@@ -33,12 +34,14 @@ def count_followers_zero_filled(
     divisor: int = ID_DIVISOR,
     quarantine: str | None = None,
     strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Write 'id,count' for declared or followed accounts from a folder that mixes account and edge lines.
 
     Accounts that nobody follows get 0. Ids ascend within each file.
     """
-    intake, counts = _count(spark, source, output, ACCOUNT_OR_EDGE, divisor, quarantine, strict)
+    lines = read_lines(spark, source, separator)
+    intake, counts = _count(lines, output, ACCOUNT_OR_EDGE, divisor, quarantine, strict)
     written = write_lines(counts.sortWithinPartitions("user_id"), comma_line("user_id", "followers"), output)
     return intake.report(accounts=written)
 
@@ -51,9 +54,11 @@ def count_followers_sorted(
     divisor: int = ID_DIVISOR,
     quarantine: str | None = None,
     strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Write '(id,count)' for followed accounts, ascending by count within and across the files."""
-    intake, counts = _count(spark, source, output, EDGE, divisor, quarantine, strict)
+    lines = read_lines(spark, source, separator)
+    intake, counts = _count(lines, output, EDGE, divisor, quarantine, strict)
     # Most accounts have the same small count; the id lets such a run be split over many files.
     written = write_lines(counts.orderBy("followers", "user_id"), pair_line("user_id", "followers"), output)
     return intake.report(accounts=written)
@@ -67,9 +72,11 @@ def export_follower_counts(
     divisor: int = ID_DIVISOR,
     quarantine: str | None = None,
     strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Write unsorted follower counts as '(id,count)' to `output`/pairs and as '[id,count]' to `output`/rows."""
-    intake, counts = _count(spark, source, output, EDGE, divisor, quarantine, strict)
+    lines = read_lines(spark, source, separator)
+    intake, counts = _count(lines, output, EDGE, divisor, quarantine, strict)
     log.info("follower count plan:\n%s", describe_plan(counts))
     table = store(counts)
     write_lines(table.frame, pair_line("user_id", "followers"), folders.child(output, "pairs"))
@@ -77,16 +84,17 @@ def export_follower_counts(
     return intake.report(accounts=table.rows)
 
 
-def count_words(spark: SparkSession, source: str, output: str) -> dict:
+def count_words(spark: SparkSession, source: str, output: str, separator: str | None = None) -> dict:
     """Write '(word,count)' for every space-separated word in a folder of UTF-8 text."""
     folders.require_absent(spark, output)
-    return {"words": write_lines(word_counts(read_lines(spark, source)), pair_line("word", "occurrences"), output)}
+    counts = word_counts(read_lines(spark, source, separator))
+    return {"words": write_lines(counts, pair_line("word", "occurrences"), output)}
 
 
 def _count(
-    spark: SparkSession, source: str, output: str, grammar: Grammar, divisor: int, quarantine: str | None, strict: bool
+    lines: DataFrame, output: str, grammar: Grammar, divisor: int, quarantine: str | None, strict: bool
 ) -> tuple[Intake, DataFrame]:
-    folders.require_absent(spark, output)
+    folders.require_absent(lines.sparkSession, output)
     reported = F.expr(f"dst % {divisor:d} = 0")
-    intake = take_in(read_lines(spark, source), grammar, quarantine or quarantine_beside(output), strict, reported)
+    intake = take_in(lines, grammar, quarantine or quarantine_beside(output), strict, reported)
     return intake, follower_counts(intake.accepted.frame)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeflow.functions.formats import graph_line
 from edgeflow.functions.lines import EDGE, GRAPH_RECORD
@@ -12,16 +13,26 @@ from edgeflow.operators.triangles import TieGraph, smallest_first
 from edgeflow.plans.scratch import store_at, temporary_tables
 from edgeflow.sources import folders
 from edgeflow.sources.tables import read_edges
-from edgeflow.sources.text import quarantine_beside, read_lines, take_in, write_lines
+from edgeflow.sources.text import parse, quarantine_beside, read_lines, take_in, write_lines
 
 
 @temporary_tables()
 def load_edge_files(
-    spark: SparkSession, source: str, output: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
-    """Load 'src,dst' text files into a typed edge table and quarantine the other lines with a verdict."""
-    intake = take_in(read_lines(spark, source), EDGE, quarantine or quarantine_beside(output), strict)
-    return intake.report(loaded=_replace_table(intake.accepted.frame, output))
+    """Load 'src,dst' text files into a typed edge table and quarantine the other lines with a verdict.
+
+    Records end at `separator`, by default at line ends. A first pass keeps only the rejects, so
+    that every edge is written just once, and only if the load goes ahead.
+    """
+    lines = read_lines(spark, source, separator)
+    intake = take_in(lines, EDGE, quarantine or quarantine_beside(output), strict, keep=F.lit(False))
+    return intake.report(loaded=_replace_table(parse(lines, EDGE).where("verdict = 'ok'").select("src", "dst"), output))
 
 
 @temporary_tables()

@@ -1,8 +1,9 @@
 """Two-step paths and triangles from a folder of 'src,dst' text files.
 
 `max_id` restricts a job to the accounts up to that id, or below it if not `inclusive`; without it
-the job covers the whole graph. Lines that cannot be read go to `quarantine`; with `strict` they
-fail the job. Counters are query results, so retried tasks cannot inflate them.
+the job covers the whole graph. `distinct_ends` leaves out the paths that return to their start.
+Records end at `separator`, by default at line ends. Lines that cannot be read go to `quarantine`;
+with `strict` they fail the job. Counters are query results, so retried tasks cannot inflate them.
 """
 
 from __future__ import annotations
@@ -10,25 +11,47 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeflow.functions.formats import comma_line
 from edgeflow.functions.lines import EDGE
 from edgeflow.operators.edges import within_max_id
-from edgeflow.operators.paths import close_paths, list_paths, path_count
+from edgeflow.operators.paths import close_paths, list_paths, with_closing_rows
 from edgeflow.operators.triangles import TieGraph
-from edgeflow.plans.metrics import counters, describe_plan
-from edgeflow.plans.scratch import temporary_tables
-from edgeflow.sources import folders
+from edgeflow.plans.metrics import counters, describe_plan, observed
+from edgeflow.plans.scratch import store, temporary_tables
+from edgeflow.sources import folders, text
 from edgeflow.sources.text import Intake, quarantine_beside, read_delimited, read_lines, take_in, write_lines
 
 log = logging.getLogger(__name__)
 
 
 @temporary_tables()
-def count_paths(spark: SparkSession, source: str, quarantine: str | None = None, strict: bool = False) -> dict:
-    """Count all two-step paths exactly, without listing or writing any."""
-    intake = _edges(spark, source, None, True, quarantine, strict)
-    return intake.report(**counters(path_count(intake.accepted.frame)))
+def count_paths(
+    spark: SparkSession, source: str, quarantine: str | None = None, strict: bool = False, separator: str | None = None
+) -> dict:
+    """Count all two-step paths exactly, as the sum over accounts of incoming times outgoing lines.
+
+    One aggregation yields the degrees and the rejected lines, and only the latter are stored.
+    """
+    # A rejected line takes a number of its own, so that its copies stay apart.
+    ends = "posexplode(IF(verdict = 'ok', array(src, dst), array(number))) AS (side, id)"
+    tallies = (
+        text.parse(read_lines(spark, source, separator), EDGE)
+        .withColumn("number", F.monotonically_increasing_id())
+        .selectExpr("rejected_line AS line", ends)
+        .groupBy("id", "line")
+        .agg(F.expr("count_if(side = 0) AS leaving"), F.expr("count_if(side = 1) AS entering"))
+    )
+    watched, totals = observed(tallies, lines="coalesce(sum(leaving), 0)", paths="coalesce(sum(leaving * entering), 0)")
+    rejects = store(text.rejected(text.parse(watched.where("line IS NOT NULL"), EDGE)))
+    return {
+        "lines_read": totals.get["lines"],
+        "rejected_lines": rejects.rows,
+        "quarantine": text.set_rejects_aside(rejects, quarantine, strict),
+        "edges": totals.get["lines"] - rejects.rows,
+        "paths": totals.get["paths"],
+    }
 
 
 @temporary_tables()
@@ -37,15 +60,41 @@ def export_paths(
     source: str,
     output: str,
     max_id: int | None = None,
+    inclusive: bool = True,
+    distinct_ends: bool = False,
     strategy: str = "auto",
     quarantine: str | None = None,
     strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Write every two-step path among the accounts up to `max_id` as 'a,b,c', replacing `output`."""
-    intake = _edges(spark, source, max_id, True, quarantine or quarantine_beside(output), strict)
+    lines = read_lines(spark, source, separator)
+    intake = _edges(lines, max_id, inclusive, quarantine or quarantine_beside(output), strict)
+    paths = list_paths(intake.accepted.frame, distinct_ends, strategy)
+    with folders.replacing(spark, output) as target:
+        written = write_lines(paths, comma_line("a", "b", "c"), target)
+    return intake.report(paths=written)
+
+
+@temporary_tables()
+def export_path_closure(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    max_id: int | None = None,
+    inclusive: bool = True,
+    quarantine: str | None = None,
+    strict: bool = False,
+    separator: str | None = None,
+) -> dict:
+    """Write every path with different ends as 'a,b,c,n', where n lines close it, replacing `output`."""
+    lines = read_lines(spark, source, separator)
+    intake = _edges(lines, max_id, inclusive, quarantine or quarantine_beside(output), strict)
+    paths = with_closing_rows(list_paths(intake.accepted.frame, distinct_ends=True), intake.accepted)
+    watched, totals = observed(paths, triangles="coalesce(sum(closing_lines), 0)")
     with folders.replacing(spark, output) as target:
-        paths = write_lines(list_paths(intake.accepted.frame, strategy=strategy), comma_line("a", "b", "c"), target)
-    return intake.report(paths=paths)
+        written = write_lines(watched, comma_line(*paths.columns), target)
+    return intake.report(paths=written, **totals.get)
 
 
 @temporary_tables()
@@ -55,24 +104,28 @@ def export_triangles(
     path_output: str,
     triangle_output: str,
     max_id: int | None = None,
+    inclusive: bool = True,
+    distinct_ends: bool = False,
     strategy: str = "auto",
     quarantine: str | None = None,
     strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Write the two-step paths up to `max_id`, then close the written paths into 'a,b,c' triangles.
 
     Run again after a stop, the job reuses a stage that finished on the same edges. A partial folder
     is set aside and written anew.
     """
-    intake = _edges(spark, source, max_id, True, quarantine or quarantine_beside(triangle_output), strict)
+    lines = read_lines(spark, source, separator)
+    intake = _edges(lines, max_id, inclusive, quarantine or quarantine_beside(triangle_output), strict)
     edges = intake.accepted
     stages = {
-        "paths": (path_output, lambda: list_paths(edges.frame, strategy=strategy)),
+        "paths": (path_output, lambda: list_paths(edges.frame, distinct_ends, strategy)),
         "triangles": (triangle_output, lambda: close_paths(read_triples(spark, path_output), edges, strategy)),
     }
     report = intake.report(reused=[])
     for name, (output, rows) in stages.items():
-        settings = {"stage": name, "input": intake.fingerprint}
+        settings = {"stage": name, "input": intake.fingerprint, "distinct_ends": distinct_ends}
         if figures := folders.finished_figures(spark, output, **settings):
             report[name] = figures["rows"]
             report["reused"].append(name)
@@ -93,13 +146,14 @@ def count_triangles(
     distinct_ends: bool = False,
     quarantine: str | None = None,
     strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Count triangles a -> b -> c -> a, once per rotation, among the accounts below `max_id`.
 
     Repeated lines count again at "every_step", at the "first_step" only (the other steps go through
     the sets of accounts followed) or at "none". `distinct_ends` closes only paths with a <> c.
     """
-    intake = _edges(spark, source, max_id, inclusive, quarantine, strict)
+    intake = _edges(read_lines(spark, source, separator), max_id, inclusive, quarantine, strict)
     count = TieGraph(intake.accepted.frame).count_closed_walks(repeats, distinct_ends)
     log.info("triangle count plan:\n%s", describe_plan(count))
     return intake.report(**counters(count))
@@ -107,10 +161,16 @@ def count_triangles(
 
 @temporary_tables()
 def count_paths_and_triangles(
-    spark: SparkSession, source: str, max_id: int | None = None, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    max_id: int | None = None,
+    inclusive: bool = True,
+    quarantine: str | None = None,
+    strict: bool = False,
+    separator: str | None = None,
 ) -> dict:
     """Count paths and triangles up to `max_id`, extending each line by the sets of accounts followed."""
-    intake = _edges(spark, source, max_id, True, quarantine, strict)
+    intake = _edges(read_lines(spark, source, separator), max_id, inclusive, quarantine, strict)
     return intake.report(**counters(TieGraph(intake.accepted.frame).count_through_sets()))
 
 
@@ -119,8 +179,6 @@ def read_triples(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, "a BIGINT, b BIGINT, c BIGINT")
 
 
-def _edges(
-    spark: SparkSession, source: str, max_id: int | None, inclusive: bool, quarantine: str | None, strict: bool
-) -> Intake:
+def _edges(lines: DataFrame, max_id: int | None, inclusive: bool, quarantine: str | None, strict: bool) -> Intake:
     keep = None if max_id is None else within_max_id(max_id, inclusive)
-    return take_in(read_lines(spark, source), EDGE, quarantine, strict, keep)
+    return take_in(lines, EDGE, quarantine, strict, keep)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from edgeflow.operators.edges import complete, degrees
+from edgeflow.operators.edges import complete, degrees, fold_copies
 from edgeflow.plans.scratch import Stored, store
-from edgeflow.plans.skew import STRATEGIES, pair_join
+from edgeflow.plans.skew import STRATEGIES, attach, pair_join
+
+# A closing edge with more copies than this multiplies its paths too much to be left to one task.
+FEW_COPIES = 16
 
 
 def paths_per_account(edges: DataFrame) -> DataFrame:
@@ -16,13 +19,6 @@ def paths_per_account(edges: DataFrame) -> DataFrame:
     )
 
 
-def path_count(edges: DataFrame) -> DataFrame:
-    """Count `edges` and two-step `paths` exactly, from degrees and without listing any path."""
-    return paths_per_account(edges).selectExpr(
-        "coalesce(sum(out_degree), 0) AS edges", "coalesce(sum(paths_through), 0) AS paths"
-    )
-
-
 def list_paths(edges: DataFrame, distinct_ends: bool = False, strategy: str = "auto") -> DataFrame:
     """One row (a, b, c) per ordered pair of rows a -> b, b -> c; `distinct_ends` requires a <> c.
 
@@ -41,10 +37,30 @@ def close_paths(paths: DataFrame, edges: Stored, strategy: str = "auto") -> Data
 
     Edges that fit are broadcast, so the far more numerous paths are not shuffled. Otherwise the
     join key is the pair of ends, which spreads a hub's paths, and Spark's adaptive skew join splits
-    what remains uneven.
+    what remains uneven. That goes by the rows that enter, so much-repeated edges are joined
+    apart and balanced by the rows that come out.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    closing = edges.select("src AS c", "dst AS a")
-    hinted = closing.build_side() if strategy in ("auto", "broadcast") else closing.frame.hint(strategy)
-    return paths.join(hinted, ["c", "a"]).select("a", "b", "c")
+    closing = _closing_pairs(edges)
+    plain = closing.where(f"copies <= {FEW_COPIES}")
+    hinted = plain.build_side() if strategy in ("auto", "broadcast") else plain.frame.hint(strategy)
+    closed = paths.join(hinted, ["c", "a"]).selectExpr("*", "explode(sequence(1, copies))").select("a", "b", "c")
+    if not closing.metrics["repeated"]:
+        return closed
+
+    repeated = closing.where(f"copies > {FEW_COPIES}", rows=closing.metrics["repeated"]).select("c", "a")
+    number = "monotonically_increasing_id()"
+    their_paths = store(paths.join(repeated.build_side(), ["c", "a"], "semi").selectExpr("*", f"{number} AS path"))
+    copies = store(attach(edges.select("src AS c", "dst AS a"), repeated).selectExpr("*", f"{number} AS copy"))
+    return closed.union(pair_join(their_paths, copies, strategy).select("a", "b", "c"))
+
+
+def with_closing_rows(paths: DataFrame, edges: Stored) -> DataFrame:
+    """Each path (a, b, c) once, with the number of rows c -> a of `edges` as `closing_lines`."""
+    joined = paths.join(_closing_pairs(edges).build_side(), ["c", "a"], "left")
+    return joined.selectExpr("a", "b", "c", "coalesce(copies, 0) AS closing_lines")
+
+
+def _closing_pairs(edges: Stored) -> Stored:
+    return store(fold_copies(edges.frame).toDF("c", "a", "copies"), repeated=f"count_if(copies > {FEW_COPIES})")

@@ -13,7 +13,7 @@ from edgeflow.plans.metrics import report_frame
 from edgeflow.plans.scratch import scratch_path
 from edgeflow.queries.shared_sql import EXPORTED, closed_walks
 from edgeflow.sources.tables import as_text_folder, read_table
-from edgeflow.sources.text import parse
+from edgeflow.sources.text import parse, read_delimited
 
 # The ids of the early accounts, which follow one another densely, go up to here.
 MAX_ID = 40_000
@@ -46,6 +46,20 @@ PATH2_BOUNDED_EXPORT_SQL = f"""
     WITH {_UP_TO_MAX} SELECT x.src AS a, x.dst AS b, y.dst AS c FROM kept x JOIN kept y ON y.src = x.dst"""
 
 
+def path2_closure_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two-step path with different ends in the whole export, and how many lines close it."""
+    output = scratch_path(spark, "closure")
+    jobs.export_path_closure(spark, _edge_files(spark, data_dir), output)
+    return read_delimited(spark, output, "a BIGINT, b BIGINT, c BIGINT, closing_lines BIGINT")
+
+
+PATH2_CLOSURE_EXPORT_SQL = f"""
+    WITH {EXPORTED}, closing AS (SELECT src, dst, count(*) AS lines FROM exported GROUP BY ALL)
+    SELECT x.src AS a, x.dst AS b, y.dst AS c, coalesce(lines, 0) AS closing_lines
+    FROM exported x JOIN exported y ON y.src = x.dst AND y.dst <> x.src
+    LEFT JOIN closing z ON z.src = y.dst AND z.dst = x.src"""
+
+
 def triangle_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rotation of every triangle among the early accounts, closed from their written paths."""
     output = scratch_path(spark, "triangles")

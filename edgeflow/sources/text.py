@@ -83,27 +83,29 @@ def take_in(
     Rejected lines replace the Parquet folder `quarantine`, by default a new folder under
     `spark.checkpoint.dir`. With `strict` they raise `RejectedLinesError` instead.
     """
-    spark = lines.sparkSession
     parsed, observation = observed(parse(lines, grammar), lines="count(1)")
     if keep is not None:
         parsed = parsed.where(F.col("rejected_line").isNotNull() | keep)
     table = store(parsed.withColumn("verdict", F.expr("nullif(verdict, 'ok')")), rejects="count(rejected_line)")
     rejects = table.metrics["rejects"]
-
-    if strict:
-        if rejects:
-            verdict, line = rejected(table.frame).first()
-            raise RejectedLinesError(f"{rejects} lines rejected, for example {line!r} ({verdict})")
-        quarantine = None
-    elif quarantine or rejects:
-        quarantine = quarantine or folders.child(shared_folder(spark), folders.unique("edgeflow-rejected"))
-        with folders.replacing(spark, quarantine) as target:
-            rejected(table.frame).write.parquet(target)
-
+    quarantine = set_rejects_aside(table.view(rejected(table.frame), rejects), quarantine, strict)
     accepted = table.frame.where("verdict IS NULL").select(*grammar.fields)
     return Intake(Stored(accepted, table.rows - rejects), observation.get["lines"], rejects, quarantine)
 
 
+def set_rejects_aside(rejects: Stored, quarantine: str | None, strict: bool) -> str | None:
+    """Deal with rejected lines as `take_in` describes, and return the folder that they went to, if any."""
+    if strict and rejects.rows:
+        verdict, line = rejects.frame.first()
+        raise RejectedLinesError(f"{rejects.rows} lines rejected, for example {line!r} ({verdict})")
+    if strict or not (quarantine or rejects.rows):
+        return None
+    quarantine = quarantine or folders.child(shared_folder(rejects.spark), folders.unique("edgeflow-rejected"))
+    with folders.replacing(rejects.spark, quarantine) as target:
+        rejects.frame.write.parquet(target)
+    return quarantine
+
+
 def quarantine_beside(output: str) -> str:
     """Where a job that has an output folder puts its rejects unless told otherwise."""
     return folders.sibling(output, "rejected")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from edgeflow.operators import counts, two_hop
 from edgeflow.operators.edges import within_max_id
+from edgeflow.operators.paths import close_paths
 from edgeflow.operators.triangles import TieGraph
 from edgeflow.plans.links import Links
 from edgeflow.plans.metrics import describe_plan
 from edgeflow.plans.ordering import number_rows, top_per_group
 from edgeflow.plans.scratch import shared_folder, store, store_at, temporary_tables
-from edgeflow.plans.skew import attach, pair_join
+from edgeflow.plans.skew import LANE, Lanes, attach, pair_join
 from tests.helpers import assert_same_rows, tuples
 
 ROWS = 30_000
@@ -78,6 +79,21 @@ def test_a_many_to_many_join_is_balanced_by_its_output(wide, skewed, flipped):
     assert largest_share(joined) < 1 / 6
 
 
+def test_thousands_of_hot_keys_are_all_split(wide):
+    keys = 5000
+    lanes = Lanes.of(["src"], wide.range(keys).selectExpr("id AS src", "20 AS work"), capacity=10)
+    spread = lanes.spread(wide.range(20 * keys).selectExpr(f"id % {keys} AS src", "id AS dst"))
+    assert spread.groupBy("src").agg(F.count_distinct(LANE).alias("lanes")).where("lanes > 1").count() == keys
+    assert spread.join(lanes.replicate(wide.range(keys).toDF("src")), lanes.join_keys).count() == 20 * keys
+
+
+def test_a_much_repeated_closing_edge_is_spread_over_tasks(wide):
+    paths = wide.range(301).selectExpr("IF(id < 300, 1L, 7L) AS a", "2L AS b", "3L AS c")
+    closed = close_paths(paths, store(wide.range(202).selectExpr("3L AS src", "IF(id < 200, 1L, 7L) AS dst")))
+    assert_same_rows(closed.groupBy("a", "b", "c").count(), [(1, 2, 3, 60_000), (7, 2, 3, 2)])
+    assert largest_share(closed) < 1 / 6
+
+
 def test_hot_groups_are_numbered_like_any_other(skewed):
     expected = skewed.frame.selectExpr("*", "row_number() OVER (PARTITION BY src ORDER BY dst DESC)")
     assert_same_rows(number_rows(skewed, ["src"], [F.desc("dst")]), expected)
@@ -129,6 +145,14 @@ def test_only_scratch_tables_are_ever_removed(spark, tmp_path):
     assert (tmp_path / "kept").exists()
 
 
+def test_a_kept_table_passes_to_the_enclosing_block(spark):
+    with temporary_tables():
+        with temporary_tables() as scratch:
+            kept = Path(scratch.keep(store(spark.range(3))).frame.inputFiles()[0].removeprefix("file://"))
+        assert kept.exists()
+    assert not kept.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -6,9 +6,10 @@ import pytest
 
 from edgeflow.jobs import counts, loads, paths
 from edgeflow.plans.skew import STRATEGIES
-from edgeflow.sources.folders import FINISHED_MARKER
+from edgeflow.sources.folders import FINISHED_MARKER, replacing
+from edgeflow.sources.tables import as_text_folder
 from edgeflow.sources.text import RejectedLinesError, read_lines
-from tests.helpers import assert_same_rows, lines_by_file, lines_in, text_folder
+from tests.helpers import assert_same_rows, frame, lines_by_file, lines_in, text_folder
 
 # A repeated edge, a mutual pair, a self-follow and a cycle, so that every way of counting differs.
 TANGLE = "1,2\n1,2\n2,1\n2,2\n2,3\n3,1\n"
@@ -55,6 +56,39 @@ def test_records_can_have_their_own_separator(spark, tmp_path):
     assert_same_rows(read_lines(spark, text_folder(tmp_path, "1,2|3,4"), line_separator="|"), [("1,2",), ("3,4",)])
 
 
+@pytest.mark.parametrize("job", [*FOLLOWER_JOBS, paths.export_paths, paths.export_path_closure, loads.load_edge_files])
+def test_jobs_take_the_record_separator(spark, tmp_path, job):
+    source = text_folder(tmp_path / "in", "1,100/n100,3")
+    assert job(spark, source, str(tmp_path / "out"), strict=True, separator="/n")["lines_read"] == 2
+
+
+def test_staging_keeps_a_byte_order_mark_on_the_first_line_of_a_file(spark):
+    lines = [("\ufeff1,2",)] * 4
+    assert_same_rows(read_lines(spark, as_text_folder(frame(spark, lines, "line STRING").repartition(2))), lines)
+
+
+def test_paths_can_be_listed_with_different_ends_and_below_the_bound(spark, tmp_path):
+    source, listed = text_folder(tmp_path / "in", TANGLE), str(tmp_path / "listed")
+    paths.export_paths(spark, source, listed, max_id=3, inclusive=False, distinct_ends=True)
+    assert sorted(lines_in(listed)) == ["1,2,2", "1,2,2", "2,2,1"]
+    closed = paths.export_triangles(spark, source, str(tmp_path / "open"), str(tmp_path / "shut"), distinct_ends=True)
+    closure = paths.export_path_closure(spark, source, str(tmp_path / "closure"))
+    assert (closed["paths"], closed["triangles"]) == (closure["paths"], closure["triangles"]) == (9, 10)
+
+
+def test_counting_paths_quarantines_every_copy_of_a_bad_line(spark, tmp_path):
+    report = paths.count_paths(spark, text_folder(tmp_path / "in", "x\n0,1\nx\n1,2\n"), str(tmp_path / "bad"))
+    assert (report["edges"], report["paths"]) == (2, 1)
+    assert_same_rows(spark.read.parquet(report["quarantine"]), [("missing_field", "x")] * 2)
+
+
+def test_a_first_output_that_fails_is_never_visible(spark, tmp_path):
+    with pytest.raises(OSError, match="stopped"), replacing(spark, str(tmp_path / "out")) as target:
+        spark.range(1).write.parquet(target)
+        raise OSError("stopped")
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize("job", [*FOLLOWER_JOBS, counts.count_words])
 def test_an_existing_output_folder_is_refused(spark, tmp_path, job):
     output = text_folder(tmp_path / "out", "keep me")
