@@ -10,12 +10,3 @@ def set_fingerprint(member: str) -> Column:
     """128 bits that identify a group's set of distinct `member` values, in any order."""
     halves = (f"lpad(hex(bit_xor(xxhash64({seed}, {member}))), 16, '0')" for seed in (1, 2))
     return F.expr(f"unhex(concat({', '.join(halves)}))")
-
-
-def minhash_bands(member: str, bands: int, hashes_per_band: int) -> Column:
-    """An array of band keys. Two sets share a given one with probability jaccard ** hashes_per_band."""
-    keys = []
-    for band in range(bands):
-        seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
-        keys.append(f"xxhash64({', '.join(f'min(xxhash64({seed}, {member}))' for seed in seeds)})")
-    return F.expr(f"array({', '.join(keys)})")

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeflow.functions.sets import minhash_bands, set_fingerprint
+from edgeflow.functions.sets import set_fingerprint
 from edgeflow.operators.edges import follows
+from edgeflow.plans.ordering import number_rows
 from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import attach, pair_join
 
 
-def copied_follow_lists(
-    edges: DataFrame, min_jaccard: float = 0.8, min_followees: int = 10, bands: int = 14, hashes_per_band: int = 5
-) -> DataFrame:
-    """Pairs user_a < user_b whose sets of followees have an exact `jaccard` of at least `min_jaccard`.
+def copied_follow_lists(edges: DataFrame, min_jaccard: float = 0.8, min_followees: int = 10) -> DataFrame:
+    """All pairs user_a < user_b whose sets of followees have an exact `jaccard` of at least `min_jaccard`.
 
-    Identical lists are compared as one. Different lists become candidates if they share a MinHash
-    band; a pair is missed with probability (1 - jaccard ** hashes_per_band) ** bands, which is 0.4%
-    at 0.8 with the defaults. No bucket is capped: a crowded one is spread over tasks.
+    Identical lists are compared as one, and different ones only if they are `candidate_pairs`.
     """
     graph = store(follows(edges))
     accounts = store(
@@ -29,7 +26,7 @@ def copied_follow_lists(
     lists = store(accounts.frame.groupBy("list", "size").agg(F.expr("min(src) AS owner")))
     entries = store(attach(graph.select("src AS owner", "dst"), lists.select("owner", "size")))
 
-    similar = _similar_lists(entries, min_jaccard, bands, hashes_per_band)
+    similar = _similar_lists(entries, min_jaccard)
     matches = store(similar.union(lists.frame.selectExpr("owner", "owner", "1D")))
     holders = store(attach(accounts, lists).select("owner", "src"))
     halves = store(pair_join(matches, holders.select("owner AS a", "src AS first")))
@@ -40,22 +37,33 @@ def copied_follow_lists(
     )
 
 
-def _similar_lists(entries: Stored, min_jaccard: float, bands: int, hashes_per_band: int) -> DataFrame:
-    """Pairs of owners a < b of different lists that share a band and are similar enough."""
-    signatures = store(
-        entries.frame.groupBy("owner", "size").agg(minhash_bands("dst", bands, hashes_per_band).alias("bands"))
-    )
-    buckets = Stored(signatures.frame.selectExpr("owner", "size", "explode(bands) AS band"), bands * signatures.rows)
-    candidates = store(
+def candidate_pairs(entries: Stored, min_jaccard: float) -> DataFrame:
+    """The owners a < b of lists (owner, dst, size) that can be similar enough, with `a_size` and `b_size`.
+
+    With every list ordered from its rarest followee on, two similar lists must meet within their
+    first few entries, and early enough for the rest to make up the overlap (Xiao and others, 2008).
+    So no pair is missed, and popular followees alone never make a candidate.
+    """
+    # A hair lower, so that rounding cannot lose a pair that is exactly at the threshold.
+    bound = f"{min_jaccard - 1e-9!r}D"
+    fame = store(entries.frame.groupBy("dst").agg(F.expr("count(1) AS fame")))
+    numbered = number_rows(store(attach(entries, fame)), ["owner"], ["fame", "dst"])
+    remaining = numbered.where("fame > 1").selectExpr("dst", "owner", "size", "size - position + 1 AS rest")
+    prefixes = store(remaining.where(f"rest >= {bound} * size"))
+    return (
         pair_join(
-            buckets.select("band", "owner AS a", "size AS a_size"),
-            buckets.select("band", "owner AS b", "size AS b_size"),
+            prefixes.select("dst", "owner AS a", "size AS a_size", "rest AS a_rest"),
+            prefixes.select("dst", "owner AS b", "size AS b_size", "rest AS b_rest"),
         )
-        .where(f"a < b AND least(a_size, b_size) / greatest(a_size, b_size) >= {min_jaccard!r}D")
+        .where(f"a < b AND least(a_rest, b_rest) / (a_size + b_size - least(a_rest, b_rest)) >= {bound}")
         .select("a", "b", "a_size", "b_size")
-        .distinct(),
-        entries="coalesce(sum(a_size), 0)",
+        .distinct()
     )
+
+
+def _similar_lists(entries: Stored, min_jaccard: float) -> DataFrame:
+    """Pairs of owners a < b of different lists that are similar enough."""
+    candidates = store(candidate_pairs(entries, min_jaccard), entries="coalesce(sum(a_size), 0)")
     # The overlap is counted by joins, so no list ever has to fit into one row.
     of_a = store(pair_join(candidates, entries.select("owner AS a", "dst"), pairs=candidates.metrics["entries"]))
     return (
