@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from edgeflow.learning import classifier
 from edgeflow.operators.edges import degrees, follows
 from edgeflow.operators.events import IS_FOLLOW
-from edgeflow.plans.scratch import store
+from edgeflow.plans.links import advance
+from edgeflow.plans.scratch import Stored, store
 from edgeflow.plans.skew import attach, pair_join
 
 # Features are whole steps on a log scale. Candidates with equal features fold into one weighted
@@ -22,24 +23,24 @@ FEATURES = {
 }
 
 
-def candidate_features(edges: DataFrame, events: DataFrame) -> DataFrame:
+def weighed_follows(edges: DataFrame) -> Stored:
+    """Each follow with the `followees` of its src and the `fame` of its dst."""
+    graph = store(follows(edges))
+    counts = store(degrees(graph.frame))
+    ends = counts.select("id AS src", "out_degree AS followees"), counts.select("id AS dst", "in_degree AS fame")
+    return advance(graph, attach(graph, *ends))
+
+
+def candidate_features(graph: Stored, events: DataFrame, users: str) -> DataFrame:
     """Each pair with a path user -> b -> candidate but no follow, its features and whether it `followed`.
 
+    `graph` comes from `weighed_follows`, and `users` is SQL that chooses among the users `a`.
     `walk` is the chance that two random steps lead from the user to the candidate. Paths, follows
     and outcomes meet in one aggregation by pair, so the candidates are shuffled once.
     """
-    graph = store(follows(edges))
-    counts = store(degrees(graph.frame))
-    weighed = store(
-        attach(
-            graph,
-            counts.select("id AS src", "out_degree AS followees"),
-            counts.select("id AS dst", "in_degree AS fame"),
-        )
-    )
     paths = pair_join(
-        weighed.select("src AS a", "dst AS b", "followees"),
-        weighed.select("src AS b", "dst AS c", "followees AS choices", "fame"),
+        graph.select("src AS a", "dst AS b", "followees").where(users),
+        graph.select("src AS b", "dst AS c", "followees AS choices", "fame"),
     )
     facts = [
         graph.frame.selectExpr("src AS a", "dst AS c", "true AS present"),
@@ -48,7 +49,7 @@ def candidate_features(edges: DataFrame, events: DataFrame) -> DataFrame:
     ]
     evidence = paths.where("a <> c").selectExpr("a", "c", "followees", "fame", "1 / followees / choices AS walk")
     for fact in facts:
-        evidence = evidence.unionByName(fact, allowMissingColumns=True)
+        evidence = evidence.unionByName(fact.where(users), allowMissingColumns=True)
     return (
         evidence.groupBy(F.expr("a AS user_id"), F.expr("c AS candidate_id"))
         .agg(
@@ -64,16 +65,20 @@ def candidate_features(edges: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def score_candidates(edges: DataFrame, events: DataFrame, model_path: str) -> classifier.Scored:
-    """Learn from the candidates of most accounts and give those of the held-out accounts a `score`."""
-    candidates = store(candidate_features(edges, events)).frame
-    held_out = classifier.held_out("user_id")
-    examples = store(
-        candidates.groupBy(F.expr(f"{held_out} AS held_out"), F.expr("double(followed) AS label"), *FEATURES).agg(
-            F.expr("double(count(1)) AS weight")
-        )
-    ).frame
+    """Learn from the candidates of most accounts and give those of the held-out accounts a `score`.
 
-    model = classifier.fit(examples.where("NOT held_out"), FEATURES, model_path, penalty=1e-6)
+    The training candidates are folded into weighted examples as they arise. Only held-out ones are stored.
+    """
+    graph, held_out = weighed_follows(edges), classifier.held_out("a")
+    training = _examples(candidate_features(graph, events, f"NOT {held_out}"))
+    model = classifier.fit(training, FEATURES, model_path, penalty=1e-6)
     score = classifier.probability(model, FEATURES).alias("score")
-    area = classifier.area_under_roc(examples.where("held_out").select("label", "weight", score))
-    return classifier.Scored(candidates.where(held_out).select("user_id", "candidate_id", "followed", score), area)
+
+    candidates = store(candidate_features(graph, events, held_out)).frame
+    area = classifier.area_under_roc(_examples(candidates).select("label", "weight", score))
+    return classifier.Scored(candidates.select("user_id", "candidate_id", "followed", score), area)
+
+
+def _examples(candidates: DataFrame) -> DataFrame:
+    alike = candidates.groupBy(F.expr("double(followed) AS label"), *FEATURES)
+    return store(alike.agg(F.expr("double(count(1)) AS weight"))).frame
