@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,9 @@ from edgeflow.functions.lines import GRAPH_RECORD
 from edgeflow.operators.events import before_and_after
 from edgeflow.operators.pagerank import ITERATIONS, Iteration, RankGraph, RankRun, converge, pagerank
 from edgeflow.operators.pages import DUMMY_PAGE, chain_graph
+from edgeflow.plans.links import Links
 from edgeflow.plans.metrics import counters, fingerprint
 from edgeflow.plans.scratch import store, store_at, temporary_tables
-from edgeflow.plans.skew import attach
 from edgeflow.sources import folders
 from edgeflow.sources.keyed_table import KeyedTable
 from edgeflow.sources.tables import read_accounts, read_edges, read_events
@@ -55,13 +56,14 @@ def rank_graph_file(
     """
     intake = take_in(read_lines(spark, source), GRAPH_RECORD, quarantine or quarantine_beside(output), strict)
     records = intake.accepted.frame
-    links = store(records.where(f"page <> {DUMMY_PAGE}").select("page", "to_page").distinct())
+    listed = store(records.where(f"page <> {DUMMY_PAGE}").selectExpr("page AS src", "to_page AS dst").distinct())
+    with Links(listed) as links:
 
-    def write_text(iteration: Iteration, folder: str) -> dict:
-        ranked = attach(links, iteration.inflows.view(iteration.deferred_ranks("page")))
-        return {"records": write_lines(ranked, graph_line("page", "to_page", "page_rank"), folder)}
+        def write_text(iteration: Iteration, folder: str) -> dict:
+            ranked = links.send(iteration.inflows.view(iteration.deferred_ranks("id")))
+            return {"records": write_lines(ranked, graph_line("src", "dst", "page_rank"), folder)}
 
-    history = _run_restartable(RankGraph.of_records(records), intake.fingerprint, output, iterations, write_text)
+        history = _run_restartable(RankGraph.of_records(records), intake.fingerprint, output, iterations, write_text)
     return intake.report(**history)
 
 
@@ -143,8 +145,8 @@ def _run_restartable(
 ) -> dict:
     """Run the iterations that `output` lacks.
 
-    `finish` writes into an iteration's numbered folder and returns further figures for it. The
-    iteration counts only once that folder is marked finished.
+    `finish` writes into an iteration's numbered folder and returns further figures for it, while
+    the next iteration is already running. An iteration counts only once that folder is marked finished.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -157,14 +159,21 @@ def _run_restartable(
         history.append(figures)
     resumed_after = len(history)
 
-    with RankRun(graph) as run:
-        current = read_iteration(spark, output, resumed_after) if resumed_after else run.start
+    def complete(iteration: Iteration, folder: str) -> None:
+        history.append({**iteration.figures(), **finish(iteration, folder), "input": identity})
+        folders.mark_finished(spark, folder, history[-1])
+        log.info("iteration %d: dangling mass %.12g", iteration.number, iteration.dangling_mass)
+
+    with RankRun(graph, stepwise=True) as run, ThreadPoolExecutor(1) as finisher:
+        current, completing = read_iteration(spark, output, resumed_after) if resumed_after else run.start, None
         for number in range(resumed_after + 1, iterations + 1):
             folder, state = folders.child(output, number), folders.child(output, "state", number)
             for leftover in (folder, state):
                 folders.set_aside(spark, leftover, "unfinished")
             current = run.advance(current, steps=1, keep_in=state)
-            history.append({**current.figures(), **finish(current, folder), "input": identity})
-            folders.mark_finished(spark, folder, history[-1])
-            log.info("iteration %d: dangling mass %.12g", number, current.dangling_mass)
+            if completing:
+                completing.result()
+            completing = finisher.submit(complete, current, folder)
+        if completing:
+            completing.result()
     return {"resumed_after": resumed_after, "iterations": history}

@@ -19,7 +19,7 @@ from edgeflow.operators.edges import fold_copies, listed_ids
 from edgeflow.operators.pages import DUMMY_PAGE, crawled_links
 from edgeflow.plans.links import STEPS_PER_STORE, Links
 from edgeflow.plans.metrics import counters
-from edgeflow.plans.scratch import Stored, store, store_at
+from edgeflow.plans.scratch import Stored, concatenate, store, store_at
 from edgeflow.plans.skew import attach
 
 DAMPING = 0.85
@@ -136,22 +136,28 @@ class Iteration:
 
 
 class RankRun:
-    """A graph that is laid out for iterating. Use as a context manager to release its cache."""
+    """A graph that is laid out for iterating. Use as a context manager to release its cache.
 
-    def __init__(self, graph: RankGraph, damping: float = DAMPING):
+    A run that is `stepwise` advances by single iterations only, and is spared the links of the pool.
+    """
+
+    def __init__(self, graph: RankGraph, damping: float = DAMPING, stepwise: bool = False):
         if not 0 < damping < 1:
             raise ValueError("damping must lie between 0 and 1")
-        self._pages, self._damping = graph.pages, damping
+        self._pages, self._damping, self._stepwise = graph.pages, damping, stepwise
         self._count = max(graph.pages.rows, 1)
         self.start = Iteration(0, graph.pages.select("false AS pool", "id", "rank AS inflow", "rank AS previous"))
 
         weighed = attach(graph.links, graph.pages.select("id AS src", "weight"))
         of_pages = weighed.selectExpr("false AS pool", "src", "false AS to_pool", "dst", "copies / weight AS share")
-        of_pages = of_pages.union(graph.pages.frame.where("leak > 0").selectExpr("false", "id", "true", "0L", "leak"))
-        of_pool = of_pages.groupBy("to_pool", "dst").agg(F.expr(f"sum(share) / {self._count}"))
-        # The pool takes in the jumps of every iteration, so something must reach it even if nothing leaks.
-        to_itself = graph.pages.spark.sql("SELECT true, 0L, 0D")
-        self._links = Links(store(of_pages.union(of_pool.union(to_itself).selectExpr("true", "0L", "*"))), "pool")
+        leaks = graph.pages.frame.where("leak > 0").selectExpr("false", "id", "true", "0L", "leak")
+        links = store(of_pages.union(leaks))
+        if not stepwise:
+            of_pool = links.frame.groupBy("to_pool", "dst").agg(F.expr(f"sum(share) / {self._count} AS share"))
+            # The pool takes in the jumps of every iteration, so something must reach it even if nothing leaks.
+            of_pool = of_pool.union(graph.pages.spark.sql("SELECT true, 0L, 0D"))
+            links = concatenate([links, store(of_pool.selectExpr("true AS pool", "0L AS src", "*"))])
+        self._links = Links(links, "pool")
 
     def __enter__(self) -> RankRun:
         return self
@@ -161,6 +167,8 @@ class RankRun:
 
     def advance(self, current: Iteration, steps: int, keep_in: str | None = None) -> Iteration:
         """Run `steps` iterations as one plan into scratch or the new folder `keep_in`; free `current`."""
+        if self._stepwise and steps > 1:
+            raise ValueError("a stepwise run advances one iteration at a time")
         damping = self._damping
         empty_pool = self._pages.spark.sql("SELECT true AS pool, 0L AS id, 0D AS rank")
         held = empty_pool.union(current.ranks("id").selectExpr("false", "*"))
