@@ -12,6 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.sources import folders
+
 log = logging.getLogger(__name__)
 
 
@@ -32,13 +34,15 @@ def fit(
     examples: DataFrame, features: Sequence[str], model_path: str, penalty: float
 ) -> LogisticRegressionModel | None:
     """Fit to rows with a 0/1 `label` and a `weight`, and save to a new folder. None without examples."""
+    model = None
     if examples.isEmpty():
         log.warning("no training examples; every score will be 0.5")
-        return None
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4, family="binomial")
-    model = learner.fit(assembled)
-    model.save(model_path)
+    else:
+        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4, family="binomial")
+        model = learner.fit(assembled)
+        model.save(model_path)
+    folders.mark_finished(examples.sparkSession, model_path, {"features": list(features), "fitted": model is not None})
     return model
 
 
@@ -51,8 +55,12 @@ def probability(model: LogisticRegressionModel | None, features: Sequence[str])
 
 
 def score_with_saved(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
-    """Add a `score` to new feature rows, by a model that `fit` saved earlier."""
-    return rows.withColumn("score", probability(LogisticRegressionModel.load(model_path), features))
+    """Add a `score` to new feature rows, by a model that `fit` saved earlier for the same features."""
+    saved = folders.finished_figures(rows.sparkSession, model_path, features=list(features))
+    if saved is None:
+        raise ValueError(f"{model_path} holds no saved model")
+    model = LogisticRegressionModel.load(model_path) if saved["fitted"] else None
+    return rows.withColumn("score", probability(model, features))
 
 
 def area_under_roc(checked: DataFrame) -> float | None:

@@ -54,3 +54,8 @@ def score_accounts(edges: DataFrame, labels: DataFrame, model_path: str) -> clas
     score = classifier.probability(model, FEATURES).alias("score")
     area = classifier.area_under_roc(labelled.where(held_out).select("label", "weight", score))
     return classifier.Scored(accounts.select("user_id", "is_spam", score), area)
+
+
+def rescore_accounts(edges: DataFrame, model_path: str) -> DataFrame:
+    """Give every account of a graph its `score` by a model that `score_accounts` saved. No label is read."""
+    return classifier.score_with_saved(account_features(edges), FEATURES, model_path).select("user_id", "score")
