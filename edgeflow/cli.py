@@ -10,7 +10,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from edgeflow.jobs import counts, loads, merges, models, paths, ranks
+from edgeflow.jobs import counts, layouts, loads, merges, models, paths, ranks
 from edgeflow.operators.pagerank import NotConvergedError
 from edgeflow.queries.catalog import write_query
 from edgeflow.session import build_session
@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "count-words": counts.count_words,
     "count-paths": paths.count_paths,
     "export-paths": paths.export_paths,
+    "export-path-closure": paths.export_path_closure,
     "export-triangles": paths.export_triangles,
     "count-triangles": paths.count_triangles,
     "count-paths-and-triangles": paths.count_paths_and_triangles,
@@ -38,10 +39,14 @@ JOBS: dict[str, Callable[..., dict]] = {
     "load-graph-files": loads.load_graph_files,
     "deduplicate-edges": loads.deduplicate_edges,
     "list-cycles": loads.list_cycles,
+    "export-dense-graph": layouts.export_dense_graph,
+    "shard-graph": layouts.shard_graph,
     "merge-edge-table": merges.merge_edge_table,
     "update-daily-followers": merges.update_daily_followers,
+    "update-follow-history": merges.update_follow_history,
     "predict-follows": models.predict_follows,
     "score-spam": models.score_spam,
+    "rescore-spam": models.rescore_spam,
     "cluster-roles": models.cluster_roles,
     "embed-accounts": models.embed_accounts,
     "recommend-by-taste": models.recommend_by_taste,
@@ -103,6 +108,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=kind)
     elif kind is bool:
-        command.add_argument(option, action="store_true")
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")

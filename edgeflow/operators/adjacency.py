@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from edgeflow.functions.rows import several_rows
 from edgeflow.operators.counts import follower_counts
-from edgeflow.operators.edges import complete, follows
+from edgeflow.operators.edges import complete, degrees, follows
 from edgeflow.operators.pages import DUMMY_PAGE, crawled_links
 from edgeflow.plans.ordering import number_rows, top_per_group
-from edgeflow.plans.scratch import store
+from edgeflow.plans.scratch import Stored, store
+from edgeflow.plans.skew import attach
 
 
 def following_sets(edges: DataFrame) -> DataFrame:
     """The ascending, distinct `followees` of each account as one array.
 
     The result has a whole list in each row. Where an account may follow more than a row can hold,
-    use `follower_chunks(reverse(edges), size)`, which gives the same lists in pieces.
+    use `following_chunks`, which gives the same lists in pieces.
     """
     return (
         complete(edges)
@@ -29,15 +30,19 @@ def following_sets(edges: DataFrame) -> DataFrame:
 
 def follower_chunks(edges: DataFrame, size: int) -> DataFrame:
     """The ascending, distinct followers of each account in consecutive chunks of `size` ids."""
-    return (
-        number_rows(store(complete(edges).distinct()), ["dst"], ["src"])
-        .groupBy(F.expr("dst AS user_id"), F.expr(f"(position - 1) DIV {size:d} AS chunk_no"))
-        .agg(F.expr("sort_array(collect_list(src)) AS follower_ids"))
-    )
+    return _in_chunks(store(complete(edges).distinct()), "dst", "src", size).toDF("user_id", "chunk_no", "follower_ids")
+
+
+def following_chunks(edges: DataFrame, size: int) -> DataFrame:
+    """The lists of `following_sets` in consecutive chunks of `size` ids."""
+    return _in_chunks(store(complete(edges).distinct()), "src", "dst", size).toDF("user_id", "chunk_no", "followees")
 
 
 def outlink_lists(page_links: DataFrame) -> DataFrame:
-    """Each page's ascending link `targets`, repeats kept, and whether it is `dangling`."""
+    """Each page's ascending link `targets`, repeats kept, and whether it is `dangling`.
+
+    Where a page may have more links than a row can hold, use `outlink_chunks`.
+    """
     return (
         crawled_links(page_links)
         .selectExpr(several_rows("page, target", "src, dst", "dst, NULL"))
@@ -51,6 +56,31 @@ def outlink_lists(page_links: DataFrame) -> DataFrame:
     )
 
 
+def outlink_chunks(page_links: DataFrame, size: int) -> DataFrame:
+    """The lists of `outlink_lists` in consecutive chunks of `size` ids. An empty list is one empty chunk."""
+    # A row number lets even the copies of a single link be numbered by several tasks.
+    links = store(crawled_links(page_links).selectExpr("src AS page", "dst", "monotonically_increasing_id() AS row"))
+    ends = links.frame.selectExpr(several_rows("page, target", "page, dst", "dst, NULL")).where(f"page <> {DUMMY_PAGE}")
+    pages = ends.groupBy("page").agg(
+        F.expr("count(target) AS out_degree"), F.expr(f"count_if(target <> {DUMMY_PAGE}) = 0 AS dangling")
+    )
+    chunks = _or_empty(_in_chunks(links, "page", "dst", size, "row"), store(pages), "page")
+    return chunks.selectExpr("page", "chunk_no", "ids AS targets", "out_degree", "dangling")
+
+
+def dense_ids(edges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """A `dense_id` from 1 without gaps for each `user_id` that is listed or at an edge's end, in ascending order."""
+    everyone = store(degrees(edges, accounts).selectExpr("id AS user_id", "0 AS everyone"))
+    return number_rows(everyone, ["everyone"], ["user_id"]).selectExpr("user_id", "position AS dense_id")
+
+
+def dense_lists(graph: Stored, dictionary: Stored, size: int) -> DataFrame:
+    """Each account of `dictionary` with the dense ids of its `followees` in chunks, or with one empty chunk."""
+    renamed = attach(graph, dictionary.select("user_id AS dst", "dense_id AS followee"))
+    chunks = _in_chunks(store(renamed.selectExpr("src AS user_id", "followee")), "user_id", "followee", size)
+    return _or_empty(chunks, dictionary, "user_id").selectExpr("user_id", "dense_id", "chunk_no", "ids AS followees")
+
+
 def follower_sample(edges: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Keep `size` followers of each account, or all if it has no more, each as likely as the others.
 
@@ -64,3 +94,19 @@ def follower_sample(edges: DataFrame, size: int, seed: int = 0) -> DataFrame:
         .join(follower_counts(graph.frame), "user_id")
         .selectExpr("user_id", "follower_id", f"followers / least(followers, {size:d}) AS weight")
     )
+
+
+def _in_chunks(pairs: Stored, owner: str, member: str, size: int, *tie_breaks: str) -> DataFrame:
+    """Each owner's ascending members as `ids`, under a `chunk_no` from 0."""
+    if size < 1:
+        raise ValueError(f"a chunk must hold at least one id, not {size}")
+    numbered = number_rows(pairs, [owner], [member, *tie_breaks])
+    chunk = F.expr(f"(position - 1) DIV {size:d} AS chunk_no")
+    return numbered.groupBy(owner, chunk).agg(F.expr(f"sort_array(collect_list({member})) AS ids"))
+
+
+def _or_empty(chunks: DataFrame, owners: Stored, owner: str) -> DataFrame:
+    """The chunks with their owners' columns, and an empty first chunk for each owner that has none."""
+    table = store(chunks)
+    idle = owners.frame.join(table.frame.where("chunk_no = 0"), owner, "anti")
+    return attach(table, owners).unionByName(idle.selectExpr("*", "0L AS chunk_no", "array() AS ids"))

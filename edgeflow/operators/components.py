@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import complete, degrees, follows, listed_ids, mutual_ties, ties
 from edgeflow.operators.pages import crawled_links
-from edgeflow.plans.links import Links, both_directions
+from edgeflow.plans.links import Links, advance, both_directions
 from edgeflow.plans.scratch import Stored, concatenate, store
 from edgeflow.plans.skew import attach
 
@@ -71,6 +71,41 @@ def rank_traps(page_links: DataFrame) -> DataFrame:
     return _named_groups(store(attach(members, closed, how="semi"))).toDF("page", "trap_id", "trap_size")
 
 
+def bow_tie(edges: DataFrame) -> DataFrame:
+    """Each account's `region` around the largest strong component (Broder and others, 2000).
+
+    That is the 'core'; 'in' reaches it and 'out' is reached from it. A 'tube' leads from in to out
+    past the core, a 'tendril' is otherwise connected to it, and an 'island' is not.
+    """
+    graph = store(follows(edges))
+    largest = "coalesce(min_by(component_id, struct(-component_size, component_id)), 0)"
+    core = _Order(seed=0, first=strong_components(graph.frame).selectExpr(largest).first()[0])
+    accounts = graph.frame.selectExpr("explode(array(src, dst)) AS id", "5 AS region")
+
+    both_ways = several_rows("forward, src, dst", "true, src, dst", "false, dst, src")
+    sides = F.expr("CASE WHEN count(1) = 2 THEN 0 WHEN bool_or(forward) THEN 2 ELSE 1 END AS region")
+    reached = _reached(graph.select(both_ways, rows=2 * graph.rows), core, "forward")
+    main = store(reached.groupBy("id").agg(sides))
+
+    # For the rest of the graph, the core's first account stands in for all three main regions.
+    ends = main.select("id AS src", "region AS tail"), main.select("id AS dst", "region AS head")
+    sides_named = (("src", "tail"), ("dst", "head"))
+    merged = (f"IF({region} IS NULL, {end}, {core.first}L) AS {end}" for end, region in sides_named)
+    rest = store(attach(graph, *ends, how="left").where("tail + head IS NULL").selectExpr(*merged))
+    passed = _reached(rest.select(both_ways, rows=2 * rest.rows), core, "forward")
+    tubes = passed.groupBy("id").count().where("count = 2").selectExpr("id", "3")
+    tendrils = _reached(store(follows(rest.frame.selectExpr(both_ways))), core, symmetric=True).selectExpr("id", "4")
+
+    names = "array('core', 'in', 'out', 'tube', 'tendril', 'island')"
+    claims = accounts.union(main.frame).union(tubes).union(tendrils)
+    return claims.groupBy(F.expr("id AS user_id")).agg(F.expr(f"{names}[min(region)] AS region"))
+
+
+def _reached(graph: Stored, order: _Order, *layers: str, symmetric: bool = False) -> DataFrame:
+    """Each `id` that the first node of `order` has a path to, itself included."""
+    return _first_upstream(graph, order, *layers, symmetric=symmetric).frame.where(f"label = {order.first}L")
+
+
 def _connected(undirected: DataFrame) -> Stored:
     """Give the ends of ties (lo, hi) one `label` per connected group."""
     graph = both_directions(store(undirected))
@@ -96,7 +131,9 @@ def _cyclic_groups(graph: Stored) -> list[Stored]:
         answers = store(labels.frame.groupBy("id").agg(*both), open="count_if(ahead <> behind)")
         found.append(store(answers.frame.where("ahead = behind").selectExpr("id", "ahead AS group")))
         undecided = answers.where("ahead <> behind", rows=answers.metrics["open"])
-        graph = _within_classes(graph, undecided.select("id", "struct(ahead, behind) AS class"))
+        whole, graph = graph, _within_classes(graph, undecided.select("id", "struct(ahead, behind) AS class"))
+        whole.discard()
+        answers.discard()
     return found
 
 
@@ -144,11 +181,12 @@ def _inner_nodes(graph: Stored) -> Stored:
 
 
 def _trimmed(graph: Stored) -> tuple[Stored, int]:
-    """Drop the edges of nodes that nothing enters or leaves, for as long as that halves the graph."""
+    """Drop the edges of nodes that nothing enters or leaves, for as long as that halves the graph. Frees `graph`."""
     while graph.rows:
         inner = _inner_nodes(graph)
         before = graph.rows
-        graph = store(attach(graph, inner.select("id AS src"), inner.select("id AS dst"), how="semi"))
+        graph = advance(graph, attach(graph, inner.select("id AS src"), inner.select("id AS dst"), how="semi"))
+        inner.discard()
         if graph.rows > before // 2:
             return graph, inner.metrics["busiest"]
     return graph, 0

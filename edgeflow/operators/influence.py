@@ -61,17 +61,18 @@ def hubs_and_authorities(page_links: DataFrame, iterations: int = ITERATIONS) ->
         return pages.view(links.send(scores).groupBy(F.expr("dst AS id")).agg(F.expr("sum(score) AS score")))
 
     def scaled(scores: Stored) -> Stored:
-        table = store(scores.frame, total="coalesce(sum(score), 1D)")
-        return table.select("id", f"score / {table.metrics['total']!r}D AS score")
+        return scores.select("id", f"score / {scores.metrics['total']!r}D AS score")
 
-    hubs = pages.select("id", "1D AS score")
+    total = {"total": "coalesce(sum(score), 1D)"}
+    hubs = stored = pages.select("id", "1D AS score")
     with Links(graph) as forward, Links(graph.select("dst AS src", "src AS dst")) as backward:
         for number in range(1, iterations):
             hubs = summed_over(backward, summed_over(forward, hubs))
             if number % ITERATIONS_PER_SCALING == 0:
-                hubs = scaled(hubs)
-        authorities = scaled(summed_over(forward, hubs))
-        hubs = scaled(summed_over(backward, authorities))
+                stored = advance(stored, hubs.frame, **total)
+                hubs = scaled(stored)
+        authorities = scaled(advance(stored, summed_over(forward, hubs).frame, **total))
+        hubs = scaled(store(summed_over(backward, authorities).frame, **total))
     return hubs.frame.toDF("page", "hub").join(authorities.frame.toDF("page", "authority"), "page", "full").fillna(0.0)
 
 

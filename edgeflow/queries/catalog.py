@@ -8,12 +8,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.plans.scratch import store_at
-from edgeflow.queries import changes, counts, edges, estimates, models, paths, ranks, streams, structure, triangles
+from edgeflow.queries import (
+    changes,
+    counts,
+    edges,
+    estimates,
+    layouts,
+    models,
+    paths,
+    ranks,
+    streams,
+    structure,
+    triangles,
+)
 from edgeflow.sources import folders
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (counts, paths, edges, triangles, ranks, structure, changes, streams, estimates, models)
+MODULES = (counts, paths, edges, layouts, triangles, ranks, structure, changes, streams, estimates, models)
 
 
 def all_queries() -> dict[str, Query]:

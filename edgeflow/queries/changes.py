@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.jobs import merges
-from edgeflow.operators import events
+from edgeflow.operators import backtest, cascades, events
 from edgeflow.plans.scratch import scratch_path
 from edgeflow.queries.shared_sql import CHANGES, COMPLETE, FOLLOWS, MERGED, closed_walks
 from edgeflow.sources.tables import read_table, table_path
@@ -58,3 +58,75 @@ TRIANGLE_CHANGES_SQL = f"""
     FROM (SELECT *, 'broken' AS outcome FROM {closed_walks("follows")}
           UNION ALL SELECT *, 'made' FROM {closed_walks("merged")})
     WHERE a < b AND a < c AND b <> c GROUP BY a, b, c HAVING count(*) = 1"""
+
+
+def follow_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods of every follow after the log has been applied in batches."""
+    table = scratch_path(spark, "history")
+    merges.update_follow_history(
+        spark, table_path(data_dir, "follow_edges"), table_path(data_dir, "follow_events"), table
+    )
+    return merges.FollowHistory(spark, table).read()
+
+
+FOLLOW_HISTORY_SQL = f"""
+    WITH {COMPLETE}, {CHANGES},
+    history AS (SELECT src, dst, event_time, event_id, kind = 'follow' AS present FROM changes
+                UNION SELECT src, dst, NULL, NULL, true FROM complete),
+    turns AS (FROM history QUALIFY present <> lag(present, 1, false)
+                  OVER (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id))
+    SELECT src, dst, count(*) FILTER (present) OVER in_order AS period_no, event_time AS valid_from,
+           lead(event_time) OVER in_order AS valid_to
+    FROM turns WINDOW in_order AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id) QUALIFY present"""
+
+
+def follow_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new follow with the one that likely prompted it, and the cascade that it belongs to."""
+    return cascades.follow_cascades(
+        read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "follow_events")
+    )
+
+
+_ADOPTIONS = """adoptions AS MATERIALIZED (
+    SELECT event_id, src, dst, event_time FROM follow_events ANTI JOIN follows USING (src, dst)
+    WHERE kind = 'follow' AND src <> dst
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time, event_id) = 1)"""
+
+FOLLOW_CASCADES_SQL = f"""
+    WITH RECURSIVE {FOLLOWS}, {_ADOPTIONS},
+    parents AS MATERIALIZED (
+        SELECT x.event_id, last(y.event_id ORDER BY y.event_time, y.event_id) AS parent_event_id
+        FROM adoptions x JOIN follows f ON f.src = x.src JOIN adoptions y ON y.src = f.dst AND y.dst = x.dst
+        WHERE (y.event_time, y.event_id) < (x.event_time, x.event_id) GROUP BY x.event_id),
+    rooted AS (SELECT event_id, event_id AS root_event_id, 0::BIGINT AS depth
+               FROM adoptions ANTI JOIN parents USING (event_id)
+               UNION ALL SELECT parents.event_id, root_event_id, depth + 1
+               FROM parents JOIN rooted ON rooted.event_id = parent_event_id)
+    SELECT event_id, src, dst, parent_event_id, root_event_id, depth,
+           count(*) OVER (PARTITION BY root_event_id) AS cascade_size
+    FROM adoptions JOIN rooted USING (event_id) LEFT JOIN parents USING (event_id)"""
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two-step suggestions foretell the logged follows, beside suggesting the most followed accounts."""
+    return backtest.recommendation_backtest(
+        read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "follow_events"), limit=10
+    )
+
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+    WITH {FOLLOWS}, {_ADOPTIONS},
+    users AS (SELECT src, count(*) AS new_follows FROM adoptions GROUP BY src),
+    scores AS (SELECT 'two_step' AS method, x.src, y.dst, count(*) AS score
+               FROM users JOIN follows x USING (src) JOIN follows y ON y.src = x.dst GROUP BY ALL
+               UNION ALL SELECT 'popular', src, dst, score
+               FROM users, (SELECT dst, count(*) AS score FROM follows GROUP BY dst)),
+    lists AS (SELECT *, row_number() OVER (PARTITION BY method, src ORDER BY score DESC, dst) AS place
+              FROM scores ANTI JOIN follows USING (src, dst) WHERE src <> dst QUALIFY place <= 10),
+    judged AS (FROM lists JOIN users USING (src) LEFT JOIN adoptions USING (src, dst))
+    SELECT cuts.method, k::INT AS k, count(src) AS suggestions, count(event_id) AS hits,
+           count(DISTINCT src) FILTER (event_id IS NOT NULL) AS users_hit,
+           coalesce(sum(1 / new_follows) FILTER (event_id IS NOT NULL), 0)
+               / (SELECT nullif(count(*), 0) FROM users) AS mean_recall
+    FROM (SELECT unnest(['two_step', 'popular']) AS method, k FROM range(1, 11) AS places(k)) AS cuts
+    LEFT JOIN judged ON judged.method = cuts.method AND place <= k GROUP BY cuts.method, k"""

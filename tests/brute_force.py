@@ -160,3 +160,33 @@ def area_under_roc(positives: Iterable[float], negatives: Iterable[float]) -> fl
     positives, negatives = list(positives), np.sort(list(negatives))
     below = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
     return float(below.mean() / 2 / len(negatives))
+
+
+def bow_tie(edges: set[Pair]) -> dict[int, str]:
+    forward, backward = successors(edges), predecessors(edges)
+    groups = components(ends(edges), forward, backward)
+    core = max(groups, key=lambda group: (len(group), -min(group)), default=set())
+
+    def reach(lists: dict[int, set[int]], starts: set[int]) -> set[int]:
+        return shortest_paths({**lists, None: starts}, None).keys() - {None}
+
+    inward, outward = reach(backward, core) - core, reach(forward, core) - core
+    regions = {
+        "core": core,
+        "in": inward,
+        "out": outward,
+        "tube": reach(forward, inward) & reach(backward, outward),
+        "tendril": reach(neighbours(edges), core),
+        "island": ends(edges),
+    }
+    return {node: next(name for name, members in regions.items() if node in members) for node in ends(edges)}
+
+
+def greedy_cover(edges: set[Pair], picks: int) -> list[tuple]:
+    followers, reached, rows = predecessors(edges), set(), []
+    while len(rows) < picks and any(fans - reached for fans in followers.values()):
+        best = max(followers, key=lambda account: (len(followers[account] - reached), -account))
+        gain = len(followers[best] - reached)
+        reached |= followers[best]
+        rows.append((len(rows) + 1, best, len(followers[best]), gain, len(reached)))
+    return rows

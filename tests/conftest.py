@@ -91,14 +91,14 @@ def datasets(spark, crowded, tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def running_queries(request, datasets):
+def running_queries(request):
     """Run the queries of all selected tests alongside the other tests; on small tables each mostly waits."""
-    queries = all_queries()
+    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    queries, datasets = all_queries(), request.getfixturevalue("datasets") if cases else {}
 
     def run(name: str, dataset: str):
         return queries[name](datasets[dataset].spark, datasets[dataset].folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
     pool = ThreadPoolExecutor(3)
     yield {key: pool.submit(run, *key) for key in dict.fromkeys((case["name"], case["dataset"]) for case in cases)}
     pool.shutdown(cancel_futures=True)

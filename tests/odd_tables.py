@@ -17,7 +17,7 @@ EXTREMES = (-(2**63), 2**63 - 1, 0, 2**32, 39_999, 40_001)
 
 BAD_EDGE_LINES = [
     None, "", " ", "src,dst", "12", "7,", ",7", "1;2", " 1,2", "1,2 ", "1.0,2", '"1","2"', "1,,2", "١,٢",
-    "1,2 ", "1,1234567890123456789", "--1,2", "+,-",
+    "1,2 ", "1,1234567890123456789", "--1,2", "+,-", "\ufeff1,2",
 ]
 GOOD_EDGE_LINES = ["+5,0700", "5,700,extra", "5,700,", "-0,-300", "999999999999999999,999999999999999900"]
 NODE_LINES = [None, "", "id", "700", "0900", "+900", "-100", "1100 ", "1200.0", "13", "3,1400", "0"]
@@ -44,7 +44,7 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         "edge_lines": list(enumerate(exported)),
         "node_lines": list(enumerate(NODE_LINES)),
         "page_lines": list(enumerate(chain + chain[:3] + ODD_PAGE_LINES)),
-        "text_lines": list(enumerate(TEXT_LINES * 2 + [" ".join(["hot"] * 500)])),
+        "text_lines": list(enumerate(["\ufeffmarked"] * 9 + TEXT_LINES * 2 + [" ".join(["hot"] * 500)])),
         "page_links": _page_links(chance),
         "follow_events": _events(chance, accounts[:9] + list(HUBS), edges),
         "account_labels": [(chance.choice(accounts), chance.choice([0, 0, 1, None])) for _ in range(80)] + [(32, 1)],

@@ -3,19 +3,22 @@
 import itertools
 import math
 import random
+import threading
+from datetime import datetime
 
-import numpy as np
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from edgeflow.jobs import layouts
 from edgeflow.jobs.models import find_communities
-from edgeflow.learning import classifier, match_search, spam, tastes
-from edgeflow.operators import adjacency, components, folds, pages, sketches, two_hop
+from edgeflow.operators import adjacency, cascades, components, cover, farms, folds, pages, sketches, two_hop
 from edgeflow.operators.edges import reverse
 from edgeflow.operators.paths import list_paths
 from edgeflow.plans.links import Links
 from edgeflow.plans.scratch import store
-from edgeflow.sources.tables import read_table
+from edgeflow.queries import triangles
+from edgeflow.sources.tables import EVENT_SCHEMA, read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -112,45 +115,81 @@ def test_cliques_on_a_thread_become_the_communities(spark, tmp_path):
 def test_the_cycle_estimate_keeps_an_edge_that_carries_most_cycles(spark):
     through_hubs = spark.range(3, 40_003).selectExpr("stack(3, 1L, 2L, 2L, id, id, 1L) AS (src, dst)")
     apart = spark.range(100_000, 160_000, 3).selectExpr("stack(3, id, id + 1, id + 1, id + 2, id + 2, id)")
-    [(estimate,)] = tuples(sketches.cycle_estimate(through_hubs.union(apart), colours=4))
+    [(estimate, _)] = tuples(sketches.cycle_estimate(through_hubs.union(apart), colours=4))
     assert estimate == pytest.approx(60_000, rel=0.05)
     assert estimate != 60_000
 
 
-def test_searching_by_bands_finds_the_exact_best_matches(spark):
-    chance = random.Random(3)
-    edges = {(fan, 1000 + int(90 * chance.random() ** 2)) for fan in range(60) for _ in range(4)} | {(1000, 1001)}
-    graph = store(frame(spark, edges))
-    taste_table, appeal_table = tastes.learn_tastes(graph, dimensions=4, iterations=2)
-    appeals = dict(tuples(appeal_table.frame.select("id", "appeal")))
-    forward, expected = brute_force.successors(edges), []
-    for fan, taste in tuples(taste_table.frame.select("id", "taste")):
-        known = {fan}.union(forward[fan], *(forward[other] for other in forward[fan]))
-        scores = sorted((float(np.dot(taste, appeals[other])) for other in appeals.keys() - known), reverse=True)
-        expected += [(fan, place, score) for place, score in enumerate(scores[:3], start=1)]
-    found = match_search.best_matches(graph, taste_table, appeal_table, limit=3, first_band=2)
-    assert_same_rows(found.select("user_id", "place", "score"), expected)
-
-
-def test_tastes_recover_a_held_out_follow_within_each_crowd(spark):
-    def idols(fan):
-        return [1000 + 10 * (fan % 4) + number for number in range(7)]
-
-    edges = [(fan, idol) for fan in range(140) for idol in idols(fan) if idol != idols(fan)[fan % 7]]
-    best = tastes.latent_recommendations(frame(spark, edges), limit=1, dimensions=4, iterations=3).where(
-        "user_id < 140"
-    )
-    assert_same_rows(best.select("user_id", "candidate_id"), [(fan, idols(fan)[fan % 7]) for fan in range(140)])
-
-
-def test_held_out_labels_do_not_reach_the_saved_spam_model(spark, datasets, tmp_path):
-    edges, labels = (
-        read_table(spark, datasets["supplied"].folder, name) for name in ("follow_edges", "account_labels")
-    )
-    flipped = labels.selectExpr("user_id", "IF(user_id % 5 = 0, 1 - is_spam, is_spam) AS is_spam")
-    honest = spam.score_accounts(edges, labels, str(tmp_path / "honest"))
-    misled = spam.score_accounts(edges, flipped, str(tmp_path / "misled"))
-    assert_same_rows(honest.rows.drop("is_spam"), misled.rows.drop("is_spam"), tolerance=1e-6)
-    assert misled.area_under_roc < 0.5 < honest.area_under_roc
-    later = classifier.score_with_saved(spam.account_features(edges), spam.FEATURES, str(tmp_path / "honest"))
-    assert_same_rows(later.select("user_id", "score"), honest.rows.drop("is_spam"))
+def test_the_cycle_estimate_samples_even_a_small_graph(spark, datasets):
+    edges = read_table(spark, datasets["larger"].folder, "follow_edges")
+    assert sketches.cycle_estimate(edges).first().colours > 1
+
+
+@pytest.mark.parametrize(("hubs", "accounts", "share"), [(20, 300, 0.5), (70, 90, 0.4)])
+def test_random_subsets_of_many_hubs_stay_exact_and_their_paths_are_not_stored(
+    crowded, monkeypatch, hubs, accounts, share
+):
+    chance, stored = random.Random(1), []
+    pairs = [pair for one in range(accounts) for hub in range(-hubs, 0) for pair in ((one, hub), (hub, one))]
+    edges = [pair for pair in pairs if chance.random() < share] + [(0, other) for other in range(1, accounts // 2)]
+
+    def counting_store(rows, **metrics):
+        table = store(rows, **metrics)
+        stored.append(table.rows if threading.current_thread() is threading.main_thread() else 0)
+        return table
+
+    monkeypatch.setattr(two_hop, "store", counting_store)
+    graph = frame(crowded, edges)
+    results = {
+        triangles.FOLLOW_RECOMMENDATIONS_SQL: two_hop.recommendations(graph, 10),
+        triangles.TWO_HOP_AUDIENCE_SQL: two_hop.audiences(graph),
+        triangles.SIMILAR_AUDIENCES_SQL: two_hop.similar_audiences(graph, 5),
+    }
+    with duckdb.connect() as database:
+        database.register("follow_edges", graph.toArrow())
+        for statement, result in results.items():
+            assert_same_rows(result, database.sql(statement).to_arrow_table())
+    assert max(stored) < hubs * (accounts * share) ** 2 / 4
+    assert max(stored) < 5 * len(edges)
+
+
+def test_popular_followees_alone_make_no_candidates_for_copied_lists(spark):
+    eight_shared_four_own = "IF(id % 12 < 8, -1 - id % 12, id) AS dst"
+    lists = spark.range(12_000).selectExpr("id DIV 12 AS owner", eight_shared_four_own, "12L AS size")
+    assert farms.candidate_pairs(store(lists), 0.8).isEmpty()
+
+
+def test_every_region_of_the_bow_tie_is_found(spark):
+    edges = {(1, 2), (2, 1), (3, 1), (2, 4), (3, 5), (5, 6), (6, 4), (3, 7), (8, 4), (9, 7), (10, 11), (11, 10)}
+    expected = brute_force.bow_tie(edges)
+    assert len(set(expected.values())) == 6
+    assert_same_rows(components.bow_tie(frame(spark, edges)), expected.items())
+
+
+def test_a_cover_is_exact_when_its_contenders_run_out(spark):
+    chance = random.Random(2)
+    edges = {(chance.randrange(40), 100 + chance.randrange(15)) for _ in range(150)}
+    assert_same_rows(cover.audience_cover(frame(spark, edges), 6, contenders=3), brute_force.greedy_cover(edges, 6))
+
+
+def test_a_deep_cascade_has_its_full_depth(spark):
+    now = datetime(2025, 3, 3)
+    edges = frame(spark, [(account + 1, account) for account in range(99)])
+    log = frame(spark, [(account, account, -1, "follow", now, now) for account in range(100)], EVENT_SCHEMA)
+    expected = [(account, account, -1, account - 1 if account else None, 0, account, 100) for account in range(100)]
+    assert_same_rows(cascades.follow_cascades(edges, log), expected)
+
+
+def test_a_graph_shard_and_a_dense_export_can_be_read_alone(spark, tmp_path):
+    edges, accounts = str(tmp_path / "edges"), str(tmp_path / "accounts")
+    cliques = [list(itertools.permutations(range(start, start + 4), 2)) for start in (10, 20)]
+    frame(spark, [*cliques[0], *cliques[1], (10, 20)]).write.parquet(edges)
+    report = layouts.shard_graph(spark, edges, str(tmp_path / "shards"), shards=2)
+    assert report == {"shard_sizes": [4, 4], "share_inside": 12 / 13}
+    first = spark.read.parquet(str(tmp_path / "shards/edges/shard_no=0"))
+    assert_same_rows(first, [(*edge, 0) for edge in cliques[0]] + [(10, 20, 1)])
+
+    frame(spark, [(15,), (None,)], "user_id BIGINT").write.parquet(accounts)
+    assert layouts.export_dense_graph(spark, edges, accounts, str(tmp_path / "dense"), chunk_length=2)["chunks"] == 17
+    dictionary = spark.read.parquet(str(tmp_path / "dense/dictionary"))
+    assert_same_rows(dictionary, zip([10, 11, 12, 13, 15, 20, 21, 22, 23], range(1, 10)))

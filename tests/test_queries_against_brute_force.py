@@ -49,6 +49,16 @@ def test_strong_components(result, tables):
     assert_same_rows(result, brute_force.named(groups))
 
 
+@query("account_bow_tie")
+def test_bow_tie(result, tables):
+    assert_same_rows(result, brute_force.bow_tie(tables.follows()).items())
+
+
+@query("audience_cover")
+def test_audience_cover(result, tables):
+    assert_same_rows(result, brute_force.greedy_cover(tables.follows(), 20))
+
+
 @query("topic_distances")
 def test_topic_distances(result, tables):
     backward, nearest = brute_force.predecessors(tables.follows()), {}

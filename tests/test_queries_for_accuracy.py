@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from edgeflow.queries.changes import EDGE_TABLE_MERGE_SQL
 from tests import brute_force
 from tests.helpers import assert_same_rows, query, tuples
 
@@ -55,8 +56,7 @@ def test_copied_follow_lists(result, tables):
     overlaps = ((a, b, len(lists[a] & lists[b])) for a, b in itertools.combinations(sorted(lists), 2))
     scored = ((a, b, shared / (len(lists[a]) + len(lists[b]) - shared)) for a, b, shared in overlaps)
     true_pairs, found = {pair for pair in scored if pair[2] >= 0.8}, tuples(result)
-    assert set(found) <= true_pairs
-    assert len(found) == len(set(found)) >= 0.9 * len(true_pairs)
+    assert sorted(found) == sorted(true_pairs)
 
 
 @query("follower_sample", WITH_LARGER)
@@ -87,6 +87,17 @@ def test_modularity_communities(result, tables, dataset):
         assert brute_force.modularity(edges, community) >= 0.35
 
 
+@query("balanced_graph_shards", WITH_LARGER)
+def test_graph_shards_are_even_and_keep_neighbours_together(result, tables, dataset):
+    around, shard = brute_force.neighbours(tables.follows()), {row[0]: row[1] for row in tuples(result)}
+    local = {account: sum(shard[other] == shard[account] for other in around[account]) for account in around}
+    assert_same_rows(result, [(account, shard[account], len(around[account]), local[account]) for account in around])
+    sizes = Counter(shard.values())
+    assert all(0 <= number < 8 and size <= math.ceil(len(shard) / 8) for number, size in sizes.items())
+    if dataset == "larger":
+        assert sum(local.values()) >= 0.4 * sum(map(len, around.values()))
+
+
 @query("follow_prediction", WITH_LARGER)
 def test_follow_prediction(result, tables, dataset):
     edges = tables.follows()
@@ -114,6 +125,20 @@ def test_spam_scores(result, tables, dataset):
         assert brute_force.area_under_roc(*held_out) >= 0.8
 
 
+@query("spam_rescoring", WITH_LARGER)
+def test_spam_rescoring(result, tables, dataset):
+    old = brute_force.ends(tables.follows())
+    new = brute_force.ends(tables.rows(f"SELECT src, dst FROM ({EDGE_TABLE_MERGE_SQL}) WHERE src <> dst"))
+    rows = tuples(result)
+    assert_same_rows([(user, before is not None) for user, before, _ in rows], [(user, user in old) for user in new])
+    assert all(0 <= row[2] <= 1 for row in rows)
+    if dataset == "larger":
+        labels = dict(tables.rows("SELECT user_id, max(is_spam) FROM account_labels WHERE user_id % 5 = 0 GROUP BY 1"))
+        held_out = ([after for user, _, after in rows if labels.get(user) == side] for side in (1, 0))
+        assert brute_force.area_under_roc(*held_out) >= 0.75
+        assert 0 < sum(before == after for _, before, after in rows) < len(old & new)
+
+
 @query("account_role_clusters")
 def test_role_clusters(result, tables):
     edges = tables.follows()
