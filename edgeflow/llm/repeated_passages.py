@@ -4,10 +4,10 @@ One suffix array over a corpus would not fit anywhere, and it need not: equal wi
 anchors (see `stretches`), so each set of anchors gets a small suffix array of its own.
 
 1. Only positions and hashes are shuffled at first. A stretch whose anchor occurs once cannot repeat.
-2. Identical stretches are folded into one variant with a count, so a passage in a million
-   documents is sorted once. A variant with several copies repeats as a whole.
-3. Wherever that leaves a variant undecided, the bytes of all variants of its anchor are fetched
-   and suffix-sorted. Adjacent suffixes with a long enough common prefix mark the repeats.
+2. Identical stretches form a variant, and two of its copies stand for all. So a passage in a
+   million documents is sorted twice.
+3. The bytes of those stretches are fetched and suffix-sorted by anchor. Adjacent suffixes with a
+   long enough common prefix mark the repeats, which then hold for every copy of their variant.
 4. An anchor with too many variants for one task, such as the edge of a common footer, is cut again
    with longer anchors. At the latest, the anchor is the whole window and has a single variant.
 """
@@ -24,22 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.llm import arrays, tasks
-from edgeflow.llm.rows import ROW_KEY, row_key, same_row
+from edgeflow.llm.rows import ROW_KEY, row_key, same_row, sieve
 from edgeflow.llm.stretches import cut_stretches
 from edgeflow.llm.suffix_array import END, common_prefixes, suffix_array
 from edgeflow.llm.texts import Texts
 from edgeflow.plans.links import advance
-from edgeflow.plans.scratch import Stored, concatenate, freeing_shuffles, store
+from edgeflow.plans.scratch import Stored, concatenate, freeing_shuffles, store, temporary_tables
 from edgeflow.plans.skew import attach
 
-SUFFIX_ARRAY_BYTES = 256 * 1024
+SUFFIX_ARRAY_BYTES = 512 * 1024
 MAX_VARIANTS = 1024
 # Each further cut leaves a window this many times fewer places to anchor at.
 NARROWING = 20
 
-# A piece is a whole text or, in a further cut, an excerpt that begins at `offset`.
-_PIECE = [*ROW_KEY, "offset"]
-_PIECE_SCHEMA = "id BIGINT, version BIGINT, offset INT"
+_PLACE = [*ROW_KEY, "start", "end"]
+_PLACE_SCHEMA = "id BIGINT, version BIGINT, start INT, end INT"
 _SEPARATOR = END + 1
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -91,60 +90,76 @@ def repeated_windows(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _with_repeats(documents: DataFrame, window: int, max_variants: int) -> tuple[DataFrame, DataFrame]:
-    """The documents joined to their possibly overlapping `ranges`, and the table that holds those."""
+    """The documents joined to their `ranges`, and the table that holds those."""
     if window < 1:
         raise ValueError(f"min_bytes must be positive, not {window}")
-    pieces = documents.select(*row_key("text"), F.lit(0).alias("offset"), tasks.text_column())
-    choices, found = window - window // 6, []
+    texts = documents.select(*row_key("text"), tasks.text_column())
     with freeing_shuffles(documents.sparkSession):
-        while True:
-            verbatim, excerpts = _fold_and_fetch(pieces, window, choices, max_variants if choices > 1 else math.inf)
-            found += [verbatim, _sort_and_compare(excerpts, window)]
-            if not excerpts.metrics["crowded"]:
-                break
-            pieces, choices = excerpts.frame.where("crowded").select(*_PIECE, "text"), max(1, choices // NARROWING)
-        ranges = concatenate(found).frame.groupBy(*ROW_KEY).agg(F.expr("collect_set(struct(start, end)) AS ranges"))
-        by_row = advance(excerpts, ranges).build_side()
+        by_row = _repeated_ranges(texts, window, window - window // 6, max_variants).build_side()
     return documents.join(by_row, same_row(by_row, "text"), "left"), by_row
 
 
-def _fold_and_fetch(pieces: DataFrame, window: int, choices: int, max_variants: float) -> tuple[Stored, Stored]:
-    """The ranges of the stretches that have identical copies, and the excerpts that must be compared."""
-    schema = f"{_PIECE_SCHEMA}, start INT, end INT, anchor BIGINT, digest BIGINT, echoes BOOLEAN"
-    stretches = store(tasks.map_partitions(pieces, partial(_stretch_rows, window=window, choices=choices), schema))
+def _repeated_ranges(texts: DataFrame, window: int, choices: int, max_variants: int) -> Stored:
+    """The possibly overlapping `ranges` that repeat, for each text that has any."""
+    with temporary_tables() as scratch:
+        shared = _shared_stretches(texts, window, choices)
+        excerpts = _fetch_variants(texts, shared, max_variants if choices > 1 else math.inf)
+        found = [store(_by_row(_sort_and_compare(excerpts, window)))]
+        if excerpts.metrics["crowded"]:
+            crowded = advance(excerpts, excerpts.frame.where("crowded").select(*ROW_KEY, "text"))
+            found.append(_repeated_ranges(crowded.frame, window, max(1, choices // NARROWING), max_variants))
+        in_copies = attach(shared, concatenate(found).select("id AS anchor", "version AS digest", "ranges"))
+        ranges = in_copies.selectExpr(*ROW_KEY, "start AS offset", "inline(ranges)")
+        return scratch.keep(store(_by_row(ranges.selectExpr(*ROW_KEY, "offset + start", "offset + end").toDF(*_PLACE))))
+
+
+def _shared_stretches(texts: DataFrame, window: int, choices: int) -> Stored:
+    """The place, `anchor` and `digest` of each stretch whose anchor occurs more than once."""
+    schema = f"{_PLACE_SCHEMA}, anchor BIGINT, digest BIGINT, echoes BOOLEAN"
+    stretches = store(tasks.map_partitions(texts, partial(_stretch_rows, window=window, choices=choices), schema))
     recurs = F.expr("sum(IF(echoes, 2, 1)) > 1 AS recurs")
     recurring = store(stretches.frame.groupBy("anchor").agg(recurs).where("recurs").select("anchor"))
-    shared = advance(stretches, attach(stretches, recurring, how="semi"))
-
-    any_copy = [F.first(name).alias(name) for name in (*_PIECE, "start", "end")]
-    folded = shared.frame.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *any_copy)
-    variants = store(folded, copied="count_if(copies > 1)")
-    copied = variants.where("copies > 1", rows=variants.metrics["copied"]).select("anchor", "digest")
-    verbatim = advance(shared, attach(shared, copied, how="semi").select(*ROW_KEY, "start", "end"))
-
-    crowded = (F.count("*") > max_variants).alias("crowded")
-    anchors = variants.frame.groupBy("anchor").agg(crowded, F.min("copies").alias("fewest"))
-    undecided = advance(recurring, anchors.where("fewest = 1").drop("fewest"))
-    wanted = F.expr("collect_list(struct(start, end, anchor, crowded)) AS wanted")
-    requests = advance(variants, attach(variants, undecided).groupBy(*_PIECE).agg(wanted))
-    schema = f"{_PIECE_SCHEMA}, text BINARY, anchor BIGINT, crowded BOOLEAN"
-    excerpts = tasks.map_texts(pieces.join(requests.build_side(), _PIECE), _excerpt_rows, schema)
+    return advance(stretches, attach(stretches, recurring, how="semi").drop("echoes"))
+
+
+def _fetch_variants(texts: DataFrame, stretches: Stored, max_variants: float) -> Stored:
+    """Up to two copies of each variant, as texts with its anchor for their `id` and its digest for their `version`.
+
+    They are `crowded` if their anchor has more than `max_variants` variants.
+    """
+    one, other = (F.struct(*(pick(name).alias(name) for name in _PLACE)) for pick in (F.first, F.last))
+    places = F.when(F.count("*") > 1, F.array(one, other)).otherwise(F.array(one)).alias("places")
+    variants = store(stretches.frame.groupBy("anchor", "digest").agg(places), places="coalesce(sum(size(places)), 0)")
+    anchors = variants.frame.groupBy("anchor").agg((F.count("*") > max_variants).alias("crowded"))
+    flagged = attach(variants, store(anchors.where("crowded")), how="left").fillna({"crowded": False})
+
+    wanted = F.expr("collect_list(struct(place.start, place.end, anchor, digest, copy, crowded)) AS wanted")
+    by_row = flagged.selectExpr("*", "posexplode(places) AS (copy, place)").groupBy("place.id", "place.version")
+    requests = advance(variants, by_row.agg(wanted))
+    asked = sieve(texts, requests).join(requests.build_side(), ROW_KEY)
+    schema = "id BIGINT, version BIGINT, copy INT, crowded BOOLEAN, text BINARY"
+    excerpts = advance(requests, tasks.map_texts(asked, _excerpt_rows, schema), crowded="bool_or(crowded)")
     # Repeated rows answer the same request.
-    return verbatim, advance(requests, excerpts.distinct(), crowded="count_if(crowded)")
+    if excerpts.rows > variants.metrics["places"]:
+        return advance(excerpts, excerpts.frame.distinct(), crowded="bool_or(crowded)")
+    return excerpts
 
 
-def _sort_and_compare(excerpts: Stored, window: int) -> Stored:
-    """Build one suffix array per batch of anchors and return the ranges that repeat in it."""
+def _sort_and_compare(excerpts: Stored, window: int) -> DataFrame:
+    """Build one suffix array per batch of anchors and return the places that repeat in it."""
 
     def compare(table: pa.Table) -> list:
         rows, starts, ends = repeated_windows(Texts.of(table["text"]), window)
-        row_id, version, offset = (table[name].to_numpy()[rows] for name in _PIECE)
-        return [row_id, version, offset + starts, offset + ends]
+        return [*(table[name].to_numpy()[rows] for name in ROW_KEY), starts, ends]
 
     batches = max(1, math.ceil(excerpts.variable_bytes / SUFFIX_ARRAY_BYTES))
-    batch = f"pmod(xxhash64(anchor), {batches}) AS batch"
-    batched = excerpts.frame.where("NOT crowded").selectExpr(*_PIECE, "text", batch)
-    return store(tasks.map_groups(batched, "batch", batches, compare, "id BIGINT, version BIGINT, start INT, end INT"))
+    batch = f"pmod(xxhash64(id), {batches}) AS batch"
+    batched = excerpts.frame.where("NOT crowded").selectExpr(*ROW_KEY, "text", batch)
+    return tasks.map_groups(batched, "batch", batches, compare, _PLACE_SCHEMA)
+
+
+def _by_row(places: DataFrame) -> DataFrame:
+    return places.groupBy(*ROW_KEY).agg(F.expr("collect_set(struct(start, end)) AS ranges"))
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[list]:
@@ -152,18 +167,16 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch], window: int, choices: int)
         texts = Texts.of(batch["text"])
         for starts, ends, *content in cut_stretches(texts, window, choices):
             rows = arrays.rows_of(texts.count_per_text(starts))
-            row_id, version, offset = (batch[name].to_numpy()[rows] for name in _PIECE)
-            shift = offset - texts.offsets[rows]
-            yield [row_id, version, offset, starts + shift, ends + shift, *content]
+            shift = texts.offsets[rows]
+            yield [*(batch[name].take(rows) for name in ROW_KEY), starts - shift, ends - shift, *content]
 
 
 def _excerpt_rows(batch: pa.RecordBatch) -> list:
-    texts, rows = Texts.of(batch["text"]), arrays.rows_of(batch["wanted"].value_lengths().to_numpy())
-    starts, ends, anchors, crowded = batch["wanted"].flatten().flatten()
-    shift = (texts.offsets[:-1] - batch["offset"].to_numpy())[rows]
+    texts = Texts.of(batch["text"])
+    starts, ends, *labels = batch["wanted"].flatten().flatten()
+    shift = np.repeat(texts.offsets[:-1], batch["wanted"].value_lengths())
     bounds = zip((starts.to_numpy() + shift).tolist(), (ends.to_numpy() + shift).tolist())
-    excerpts = [texts.data[start:end].tobytes() for start, end in bounds]
-    return [batch["id"].take(rows), batch["version"].take(rows), starts, excerpts, anchors, crowded]
+    return [*labels, [texts.data[start:end].tobytes() for start, end in bounds]]
 
 
 def _cut(ranges: Column, whole_characters: bool) -> Column:
