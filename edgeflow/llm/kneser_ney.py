@@ -31,10 +31,11 @@ MAX_ORDER = 7
 # A model of this many entries takes about 100 MB in each Python worker.
 MAX_BROADCAST_ENTRIES = 4_000_000
 BLOCK_BYTES = 16 * 1024**2
+# Bounds the memory for a large batch or a very long text.
+GRAMS_AT_ONCE = 2 * 1024**2
 
 # Set in the key of a context's back-off weight, to tell it from the key of the same n-gram's probability.
 _BACKOFF = 1 << 62
-_COUNTED_PORTION_BYTES = 2 * 1024**2
 _MAX_PARTIAL_COUNTS = 2_000_000
 
 Scorer = Callable[[pa.RecordBatch, np.ndarray], Sequence]
@@ -108,17 +109,23 @@ def fit(texts: DataFrame, order: int) -> Model:
 
 def surprisals(texts: Texts, models: np.ndarray, table: arrays.SortedHashes, order: int) -> np.ndarray:
     """Minus the natural logarithm of each text's probability, its end included. An empty model is uniform."""
-    grams, symbols = byte_grams(texts, order), texts.lengths + 1
-    models = np.repeat(models, symbols)
-    return -arrays.row_sums(_log_probabilities(grams, models, table, order), symbols, np.float64)
+    totals = np.zeros(len(texts))
+    for grams, per_text in byte_grams(texts, order):
+        logarithms = _log_probabilities(grams, np.repeat(models, per_text), table, order)
+        totals -= arrays.row_sums(logarithms, per_text, np.float64)
+    return totals
 
 
-def byte_grams(texts: Texts, order: int) -> np.ndarray:
-    """The n-gram that ends at each byte of each text, and at its end."""
+def byte_grams(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each byte of each text and at its end, in lots, with each lot's number per text."""
     padding = bytes([END] + [BEGIN] * (order - 1))
     stream = np.frombuffer(padding.join([b"", *texts.to_arrow().to_pylist(), b""]), np.uint8)[1:]
-    starts = arrays.ranges(arrays.offsets_of(texts.lengths + order)[:-1], texts.lengths + 1)
-    return (arrays.eight_bytes(stream, ">u8") >> 8 * (8 - order)).view(np.int64).take(starts) | 1 << 8 * order
+    loads, bounds = arrays.eight_bytes(stream, ">u8"), arrays.offsets_of(texts.lengths + 1)
+    for first in range(0, bounds[-1], GRAMS_AT_ONCE):
+        within = bounds.clip(first, first + GRAMS_AT_ONCE)
+        starts = arrays.ranges(within[:-1] - first + (order - 1) * np.arange(len(texts)), np.diff(within))
+        grams = (loads[first : first + starts[-1] + 1] >> 8 * (8 - order)).view(np.int64)
+        yield grams.take(starts) | 1 << 8 * order, np.diff(within)
 
 
 def _log_probabilities(grams: np.ndarray, models: np.ndarray, table: arrays.SortedHashes, length: int) -> np.ndarray:
@@ -151,8 +158,8 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int, keys: list[str]) -> It
     for batch in batches:
         groups, members = np.unique(np.column_stack([batch[key] for key in keys]), axis=0, return_inverse=True)
         for number, group in enumerate(map(tuple, groups.tolist())):
-            for portion in tasks.text_portions([batch.filter(members.ravel() == number)], _COUNTED_PORTION_BYTES):
-                counted = np.unique(byte_grams(Texts.of(portion["text"]), order), return_counts=True)
+            for lot, _ in byte_grams(Texts.of(batch["text"].filter(members.ravel() == number)), order):
+                counted = np.unique(lot, return_counts=True)
                 held[group] = _merge_counts(held[group], counted) if group in held else counted
                 if sum(len(grams) for grams, _ in held.values()) > _MAX_PARTIAL_COUNTS:
                     yield from release()

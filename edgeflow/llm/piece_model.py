@@ -16,6 +16,9 @@ from edgeflow.llm.vocabularies import tokenizer_file
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# Bounds the memory for a very long text.
+LETTERS_AT_ONCE = 1024**2
+
 # Any normalization or trimming would change this text.
 _PROBE = " \N{LATIN SMALL LIGATURE FI}  A \t"
 
@@ -59,26 +62,21 @@ class PieceModel:
         """The piece ids of all texts in a row, and their number per text. `keys` seed each text's skips."""
         filled = texts.lengths > 0
         data = np.insert(texts.data, texts.offsets[:-1][filled], ord(" "))
-        first_bytes = np.append(np.flatnonzero(data >> 6 != 2), len(data))
-        first_letters = np.searchsorted(first_bytes, arrays.offsets_of(texts.lengths + filled))
         code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
-
-        # No piece spans two characters that no merge joins, so a text falls apart into short segments.
-        border = np.ones(len(code_points) + 1, bool)
-        border[1:-1] = ~self._may_join[arrays.pair_keys(code_points[:-1], code_points[1:])]
-        border[first_letters] = True
-        symbols = self._letters.take(code_points, mode="clip")
-        seeds = arrays.ranges(arrays.mix(keys).view(np.int64), np.diff(first_letters)).view(np.uint64)
-        Agenda(self._merges, symbols, seeds, dropout).work_off(np.flatnonzero(border))
-
-        heads = np.flatnonzero(symbols != ABSORBED)
-        pieces, widths = symbols.take(heads), np.ones(len(heads), np.int64)
-        unknown = np.flatnonzero(pieces == self._no_piece)
-        raw_starts = first_bytes[heads[unknown]]
-        widths[unknown] = first_bytes[heads[unknown] + 1] - raw_starts
-        pieces = np.repeat(pieces, widths)
-        pieces[pieces == self._no_piece] = self._byte_pieces[data[arrays.ranges(raw_starts, widths[unknown])]]
-        return pieces, arrays.row_sums(widths, np.diff(np.searchsorted(heads, first_letters)))
+        first_letters = arrays.offsets_of(arrays.row_sums(data >> 6 != 2, texts.lengths + filled, np.int32))
+        borders, text_seeds = self._segment_borders(code_points, first_letters), arrays.mix(keys).view(np.int64)
+
+        pieces, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for segments in arrays.portions(np.diff(borders), LETTERS_AT_ONCE):
+            bounds = borders[segments.start : segments.stop + 1]
+            letters, starts = code_points[bounds[0] : bounds[-1]], first_letters.clip(bounds[0], bounds[-1])
+            symbols = self._letters.take(letters, mode="clip")
+            seeds = arrays.ranges(text_seeds + (starts - first_letters)[:-1], np.diff(starts)).view(np.uint64)
+            Agenda(self._merges, symbols, seeds, dropout).work_off(bounds - bounds[0])
+            spelled, per_letter = self._with_byte_fallback(symbols, letters)
+            pieces.append(spelled)
+            counts += arrays.row_sums(per_letter, np.diff(starts))
+        return np.concatenate(pieces), counts
 
     def decode(self, pieces: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The bytes that each row of piece ids spells. Control pieces and ids outside the model spell nothing."""
@@ -86,3 +84,21 @@ class PieceModel:
         spellings = Texts.of(self._spellings.take(known))
         rows = Texts(spellings.data, spellings.offsets[arrays.offsets_of(counts)]).to_arrow()
         return pc.if_else(pc.starts_with(rows, " "), pc.binary_replace_slice(rows, 0, 1, b""), rows)
+
+    def _segment_borders(self, code_points: np.ndarray, first_letters: np.ndarray) -> np.ndarray:
+        """No piece spans two characters that no merge joins, so texts fall apart into short segments there."""
+        border = np.ones(len(code_points) + 1, bool)
+        for first in range(0, len(code_points), LETTERS_AT_ONCE):
+            letters = code_points[first : first + LETTERS_AT_ONCE + 1]
+            border[first + 1 : first + len(letters)] = ~self._may_join[arrays.pair_keys(letters[:-1], letters[1:])]
+        border[first_letters] = True
+        return np.flatnonzero(border)
+
+    def _with_byte_fallback(self, symbols: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of merged `symbols`, and how many of them start at each letter."""
+        per_letter, unknown = (symbols != ABSORBED).astype(np.int64), symbols == self._no_piece
+        raw = np.frombuffer(letters[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)
+        per_letter[unknown] = np.diff(np.flatnonzero(raw >> 6 != 2), append=len(raw))
+        pieces = np.repeat(symbols, per_letter)
+        pieces[pieces == self._no_piece] = self._byte_pieces[raw]
+        return pieces, per_letter

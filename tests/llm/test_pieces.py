@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from edgeflow.llm import arrays, queries
+from edgeflow.llm import arrays, piece_model, queries
 from edgeflow.llm.piece_model import PieceModel
 from edgeflow.llm.pieces import decode_pieces, encode_pieces
 from edgeflow.llm.vocabularies import tokenizer_file
@@ -72,6 +72,14 @@ def test_short_and_long_segments_follow_the_plain_agenda(model, library, dropout
     assert encode(model, texts[1:], dropout, first_key=1) == expected[1:]
 
 
+@pytest.mark.parametrize("letters", [1, 7, 100])
+def test_a_long_text_is_encoded_in_lots_without_any_change(model, monkeypatch, letters):
+    texts = [*samples.ODD_TEXTS, samples.prose(random.Random(4), 80, "fr"), "", "a" * 150 + "😀\n" * 9]
+    at_once = encode(model, texts, 0.3)
+    monkeypatch.setattr(piece_model, "LETTERS_AT_ONCE", letters)
+    assert encode(model, texts, 0.3) == at_once
+
+
 def test_more_dropout_gives_more_pieces_down_to_single_characters(model):
     text = "the international community is interested in understanding everything " * 20
     lengths = [len(encode(model, [text], dropout)[0]) for dropout in (0, 0.1, 0.5, 1)]

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgeflow.llm import kneser_ney, queries
+from edgeflow.llm import arrays, kneser_ney, queries
 from edgeflow.llm.quality import assess_quality, drop_low_quality
 from edgeflow.llm.text_measures import measure
 from tests.helpers import assert_same_rows, frame, tuples
@@ -34,6 +34,18 @@ def test_measures_follow_their_definition(texts):
     assert list(zip(*measure(samples.batch(texts)))) == [definitions.text_measures(text) for text in texts]
 
 
+@pytest.mark.parametrize("at_once", [1, 5, 1000])
+def test_lots_of_any_size_hold_every_gram_of_every_text(monkeypatch, at_once):
+    monkeypatch.setattr(kneser_ney, "GRAMS_AT_ONCE", at_once)
+    texts = [b"", b"a", b"a longer text", b"", "é".encode()]
+    found = [[] for _ in texts]
+    for grams, per_text in kneser_ney.byte_grams(samples.batch(texts), 3):
+        assert len(grams) <= at_once
+        for row, gram in zip(arrays.rows_of(per_text), grams.tolist(), strict=True):
+            found[row].append(gram.to_bytes(4)[1:])
+    assert found == [[(b"\xfe\xfe" + text + b"\xff")[at : at + 3] for at in range(len(text) + 1)] for text in texts]
+
+
 def test_the_textbook_model_is_a_distribution_after_any_context(training):
     textbook = definitions.KneserNey([text.encode() for text in training[1]], 4)
     for context in (b"\xfe\xfe\xfe", b" th", b"zth", b"???"):
