@@ -7,6 +7,8 @@ stage, and a text of any length is processed whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from edgeflow.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from edgeflow.llm.repeated_passages import remove_repeats
 from edgeflow.llm.tables import read_corpus
 from edgeflow.plans.scratch import store, temporary_tables
+from edgeflow.session import build_session
+from edgeflow.sources import folders
 
 # A passage of over fifty words is longer than this even where its words average only three letters.
 PASSAGE_BYTES = 200
@@ -76,3 +80,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = result.frame, result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the encoded documents into a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    spark = build_session("edgeflow corpus pipeline")
+    folders.require_absent(spark, arguments.output)
+    run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

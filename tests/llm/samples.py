@@ -29,8 +29,9 @@ CLASHING_COLUMNS = (
 ).split()
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", "\t \r\x0b\x0c", "a", "A b", "a b", "\x00 \x00\x00", "é É 😀 中文", "no break here",
-    "it's we'll 'tis ''s", "<|endoftext|>", "x<|endoftext|> y", "﻿marked", "▁ under ▁bar", "1234567 ½ ٣",
+    None, "", " ", "\n\n", "\t \r\x0b\x0c", "a", "A b", "a b", "\x00 \x00\x00", "é É 😀 中文",
+    "it's we'll 'tis ''s", "<|endoftext|>", "x<|endoftext|> y", "\ufeffmarked", "▁ under ▁bar", "1234567 ½ ٣",
+    "no\N{NO-BREAK SPACE}break\N{EM SPACE}here",
 ]
 
 

@@ -22,7 +22,8 @@ def page(text: str = "", declared: str | None = None) -> str:
 def profiles(spark):
     chance = random.Random(1)
     rows = [samples.document(0, samples.prose(chance, 3000, lang), lang) for lang in samples.SYLLABLES]
-    return LanguageProfiles.fit(samples.documents(spark, [*rows, samples.document(1, None), samples.document(2, "x", None)]))
+    rows += [samples.document(1, None), samples.document(2, "x", None)]
+    return LanguageProfiles.fit(samples.documents(spark, rows))
 
 
 @pytest.fixture(scope="module")

@@ -60,7 +60,8 @@ def test_matches_are_chained_across_changed_added_and_missing_words(scanner):
 
 def test_pieces_out_of_order_or_far_apart_make_no_notice(scanner):
     words, filler = NOTICES["bsd"].split(), samples.prose(random.Random(1), 40)
-    thirds = [" ".join(words[start : start + len(words) // 3 + 1]) for start in range(0, len(words), len(words) // 3 + 1)]
+    third = len(words) // 3 + 1
+    thirds = [" ".join(words[start : start + third]) for start in range(0, len(words), third)]
     texts = [" ".join(thirds[::-1]), f" {filler} ".join(thirds), " x ".join(thirds)]
     assert [len(notices) for notices in scanner.scan(samples.batch(texts))[2]] == [0, 0, 1]
 

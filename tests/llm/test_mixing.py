@@ -20,7 +20,7 @@ def corpus(**sizes: int) -> list[tuple]:
 
 
 def test_weights_cycle_through_the_sources_by_code_point_with_null_last(crowded):
-    sources = ["", "B", "a", "a10", "a2", "é", "￿", "😀", *(f"😀{number}" for number in range(10, 40)), None]
+    sources = ["", "B", "a", "a10", "a2", "é", "\uffff", "😀", *(f"😀{number}" for number in range(10, 40)), None]
     table = samples.documents(crowded, [samples.document(0, "", source=source) for source in sources * 2])
     expected = [(source, (5.0, 2.0, 1.0)[place % 3]) for place, source in enumerate(sources)]
     assert_same_rows(mixing.cycling_weights(table, (5, 2, 1)), expected)
@@ -37,7 +37,8 @@ def test_the_excess_of_full_sources_is_shared_out_until_none_is_above(spark, tmp
 
 
 def test_documents_are_emitted_floor_or_ceiling_times_and_reruns_agree(spark, crowded):
-    rows, shares = corpus(hot=600, small=150, unweighted=50), [("hot", 1.0), ("small", 0.5), ("small", 0.25), ("x", 9.0)]
+    rows = corpus(hot=600, small=150, unweighted=50)
+    shares = [("hot", 1.0), ("small", 0.5), ("small", 0.25), ("x", 9.0)]
     plan = tuples(mixing.plan_mix(samples.documents(spark, rows), frame(spark, shares, WEIGHTS)))
     assert all(copies in (math.floor(rate), math.ceil(rate)) for *_, rate, copies in plan)
     assert {row[1]: row[5] for row in plan} == pytest.approx({"hot": 16 / 21, "small": 16 / 7, "unweighted": 0})
@@ -55,4 +56,5 @@ def test_odd_rows_are_sized_and_emitted_with_all_their_columns(spark):
     sizes = mixing.plan_mix(table, weights).select("doc_id", "source", "size")
     assert_same_rows(sizes, [(row[0], row[3], len((row[1] or "").encode().split())) for row in rows])
     extra = ("mine",) * len(samples.CLASHING_COLUMNS)
-    assert_same_rows(mixing.mix_sources(table, weights, budget=9, max_repeats=2), [row + extra for row in rows[:-1]] * 2)
+    mixed = mixing.mix_sources(table, weights, budget=9, max_repeats=2)
+    assert_same_rows(mixed, [row + extra for row in rows[:-1]] * 2)

@@ -110,10 +110,11 @@ def test_decoding_passes_over_what_is_no_piece(spark, library):
     # The ids of the last two rows are deliberately corrupted.
     rows = [(1, None), (2, []), (3, [1, None, *hello, -5, 10**6, 2]), (4, [library.piece_to_id("<0xFF>")])]
     decoded = decode_pieces(frame(spark, rows, "doc_id BIGINT, piece_ids ARRAY<INT>"), queries.PIECE_MODEL)
-    assert_same_rows(decoded, [(1, ""), (2, ""), (3, "hello"), (4, "�")])
+    assert_same_rows(decoded, [(1, ""), (2, ""), (3, "hello"), (4, "\ufffd")])
 
 
 def test_the_query_encodes_every_document_losslessly(spark, library):
     encoded = tuples(queries.piece_encoding(spark, samples.supplied()))
     assert all(lossless and count == len(ids) for _, ids, count, lossless in encoded)
-    assert_same_rows([(row[0], library.decode(row[1])) for row in encoded], [row[:2] for row in samples.supplied_rows()])
+    decoded = [(doc_id, library.decode(ids)) for doc_id, ids, *_ in encoded]
+    assert_same_rows(decoded, [row[:2] for row in samples.supplied_rows()])

@@ -1,6 +1,5 @@
 """Each stage's decisions take effect, and every stage and query copes with odd and empty tables."""
 
-import inspect
 import random
 import string
 from collections import Counter
@@ -9,20 +8,20 @@ import pytest
 
 import corpus_pipeline
 from edgeflow.llm import queries
+from edgeflow.llm.__main__ import QUERIES
 from edgeflow.llm.pieces import decode_pieces
 from edgeflow.plans.scratch import store
 from tests.helpers import tuples
 from tests.llm import samples
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
-
 
 def test_planted_faults_are_removed_and_clean_documents_come_through_whole(spark, tmp_path):
     chance = random.Random(1)
     clean, passage = [samples.prose(chance, 200) for _ in range(120)], samples.prose(chance, 51)
-    framed = [(samples.prose(chance, 100) + opening, closing + samples.prose(chance, 100)) for opening, closing in ("()", "[]")]
+    framed = [(samples.prose(chance, 100) + left, right + samples.prose(chance, 100)) for left, right in ("()", "[]")]
     # The junk is made up for the test.
-    junk = [None, "too short", "buy now " * 50, " ".join("".join(chance.sample(string.ascii_letters, 7)) for _ in range(99))]
+    gibberish = " ".join("".join(chance.sample(string.ascii_letters, 7)) for _ in range(99))
+    junk = [None, "too short", "buy now " * 50, gibberish]
     copies = [clean[0], samples.edited(chance, clean[1], 1)]
     texts = [*clean, *(passage.join(frame) for frame in framed), *junk, *copies]
 
@@ -46,6 +45,6 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
         assert result.where("NOT n_chars <=> length(text) OR id <> 'mine'").isEmpty()
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert tuples(query(spark, samples.data_folder(tmp_path, documents=[], embeddings=[], pages=[]))) == []

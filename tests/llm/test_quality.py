@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm import definitions, samples
 
 MODEL_TEXTS = "model BIGINT, text STRING"
-PARTS = ["a b c d e ", "a ", "é", "#", "<|>", "\n", "\n", "\r\n", " ", "line\n", " "]
+PARTS = ["a b c d e ", "a ", "é", "#", "<|>", "\n", "\n", "\r\n", " ", "line\n", "\xa0"]
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgeflow.llm import queries, stretches
+from edgeflow.llm import queries, repeated_passages, stretches
 from edgeflow.llm.repeated_passages import find_repeats, remove_repeats
 from edgeflow.llm.suffix_array import common_prefixes, suffix_array
 from tests.helpers import assert_same_rows, tuples
@@ -79,6 +79,20 @@ def test_a_crowded_anchor_is_split_without_losing_a_repeat(spark):
     assert_finds_all_repeats(find_repeats(samples.documents(spark, rows), 116, max_variants=4), rows, 116)
 
 
+def test_a_large_group_of_copies_is_sorted_only_twice(spark, monkeypatch):
+    text, sorted_bytes, compare = samples.prose(random.Random(9), 200), [], repeated_passages._sort_and_compare
+
+    def counting_compare(excerpts, window):
+        sorted_bytes.append(excerpts.variable_bytes)
+        return compare(excerpts, window)
+
+    monkeypatch.setattr(repeated_passages, "_sort_and_compare", counting_compare)
+    for copies in (2, 500):
+        rows = samples.numbered([text] * copies)
+        assert_finds_all_repeats(find_repeats(samples.documents(spark, rows), 100), rows, 100)
+    assert sorted_bytes[0] == sorted_bytes[1] >= 2 * len(text)
+
+
 def test_removal_keeps_whole_characters_nulls_and_all_columns(spark):
     shared = "0123456789abcdef"
     rows = samples.numbered([f"xé{shared}é!", f"yũ{shared}è?", None, "untouched", shared])

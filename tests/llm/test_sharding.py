@@ -37,7 +37,8 @@ def test_a_change_moves_only_the_records_that_it_must(spark, after, allowed, sha
 
 
 def test_slots_do_not_depend_on_how_the_work_is_split(spark, crowded):
-    rows = samples.odd_documents() + [samples.document(None, "hot")] * 60 + [samples.document(5, str(n)) for n in range(9)]
+    rows = samples.odd_documents() + [samples.document(None, "hot")] * 60
+    rows += [samples.document(5, str(number)) for number in range(9)]
     table = samples.with_clashing_columns(samples.documents(crowded, rows))
     ranged = assign_shards(table.selectExpr("*", "'old' AS shard"), 3)
     assert ranged.columns == [*table.columns, "shard", "slot"]

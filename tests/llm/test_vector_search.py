@@ -28,7 +28,8 @@ def by_statement(folder: str):
 @given(st.integers(0, 10**6), st.integers(1, 150), st.integers(1, 9), st.sampled_from([1, 2, 300, 2**20]))
 def test_sliced_sums_and_their_top_rows(seed, rows, attributes, largest):
     chance = np.random.default_rng(seed)
-    values, weights = chance.integers(0, largest, (rows, attributes)), chance.integers(-largest, largest, (3, attributes))
+    values = chance.integers(0, largest, (rows, attributes))
+    weights = chance.integers(-largest, largest, (3, attributes))
     eligible, scores = chance.random((3, rows)) < 0.8, weights @ values.T
     sums = bit_slices.weighted_sums(bit_slices.slice_attributes(values), weights)
     asking, found = bit_slices.top_rows(sums, bit_slices.pack(eligible), 4)
