@@ -14,20 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.llm.draws import uniform
+from edgeflow.plans import sizing
 from edgeflow.plans.ordering import number_rows
-from edgeflow.plans.scratch import store
+from edgeflow.plans.scratch import Stored, store
 
 Shards = int | Sequence[float]
 
+# Several parts to a task even out the luck of hashing.
+PARTS_PER_TASK = 8
+_PART = ["shard", "part"]
+
 
 def shard_of(key: Column | str, shards: Shards, seed: int = 0) -> Column:
     """The shard of each key. `shards` is a count, or a weight per shard where 0 retires that shard.
 
     A key is hashed as text, so it keeps its shard when its column changes type. Null is a key too.
     """
-    weights = [1.0] * shards if isinstance(shards, int) else [float(weight) for weight in shards]
-    if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("weights must be finite and not negative, and one must be positive")
+    weights = _weights(shards)
     numbers = F.lit([number for number, weight in enumerate(weights) if weight])
     hashed = _key_hash(key, seed)
 
@@ -41,19 +44,29 @@ def shard_of(key: Column | str, shards: Shards, seed: int = 0) -> Column:
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """All rows and columns, with each row's `shard` and its `slot` there, counted from 0 without gaps.
 
-    Slots follow a hash of the key, so each shard is also shuffled. A large shard is numbered in
-    ranges by many tasks. Rows with equal keys, null included, share a shard and take consecutive
-    slots in an order that their content decides; identical rows each take a slot. Null, empty and
-    long texts are carried like any other value. An empty table gives an empty one, and columns
-    already named `shard` or `slot` are replaced.
+    Slots follow a hash of the key, so each shard is also shuffled. The leading bits of that hash cut
+    a shard into parts, which are counted on the keys alone and numbered by many tasks. So the rows
+    are shuffled once.
+
+    Rows with equal keys, null included, share a shard and take consecutive slots in an order that
+    their content decides; identical rows each take a slot. Null, empty and long texts are carried
+    like any other value. An empty table gives an empty one, and columns already named `shard` or
+    `slot` are replaced.
     """
+    shard, draw = shard_of(key, shards, seed), _key_hash(key, seed)
+    parts = PARTS_PER_TASK * sizing.shuffle_partitions(records.sparkSession) // len(_weights(shards))
+    part = F.shiftright(draw, 64 - max(1, parts.bit_length()))
     placed = records.drop("shard", "slot").select(
-        shard_of(key, shards, seed).alias("shard"), _key_hash(key, seed).alias("draw"), F.struct("*").alias("row")
+        shard.alias("shard"), part.alias("part"), draw.alias("draw"), F.struct("*").alias("row")
     )
-    # `copy` lets a range end among identical rows. Which of them gets which slot cannot show.
-    tie_breaks = {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
-    numbered = number_rows(store(placed.withColumns(tie_breaks)), ["shard"], ["draw", *tie_breaks])
-    return numbered.select("row.*", "shard", (F.col("position") - 1).alias("slot"))
+    earlier_rows = "sum(count) OVER (PARTITION BY shard ORDER BY part) - count AS first_slot"
+    sizes = store(placed.groupBy(*_PART).count().selectExpr("*", earlier_rows), records="coalesce(sum(count), 0)")
+
+    # `origin` lets even a flood of identical rows be numbered in ranges. Which of them gets which slot cannot show.
+    tie_breaks = {"content": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()}
+    ordered = Stored(placed.withColumns(tie_breaks), sizes.metrics["records"])
+    numbered = number_rows(ordered, _PART, ["draw", *tie_breaks]).join(sizes.build_side(), _PART)
+    return numbered.select("row.*", "shard", F.expr("first_slot + position - 1 AS slot"))
 
 
 def write_shards(records: DataFrame, output: str, shards: Shards, key: str = "doc_id", seed: int = 0) -> None:
@@ -63,5 +76,12 @@ def write_shards(records: DataFrame, output: str, shards: Shards, key: str = "do
     in_order.write.partitionBy("shard").parquet(output)
 
 
+def _weights(shards: Shards) -> list[float]:
+    weights = [1.0] * shards if isinstance(shards, int) else [float(weight) for weight in shards]
+    if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative, and one must be positive")
+    return weights
+
+
 def _key_hash(key: Column | str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), (F.col(key) if isinstance(key, str) else key).cast("string"))

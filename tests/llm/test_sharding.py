@@ -8,7 +8,9 @@ import pytest
 
 from edgeflow.llm import queries
 from edgeflow.llm.sharding import assign_shards, shard_of, write_shards
-from tests.helpers import assert_same_rows, tuples
+from edgeflow.llm.tables import SCHEMAS
+from edgeflow.plans.metrics import describe_plan
+from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm import samples
 
 KEYS = 40_000
@@ -69,3 +71,11 @@ def test_the_query_digests_every_row_and_grows_into_the_new_shard_only(spark, tm
     assert_gapless([row[4:6] for row in found])
     assert {row[4] for row in found} == set(range(16))
     assert {row[6] for row in found if row[6] != row[4]} == {16}
+
+
+def test_rows_are_shuffled_once_and_their_slots_do_not_depend_on_the_width(spark):
+    rows, wide = samples.numbered(map(str, range(500))), spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "40")
+    assigned = [assign_shards(frame(session, rows, SCHEMAS["documents"]), 2) for session in (spark, wide)]
+    assert describe_plan(assigned[0]).count("Exchange hashpartitioning") == 1
+    assert_same_rows(*assigned)
