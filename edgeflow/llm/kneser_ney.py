@@ -14,6 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +48,14 @@ class Model:
 
     entries: Stored
     order: int
-    counted_bytes: int
 
     def score(
         self, texts: DataFrame, report: Scorer, schema: str, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
     ) -> DataFrame:
         """Find the `surprisals` of each `text` under its `model`, and let `report` make rows of them.
 
-        A small table goes to all executors. Otherwise the texts are dealt into blocks, and each
-        block is joined to just the entries that it can need. Both ways give the same numbers.
+        A small table goes to all executors. Otherwise the texts are cut into blocks where they lie,
+        and each block is joined to just the entries that it can need. Both ways give the same numbers.
         """
         order, texts = self.order, texts.withColumn("model", F.xxhash64("model"))
 
@@ -67,11 +67,11 @@ class Model:
             shared = texts.sparkSession.sparkContext.broadcast(_hash_arrays(self.entries.frame.toArrow()))
             return tasks.map_partitions(texts, lambda batches: score_batches(batches, shared.value), schema)
 
-        blocks = max(1, math.ceil(self.counted_bytes / BLOCK_BYTES))
-        dealt = store(texts.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))))
+        in_blocks = partial(_number_blocks, capacity=BLOCK_BYTES)
+        dealt = store(tasks.map_partitions(texts, in_blocks, f"{texts.schema.toDDL()}, block BIGINT"))
         suffixes = [_suffix("gram", length) for length in range(1, order + 1)]
         keys = [*suffixes, *(f"shiftright({suffix}, 8) | {_BACKOFF}" for suffix in suffixes)]
-        grams = _count_grams(dealt.frame.repartition(blocks, "block"), order, ["block", "model"])
+        grams = _count_grams(dealt.frame, order, ["block", "model"])
         wanted = grams.selectExpr("block", "model", f"explode(array({', '.join(keys)})) AS key")
         requests = store(wanted.selectExpr("block", "key ^ model AS key").distinct())
         return tasks.map_group_pairs(
@@ -88,7 +88,7 @@ def fit(texts: DataFrame, order: int) -> Model:
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}, not {order}")
     texts = texts.withColumn("model", F.xxhash64("model"))
-    longest = store(_count_grams(texts, order, ["model"]), symbols="coalesce(sum(count), 0)")
+    longest = store(_count_grams(texts, order, ["model"]))
     # Below the highest order, an n-gram counts once for each byte that it was seen after.
     levels = [longest.frame.withColumn("length", F.lit(order))]
     for length in range(order - 1, 0, -1):
@@ -104,7 +104,7 @@ def fit(texts: DataFrame, order: int) -> Model:
     own = f"(count - discount) / sum(count) {in_context} AS own"
     backoff = f"sum(discount) {in_context} / sum(count) {in_context} AS backoff"
     shares = advance(counts, discounted.selectExpr("model", "length", "gram", own, backoff))
-    return Model(advance(shares, _entries(shares.frame, order)), order, longest.metrics["symbols"])
+    return Model(advance(shares, _entries(shares.frame, order)), order)
 
 
 def surprisals(texts: Texts, models: np.ndarray, table: arrays.SortedHashes, order: int) -> np.ndarray:
@@ -140,6 +140,15 @@ def _log_probabilities(grams: np.ndarray, models: np.ndarray, table: arrays.Sort
     return values
 
 
+def _number_blocks(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[list]:
+    """Add a number that stays the same for about `capacity` bytes of text, and that no other partition uses."""
+    first, seen = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        offsets = seen + arrays.offsets_of(Texts.of(batch["text"]).lengths + 1)
+        yield [*batch.columns, first + offsets[:-1] // capacity]
+        seen = offsets[-1]
+
+
 def _count_grams(texts: DataFrame, order: int, keys: list[str]) -> DataFrame:
     schema = ", ".join(f"{name} BIGINT" for name in (*keys, "gram", "count"))
     partial_counts = tasks.map_partitions(texts.select(*keys, "text"), partial(_tally, order=order, keys=keys), schema)

@@ -19,8 +19,7 @@ from edgeflow.llm import kneser_ney, tasks
 from edgeflow.llm.rows import ROW_KEY, row_key, same_row
 from edgeflow.llm.text_measures import MEASURES, measure
 from edgeflow.llm.texts import Texts
-from edgeflow.plans.links import advance
-from edgeflow.plans.scratch import Stored, freeing_shuffles, store
+from edgeflow.plans.scratch import Stored, freeing_shuffles, store, temporary_tables
 from edgeflow.plans.skew import attach
 
 # Quartiles are taken over values rounded to one part in this many, which bounds their histogram.
@@ -84,14 +83,14 @@ def _verdicts(documents: DataFrame, rules: QualityRules, max_broadcast_entries:
     def report(batch: pa.RecordBatch, surprisals: np.ndarray) -> list:
         return [*(batch[name] for name in carried), *measure(Texts.of(batch["text"])), batch["lang"], surprisals]
 
-    with freeing_shuffles(documents.sparkSession):
+    with freeing_shuffles(documents.sparkSession), temporary_tables() as scratch:
         model = kneser_ney.fit(rows.withColumn("model", _half(0)), rules.order)
         scored = model.score(rows.withColumn("model", _half(1)), report, schema, max_broadcast_entries)
         failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
         per_word = "surprisal / (n_words + 1) AS log_perplexity"
         judged = scored.selectExpr("*", per_word, "xxhash64(lang) AS language", f"{failed} AS base_failed")
-        scores = advance(model.entries, judged)
-        bands = _bands(scores, rules)
+        scores = scratch.keep(store(judged))
+        bands = scratch.keep(_bands(scores, rules))
     kept = "NOT base_failed AND log_perplexity BETWEEN band_low AND band_high AS kept"
     return attach(scores, bands, how="left").selectExpr("*", kept)
 
