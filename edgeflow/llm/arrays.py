@@ -147,16 +147,19 @@ class SortedHashes:
     to within a step or two of its key.
     """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: float):
-        hashes = keys.astype(np.uint64) * GOLDEN
-        order = np.argsort(hashes)
+    def __init__(self, keys: np.ndarray | pa.ChunkedArray, values: np.ndarray, missing: float):
+        # A last entry with the largest hash ends every search. All is done in place, since a map may be large.
+        self._hashes = np.full(len(keys) + 1, 2**64 - 1, np.uint64)
+        self._values = np.full(len(keys) + 1, missing, values.dtype)
+        hashes = self._hashes[:-1]
+        np.multiply(keys, GOLDEN, out=hashes, dtype=np.uint64, casting="unsafe")
+        values.take(np.argsort(hashes), out=self._values[:-1], mode="clip")
+        hashes.sort()
+
         bits = len(keys).bit_length() + 1
-        self._shift = 64 - bits
-        # A last entry with the largest hash ends every search.
-        self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
-        self._values = np.append(values[order], values.dtype.type(missing))
-        slots = np.bincount((hashes >> self._shift).view(np.int64), minlength=1 << bits)
-        self._directory = offsets_of(slots)[:-1].astype(np.int32)
+        self._shift, self._directory = 64 - bits, np.zeros(2**bits + 1, np.int32)
+        np.add.at(self._directory[1:], (hashes >> self._shift).view(np.int64), np.int32(1))
+        np.cumsum(self._directory, out=self._directory)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         hashes = keys.astype(np.uint64)

@@ -32,11 +32,12 @@ MAX_ORDER = 7
 # A model of this many entries takes about 100 MB in each Python worker.
 MAX_BROADCAST_ENTRIES = 4_000_000
 BLOCK_BYTES = 16 * 1024**2
-# Bounds the memory for a large batch or a very long text.
-GRAMS_AT_ONCE = 2 * 1024**2
+# Bounds the memory for a very long text.
+GRAMS_AT_ONCE = 1024**2
 
 # Set in the key of a context's back-off weight, to tell it from the key of the same n-gram's probability.
 _BACKOFF = 1 << 62
+_COUNTED_PORTION_BYTES = 8 * 1024**2
 _MAX_PARTIAL_COUNTS = 2_000_000
 
 Scorer = Callable[[pa.RecordBatch, np.ndarray], Sequence]
@@ -64,7 +65,7 @@ class Model:
                 yield report(batch, surprisals(Texts.of(batch["text"]), batch["model"].to_numpy(), table, order))
 
         if self.entries.rows <= max_broadcast_entries:
-            shared = texts.sparkSession.sparkContext.broadcast(_hash_arrays(self.entries.frame.toArrow()))
+            shared = texts.sparkSession.sparkContext.broadcast(_SortedOnArrival(self.entries.frame.toArrow()))
             return tasks.map_partitions(texts, lambda batches: score_batches(batches, shared.value), schema)
 
         in_blocks = partial(_number_blocks, capacity=BLOCK_BYTES)
@@ -83,6 +84,16 @@ class Model:
         )
 
 
+@dataclass(frozen=True)
+class _SortedOnArrival:
+    """Entries that are broadcast as they are, and become sorted hash arrays in the worker that unpickles them."""
+
+    entries: pa.Table
+
+    def __reduce__(self) -> tuple:
+        return _hash_arrays, (self.entries,)
+
+
 def fit(texts: DataFrame, order: int) -> Model:
     """Estimate one model per value of `model` from all of its `text`s. No n-gram is pruned."""
     if not 1 <= order <= MAX_ORDER:
@@ -164,7 +175,7 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int, keys: list[str]) -> It
             group, (grams, counts) = held.popitem()
             yield [*(np.full(len(grams), key) for key in group), grams, counts]
 
-    for batch in batches:
+    for batch in tasks.text_portions(batches, _COUNTED_PORTION_BYTES):
         groups, members = np.unique(np.column_stack([batch[key] for key in keys]), axis=0, return_inverse=True)
         for number, group in enumerate(map(tuple, groups.tolist())):
             for lot, _ in byte_grams(Texts.of(batch["text"].filter(members.ravel() == number)), order):
@@ -212,4 +223,4 @@ def _suffix(gram: str, length: int) -> str:
 
 
 def _hash_arrays(entries: pa.Table) -> arrays.SortedHashes:
-    return arrays.SortedHashes(entries["key"].to_numpy(), entries["value"].to_numpy(), np.nan)
+    return arrays.SortedHashes(entries["key"], entries["value"].to_numpy(), np.nan)
