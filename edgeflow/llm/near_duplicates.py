@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from edgeflow.llm import arrays, super_minhash, tasks
-from edgeflow.llm.rows import ROW_KEY, row_key, sieve
+from edgeflow.llm.rows import ROW_KEY, drop_rows, row_key, sieve
 from edgeflow.llm.texts import Texts
 from edgeflow.llm.union_find import LINK_SCHEMA, smallest_reachable
 from edgeflow.plans.links import advance
@@ -97,8 +97,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of several rows with a kept id, the one whose text sorts first stays.
     """
     sizes, roots = _find_groups(documents, similarity, CHUNK_BYTES)
-    dropped = roots.select("id").build_side()
-    kept = documents.join(dropped, F.col("doc_id") == dropped["id"], "anti")
+    kept = drop_rows(documents, roots.view(roots.frame.selectExpr("id AS doc_id").select(*row_key())))
     repeated = store(sizes.frame.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1"))
     if not repeated.rows:
         return kept

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.llm import kneser_ney, tasks
-from edgeflow.llm.rows import ROW_KEY, row_key, same_row
+from edgeflow.llm.rows import ROW_KEY, drop_rows, row_key
 from edgeflow.llm.text_measures import MEASURES, measure
 from edgeflow.llm.texts import Texts
 from edgeflow.plans.scratch import Stored, freeing_shuffles, store, temporary_tables
@@ -69,8 +69,7 @@ def assess_quality(
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
     verdicts = _verdicts(documents, rules, kneser_ney.MAX_BROADCAST_ENTRIES)
-    rejected = store(verdicts.where("NOT kept").select(*ROW_KEY).distinct()).build_side()
-    return documents.join(rejected, same_row(rejected, "lang", "text"), "anti")
+    return drop_rows(documents, store(verdicts.where("NOT kept").select(*ROW_KEY).distinct()), "lang", "text")
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules, max_broadcast_entries: int) -> DataFrame:

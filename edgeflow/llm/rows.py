@@ -10,7 +10,7 @@ from edgeflow.plans.scratch import Stored
 # An id may be null or repeated, so a row is known by its id together with a hash of its content.
 ROW_KEY = ["id", "version"]
 
-# Bounds the broadcast of `sieve` at two longs for each of this many rows.
+# Bounds the broadcast of a Bloom filter at two longs for each of this many rows.
 MAX_SIEVE_WORDS = 2**20
 
 
@@ -27,14 +27,38 @@ def same_row(findings: DataFrame, *content: str) -> list[Column]:
 
 
 def sieve(texts: DataFrame, wanted: Stored) -> DataFrame:
-    """Drop most rows whose `version` is not `wanted`, and no other, so that a join need not shuffle their texts.
+    """Drop most rows whose `version` is not `wanted`, and no other, so that a join need not shuffle their texts."""
+    bloom_filter = _bloom_filter(wanted, F.col("version"))
+    return texts.join(*bloom_filter, "semi") if bloom_filter else texts
 
-    This is a Bloom filter that sets three bits of one word per row. It is left out where the
-    wanted rows can be broadcast themselves, or are so many that they would set nearly every bit.
+
+def drop_rows(documents: DataFrame, unwanted: Stored, *content: str) -> DataFrame:
+    """The documents whose ROW_KEY is not `unwanted`. Those that a Bloom filter clears are not shuffled."""
+    keys, (_, version) = unwanted.build_side(), row_key(*content)
+    bloom_filter = _bloom_filter(unwanted, version)
+    if not bloom_filter:
+        return documents.join(keys, same_row(keys, *content), "anti")
+    cleared, suspects = (documents.join(*bloom_filter, how) for how in ("anti", "semi"))
+    return cleared.union(suspects.join(keys, same_row(keys, *content), "anti"))
+
+
+def _bloom_filter(rows: Stored, version: Column) -> tuple[DataFrame, list[Column]] | None:
+    """A table that sets three bits of one word per row, and the condition that joins a `version` to it.
+
+    There is none where the rows can be broadcast themselves, or are so many that they would set nearly every bit.
     """
-    if wanted.fits_broadcast or wanted.rows > 32 * MAX_SIEVE_WORDS:
-        return texts
-    word = F.expr(f"pmod(shiftright(version, 18), {min(wanted.rows // 4 + 1, MAX_SIEVE_WORDS)})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(version, {at}) & 63))" for at in (0, 6, 12)))
-    words = wanted.frame.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    return texts.join(F.broadcast(words), [word == words["word"], bits.bitwiseAND(words["bits"]) == bits], "semi")
+    if rows.fits_broadcast or rows.rows > 32 * MAX_SIEVE_WORDS:
+        return None
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 18), F.lit(min(rows.rows // 4 + 1, MAX_SIEVE_WORDS)))
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    known = F.col("version")
+    words = rows.frame.groupBy(word(known).alias("word")).agg(F.bit_or(bits(known)).alias("bits"))
+    holds_bits = bits(version).bitwiseAND(words["bits"]) == bits(version)
+    return F.broadcast(words), [word(version) == words["word"], holds_bits]
