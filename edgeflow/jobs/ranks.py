@@ -13,7 +13,6 @@ from edgeflow.functions.lines import GRAPH_RECORD
 from edgeflow.operators.events import before_and_after
 from edgeflow.operators.pagerank import ITERATIONS, Iteration, RankGraph, RankRun, converge, pagerank
 from edgeflow.operators.pages import DUMMY_PAGE, chain_graph
-from edgeflow.plans.links import Links
 from edgeflow.plans.metrics import counters, fingerprint
 from edgeflow.plans.scratch import store, store_at, temporary_tables
 from edgeflow.sources import folders
@@ -55,16 +54,8 @@ def rank_graph_file(
     them, and running the job again continues after the last finished iteration.
     """
     intake = take_in(read_lines(spark, source), GRAPH_RECORD, quarantine or quarantine_beside(output), strict)
-    records = intake.accepted.frame
-    listed = store(records.where(f"page <> {DUMMY_PAGE}").selectExpr("page AS src", "to_page AS dst").distinct())
-    with Links(listed) as links:
-
-        def write_text(iteration: Iteration, folder: str) -> dict:
-            ranked = links.send(iteration.inflows.view(iteration.deferred_ranks("id")))
-            return {"records": write_lines(ranked, graph_line("src", "dst", "page_rank"), folder)}
-
-        history = _run_restartable(RankGraph.of_records(records), intake.fingerprint, output, iterations, write_text)
-    return intake.report(**history)
+    graph = RankGraph.of_records(intake.accepted.frame)
+    return intake.report(**_run_restartable(graph, intake.fingerprint, output, iterations, _write_graph_file))
 
 
 @temporary_tables()
@@ -75,7 +66,7 @@ def rank_crawl(spark: SparkSession, source: str, output: str, iterations: int =
     """
     links = read_edges(spark, source)
     identity = counters(links.selectExpr(f"{fingerprint('src', 'dst')} AS input"))["input"]
-    report = _run_restartable(RankGraph.of_crawl(links), identity, output, iterations, lambda done, _: done.progress())
+    report = _run_restartable(RankGraph.of_crawl(links), identity, output, iterations, _measure_progress)
     with folders.replacing(spark, folders.child(output, "ranks")) as target:
         read_iteration(spark, output, iterations).ranks("page").write.parquet(target)
     return report
@@ -140,8 +131,17 @@ def read_iteration(spark: SparkSession, output: str, number: int) -> Iteration:
     return Iteration.load(spark, folders.child(output, "state", number), figures)
 
 
+def _write_graph_file(run: RankRun, iteration: Iteration, folder: str) -> dict:
+    records = run.per_link(iteration.deferred_ranks("id"))
+    return {"records": write_lines(records, graph_line("src", "dst", "page_rank"), folder)}
+
+
+def _measure_progress(run: RankRun, iteration: Iteration, folder: str) -> dict:
+    return iteration.progress()
+
+
 def _run_restartable(
-    graph: RankGraph, identity: str, output: str, iterations: int, finish: Callable[[Iteration, str], dict]
+    graph: RankGraph, identity: str, output: str, iterations: int, finish: Callable[[RankRun, Iteration, str], dict]
 ) -> dict:
     """Run the iterations that `output` lacks.
 
@@ -159,8 +159,8 @@ def _run_restartable(
         history.append(figures)
     resumed_after = len(history)
 
-    def complete(iteration: Iteration, folder: str) -> None:
-        history.append({**iteration.figures(), **finish(iteration, folder), "input": identity})
+    def complete(run: RankRun, iteration: Iteration, folder: str) -> None:
+        history.append({**iteration.figures(), **finish(run, iteration, folder), "input": identity})
         folders.mark_finished(spark, folder, history[-1])
         log.info("iteration %d: dangling mass %.12g", iteration.number, iteration.dangling_mass)
 
@@ -173,7 +173,7 @@ def _run_restartable(
             current = run.advance(current, steps=1, keep_in=state)
             if completing:
                 completing.result()
-            completing = finisher.submit(complete, current, folder)
+            completing = finisher.submit(complete, run, current, folder)
         if completing:
             completing.result()
     return {"resumed_after": resumed_after, "iterations": history}

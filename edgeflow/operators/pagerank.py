@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from edgeflow.functions.rows import several_rows
 from edgeflow.operators.edges import fold_copies, listed_ids
 from edgeflow.operators.pages import DUMMY_PAGE, crawled_links
-from edgeflow.plans.links import STEPS_PER_STORE, Links
+from edgeflow.plans.links import STEPS_PER_STORE, Links, advance
 from edgeflow.plans.metrics import counters
-from edgeflow.plans.scratch import Stored, concatenate, store, store_at
+from edgeflow.plans.scratch import Stored, store, store_at
 from edgeflow.plans.skew import attach
 
 DAMPING = 0.85
 ITERATIONS = 10
 MAX_UNCHECKED_ITERATIONS = 25
 
+# A dangling link leads to the pool, whose id is 0.
+_RECEIVER = "IF(dangles, 0L, dst) AS id"
+
 
 class NotConvergedError(RuntimeError):
     """The ranks did not settle within the allowed number of iterations."""
@@ -33,10 +36,10 @@ class NotConvergedError(RuntimeError):
 
 @dataclass(frozen=True)
 class RankGraph:
-    """The `links` (src, dst, copies) between real pages, and the `pages` (id, weight, leak, rank).
+    """The `links` (src, dst, dangles, share), and the `pages` (id, rank) with the ranks that they start with.
 
-    A page splits its rank over `weight` links, and the share `leak` of it reaches no real page.
-    `rank` is the rank it starts with.
+    A link carries a `share` of its page's rank, and `dangles` if it reaches no real page. A page
+    that links nowhere is given one such link.
     """
 
     links: Stored
@@ -45,12 +48,12 @@ class RankGraph:
     @classmethod
     def of_follows(cls, edges: DataFrame, accounts: DataFrame | None = None) -> RankGraph:
         """All accounts at an edge's end or in `accounts`, starting even. Repeated rows count again."""
-        return cls._even(store(fold_copies(edges)), accounts, is_real="true")
+        return cls._even(store(fold_copies(edges)), accounts, dangles="false")
 
     @classmethod
     def of_crawl(cls, page_links: DataFrame) -> RankGraph:
         """All pages at a link's end, starting even. What is sent to the dummy page dangles."""
-        return cls._even(store(fold_copies(crawled_links(page_links))), None, is_real=f"dst <> {DUMMY_PAGE}")
+        return cls._even(store(fold_copies(crawled_links(page_links))), None, dangles=f"dst = {DUMMY_PAGE}")
 
     @classmethod
     def of_records(cls, records: DataFrame) -> RankGraph:
@@ -60,31 +63,28 @@ class RankGraph:
         """
         real = records.where(f"page <> {DUMMY_PAGE}").selectExpr("page AS src", "to_page AS dst", "page_rank")
         targets = store(real.groupBy("src", "dst").agg(F.expr("max(page_rank) AS rank")))
-        recorded = targets.view(targets.frame.selectExpr("src AS dst", "true AS recorded").distinct())
-        links = store(attach(targets, recorded, how="left"))
-        pages = links.frame.groupBy(F.expr("src AS id")).agg(
-            F.expr("count(1) AS weight"),
-            F.expr("count_if(recorded IS NULL) / count(1) AS leak"),
-            F.expr("max(rank) AS rank"),
-        )
-        return cls(links.where("recorded").select("src", "dst", "1L AS copies"), store(pages))
+        by_page = targets.frame.groupBy(F.expr("src AS id"))
+        pages = store(by_page.agg(F.expr("count(1) AS weight"), F.expr("max(rank) AS rank")))
+        ends = pages.select("id AS src", "1 / weight AS share"), pages.select("id AS dst", "true AS recorded")
+        links = attach(targets, *ends, how="left").selectExpr("src", "dst", "recorded IS NULL AS dangles", "share")
+        return cls(advance(targets, links), pages.select("id", "rank"))
 
     def starting_from(self, ranks: DataFrame) -> RankGraph:
         """Start from earlier `ranks` (id, rank), where a page has one, rescaled to sum to 1."""
         merged = self.pages.frame.join(ranks.selectExpr("id", "rank AS earlier"), "id", "left")
-        carried = merged.selectExpr("id", "weight", "leak", "coalesce(earlier, rank) AS rank")
-        pages = store(carried, total="coalesce(sum(rank), 1D)")
-        return RankGraph(self.links, pages.select("id", "weight", "leak", f"rank / {pages.metrics['total']}D AS rank"))
+        pages = store(merged.selectExpr("id", "coalesce(earlier, rank) AS rank"), total="coalesce(sum(rank), 1D)")
+        return RankGraph(self.links, pages.select("id", f"rank / {pages.metrics['total']}D AS rank"))
 
     @classmethod
-    def _even(cls, links: Stored, accounts: DataFrame | None, is_real: str) -> RankGraph:
-        tail, head = f"src, copies, IF({is_real}, 0, copies)", f"IF({is_real}, dst, src), 0L, 0L"
-        ends = links.frame.selectExpr(several_rows("id, sent, lost", tail, head))
+    def _even(cls, folded: Stored, accounts: DataFrame | None, dangles: str) -> RankGraph:
+        ends = folded.frame.selectExpr(several_rows("id, sent", "src, copies", f"IF({dangles}, src, dst), 0L"))
         if accounts is not None:
-            ends = ends.union(listed_ids(accounts).selectExpr("id", "0L", "0L"))
-        leak = F.expr("coalesce(try_divide(sum(lost), sum(sent)), 1D) AS leak")
-        pages = store(ends.groupBy("id").agg(F.expr("sum(sent) AS weight"), leak))
-        return cls(links.where(is_real), pages.select("*", f"1D / {max(pages.rows, 1)} AS rank"))
+            ends = ends.union(listed_ids(accounts).selectExpr("id", "0L"))
+        pages = store(ends.groupBy("id").agg(F.expr("sum(sent) AS weight")))
+        weighed = attach(folded, pages.select("id AS src", "weight"))
+        links = weighed.selectExpr("src", "dst", f"{dangles} AS dangles", "copies / weight AS share")
+        dead_ends = pages.frame.where("weight = 0").selectExpr("id", "id", "true", "1D")
+        return cls(advance(folded, links.union(dead_ends)), pages.select("id", f"1D / {max(pages.rows, 1)} AS rank"))
 
 
 @dataclass(frozen=True)
@@ -147,17 +147,7 @@ class RankRun:
         self._pages, self._damping, self._stepwise = graph.pages, damping, stepwise
         self._count = max(graph.pages.rows, 1)
         self.start = Iteration(0, graph.pages.select("false AS pool", "id", "rank AS inflow", "rank AS previous"))
-
-        weighed = attach(graph.links, graph.pages.select("id AS src", "weight"))
-        of_pages = weighed.selectExpr("false AS pool", "src", "false AS to_pool", "dst", "copies / weight AS share")
-        leaks = graph.pages.frame.where("leak > 0").selectExpr("false", "id", "true", "0L", "leak")
-        links = store(of_pages.union(leaks))
-        if not stepwise:
-            of_pool = links.frame.groupBy("to_pool", "dst").agg(F.expr(f"sum(share) / {self._count} AS share"))
-            # The pool takes in the jumps of every iteration, so something must reach it even if nothing leaks.
-            of_pool = of_pool.union(graph.pages.spark.sql("SELECT true, 0L, 0D"))
-            links = concatenate([links, store(of_pool.selectExpr("true AS pool", "0L AS src", "*"))])
-        self._links = Links(links, "pool")
+        self._links = Links(graph.links) if stepwise else Links(self._with_pool_links(graph.links), "pool")
 
     def __enter__(self) -> RankRun:
         return self
@@ -170,8 +160,9 @@ class RankRun:
         if self._stepwise and steps > 1:
             raise ValueError("a stepwise run advances one iteration at a time")
         damping = self._damping
-        empty_pool = self._pages.spark.sql("SELECT true AS pool, 0L AS id, 0D AS rank")
-        held = empty_pool.union(current.ranks("id").selectExpr("false", "*"))
+        held = current.ranks("id").selectExpr("false AS pool", "id", "page_rank AS rank")
+        if not self._stepwise:
+            held = held.union(self._pages.spark.sql("SELECT true, 0L, 0D"))
         for _ in range(steps - 1):
             jumps = f"IF(pool, {1 - damping}D, 0D)"
             held = self._sent(held).groupBy("pool", "id").agg(F.expr(f"{damping}D * sum(sent) + {jumps} AS rank"))
@@ -195,9 +186,20 @@ class RankRun:
             current = self.advance(current, min(STEPS_PER_STORE, number - current.number))
         return current
 
+    def per_link(self, values: DataFrame) -> DataFrame:
+        """In a stepwise run, each link (src, dst) of the pages `id` with their other `values`. No link is moved."""
+        return self._links.send(self._pages.view(values))
+
+    def _with_pool_links(self, links: Stored) -> Stored:
+        shares = links.frame.groupBy(F.expr(_RECEIVER), "dangles").agg(F.expr(f"sum(share) / {self._count} AS share"))
+        # The pool takes in the jumps of every iteration, so something must reach it even if nothing dangles.
+        of_pool = store(shares.union(links.spark.sql("SELECT 0L, true, 0D")))
+        both = links.frame.selectExpr("false AS pool", "*").union(of_pool.frame.selectExpr("true", "0L", "*"))
+        return Stored(both, links.rows + of_pool.rows)
+
     def _sent(self, held: DataFrame) -> DataFrame:
         arriving = self._links.send(self._pages.view(held))
-        return arriving.selectExpr("to_pool AS pool", "dst AS id", "rank * share AS sent")
+        return arriving.selectExpr("dangles AS pool", _RECEIVER, "rank * share AS sent")
 
 
 def pagerank(graph: RankGraph, iterations: int = ITERATIONS, damping: float = DAMPING) -> Iteration:

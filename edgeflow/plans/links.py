@@ -13,6 +13,8 @@ from edgeflow.plans.skew import Lanes
 
 # A lost executor can cost a loop this many steps. Planning time also grows with its square.
 STEPS_PER_STORE = 5
+# Splitting any sender costs a second shuffle in every step, which fewer than this many minimal lanes do not repay.
+HARMLESS_LANES = 8
 
 
 class Links:
@@ -26,7 +28,7 @@ class Links:
     """
 
     def __init__(self, edges: Stored, *layers: str):
-        self._lanes = Lanes.measure(edges, [*layers, "src"])
+        self._lanes = Lanes.measure(edges, [*layers, "src"], HARMLESS_LANES * sizing.min_lane_rows(edges.spark))
         # At the session's own width, the sums of one step already lie where the next one needs them.
         cores = min(sizing.shuffle_partitions(edges.spark), edges.spark.sparkContext.defaultParallelism)
         self._partitions = max(cores, sizing.partitions_for(edges.spark, edges.rows))

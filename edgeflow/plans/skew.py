@@ -42,12 +42,12 @@ class Lanes:
         return cls(keys, hot.agg(F.expr(f"int(6 * ceil(max(work) / {capacity})) AS {LANES}")))
 
     @classmethod
-    def measure(cls, table: Stored, keys: Sequence[str]) -> Lanes:
-        """Find the keys of `table` that would overload a task.
+    def measure(cls, table: Stored, keys: Sequence[str], harmless_rows: int = 0) -> Lanes:
+        """Find the keys of `table` that would overload a task and have more than `harmless_rows`.
 
         Their sizes are estimated from a sample. That only decides where rows go; all are joined.
         """
-        capacity = sizing.lane_rows(table.spark, table.rows)
+        capacity = max(sizing.lane_rows(table.spark, table.rows), harmless_rows)
         if table.rows <= 2 * capacity:
             return cls(keys)
         fraction = min(1.0, SAMPLED_ROWS_PER_LANE / capacity)

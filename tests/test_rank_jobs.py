@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from edgeflow.jobs import ranks
-from edgeflow.operators.pagerank import NotConvergedError, RankGraph, pagerank
+from edgeflow.operators.pagerank import NotConvergedError, RankGraph, RankRun, pagerank
+from edgeflow.plans.metrics import describe_plan
 from edgeflow.sources import folders
 from edgeflow.sources.tables import EVENT_SCHEMA
 from tests.helpers import assert_same_rows, frame, lines_in, tuples
@@ -106,6 +107,15 @@ def test_ranks_sum_to_one_when_nothing_dangles(spark):
     assert last.dangling_mass == 0
 
 
+def test_ranks_reach_every_listed_link_without_moving_the_links(spark):
+    records = frame(spark, [(1, 2, 0.5), (1, 0, 0.5), (2, 9, 0.25)], "page BIGINT, to_page BIGINT, page_rank DOUBLE")
+    with RankRun(RankGraph.of_records(records), stepwise=True) as run:
+        ranked = run.per_link(run.start.ranks("id")).select("src", "dst", "page_rank")
+        plan = describe_plan(ranked)
+        assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+        assert_same_rows(ranked, records)
+
+
 def test_account_ranks_are_written_in_order_and_include_idle_accounts(spark, tmp_path, crawl):
     frame(spark, [(9,), (None,), (1,)], "user_id BIGINT").write.parquet(str(tmp_path / "accounts"))
     ranks.rank_accounts(spark, crawl, str(tmp_path / "accounts"), str(tmp_path / "out"), iterations=2)
