@@ -57,9 +57,9 @@ class BitSlicedIndex:
         if limit < 1:
             raise ValueError(f"the limit must be positive, not {limit}")
         asked = store(_vectors(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
-        index_parts = max(1, math.ceil(self.blocks.size / TILE_INDEX_BYTES))
-        # With a small index, the queries are cut finer so that all cores have work.
-        tiles = 4 * sizing.shuffle_partitions(asked.spark)
+        # Small inputs are cut finer so that all cores have work: first the index, which is dearer to copy.
+        tiles = 2 * sizing.shuffle_partitions(asked.spark)
+        index_parts = max(1, math.ceil(self.blocks.size / TILE_INDEX_BYTES), min(tiles, self.blocks.rows))
         query_parts = max(1, math.ceil(asked.rows / TILE_QUERIES), min(tiles // index_parts, asked.rows // 16))
 
         own = f"pmod(xxhash64(block), {index_parts}) * {query_parts}"
