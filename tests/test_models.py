@@ -49,10 +49,10 @@ def test_an_account_that_knows_all_famous_ones_still_gets_its_picks(spark):
 def test_with_equal_degrees_the_scored_pairs_grow_about_linearly(spark, monkeypatch):
     session, score_cells, scored = spark.newSession(), match_search.score_cells, []
 
-    def counting(graph, accounts, *others):
+    def counting(graph, accounts, shortlists, limit):
         if graph.spark is session:
-            scored[-1] += accounts.frame.selectExpr("sum(size(cells))").first()[0] * match_search.SHORTLIST
-        return score_cells(graph, accounts, *others)
+            scored[-1] += accounts.frame.selectExpr("explode(cells) AS cell").join(shortlists.frame, "cell").count()
+        return score_cells(graph, accounts, shortlists, limit)
 
     monkeypatch.setattr(match_search, "score_cells", counting)
     for accounts in (1500, 6000):
