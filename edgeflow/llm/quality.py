@@ -2,8 +2,9 @@
 
 Gibberish surprises a language model far more than prose does, and templated or padded text far
 less. The model is counted on the corpus itself. Since a model finds even gibberish plausible once it
-has seen it, each language is split in two by a hash of the text, and each half is scored by the model
-of the other. Exact copies fall into the same half, so they do not vouch for one another.
+has seen it, each language is split in two, and each half is scored by the model of the other. A family
+of copies and near copies falls into one half, so its texts do not vouch for one another. It counts once
+in that half's model and once towards the band, so its size does not sway the verdicts on other texts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.llm import kneser_ney, tasks
-from edgeflow.llm.rows import ROW_KEY, drop_rows, row_key
+from edgeflow.llm.families import find_families
+from edgeflow.llm.rows import ROW_KEY, drop_rows, row_key, with_findings
 from edgeflow.llm.text_measures import MEASURES, measure
 from edgeflow.llm.texts import Texts
 from edgeflow.plans.scratch import Stored, freeing_shuffles, store, temporary_tables
@@ -57,9 +59,9 @@ def assess_quality(
     `max_broadcast_entries` only chooses how the model reaches the texts.
 
     A null or empty text has no words and fails, and a text of any length is read whole. A null
-    `lang` is a language of its own. Repeated rows each get their row and the same verdict, and
-    equal texts count once towards a band. Null ids pass through, an empty table gives an empty one,
-    and other columns are ignored.
+    `lang` is a language of its own. Repeated rows each get their row and the same verdict. Copies and
+    near copies are each scored, but count once towards a model and a band. Null ids pass through, an
+    empty table gives an empty one, and other columns are ignored.
     """
     return _verdicts(documents, rules, max_broadcast_entries).select(
         "doc_id", *MEASURES, "base_failed", "kept", "lang", "log_perplexity", "band_low", "band_high"
@@ -75,19 +77,21 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 def _verdicts(documents: DataFrame, rules: QualityRules, max_broadcast_entries: int) -> DataFrame:
     lang = F.col("lang").cast("string").alias("lang")
     rows = documents.select(tasks.id_column(), *row_key("lang", "text"), lang, tasks.text_column())
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    carried = ["doc_id", *ROW_KEY, "text_hash"]
+    rows = rows.withColumns({"language": F.xxhash64("lang"), "text_hash": F.xxhash64("lang", "text")})
+    carried = ["doc_id", *ROW_KEY, "language", "text_hash", "family"]
     schema = ", ".join([*(f"{name} BIGINT" for name in (*carried, *MEASURES)), "lang STRING", "surprisal DOUBLE"])
 
     def report(batch: pa.RecordBatch, surprisals: np.ndarray) -> list:
         return [*(batch[name] for name in carried), *measure(Texts.of(batch["text"])), batch["lang"], surprisals]
 
     with freeing_shuffles(documents.sparkSession), temporary_tables() as scratch:
-        model = kneser_ney.fit(rows.withColumn("model", _half(0)), rules.order)
+        rows = with_findings(rows, find_families(rows)).withColumn("family", F.coalesce("family", "text_hash"))
+        halves = rows.select(_half(0).alias("model"), "text", "leads")
+        model = kneser_ney.fit(halves.where("leads IS NULL").union(halves.where("leads").distinct()), rules.order)
         scored = model.score(rows.withColumn("model", _half(1)), report, schema, max_broadcast_entries)
         failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
         per_word = "surprisal / (n_words + 1) AS log_perplexity"
-        judged = scored.selectExpr("*", per_word, "xxhash64(lang) AS language", f"{failed} AS base_failed")
+        judged = scored.selectExpr("*", per_word, f"{failed} AS base_failed")
         scores = scratch.keep(store(judged))
         bands = scratch.keep(_bands(scores, rules))
     kept = "NOT base_failed AND log_perplexity BETWEEN band_low AND band_high AS kept"
@@ -95,14 +99,14 @@ def _verdicts(documents: DataFrame, rules: QualityRules, max_broadcast_entries:
 
 
 def _half(shift: int) -> Column:
-    """The model of a text's own half of its language, or with a shift of one, that of the other half."""
-    return F.xxhash64("lang", F.expr(f"(text_hash ^ {shift}) & 1"))
+    """The model of a family's own half of its language, or with a shift of one, that of the other half."""
+    return F.xxhash64("lang", F.expr(f"(family ^ {shift}) & 1"))
 
 
 def _bands(scores: Stored, rules: QualityRules) -> Stored:
-    """The fences of each `language`, from all its distinct texts that pass the rules on counts."""
-    step = f"int(round(log1p(log_perplexity) * {STEPS})) AS step"
-    texts = scores.frame.where("NOT base_failed").selectExpr("language", "text_hash", step).distinct()
+    """The fences of each `language`, from one text of each family among those that pass the rules on counts."""
+    step = f"int(round(log1p(min_by(log_perplexity, text_hash)) * {STEPS})) AS step"
+    texts = scores.frame.where("NOT base_failed").groupBy("language", "family").agg(F.expr(step))
     histogram = texts.groupBy("language", "step").count()
     quartiles = histogram.groupBy("language").agg(
         F.expr(f"expm1(percentile(step, 0.25, count) / {STEPS}) AS low"),

@@ -42,6 +42,15 @@ def drop_rows(documents: DataFrame, unwanted: Stored, *content: str) -> DataFram
     return cleared.union(suspects.join(keys, same_row(keys, *content), "anti"))
 
 
+def with_findings(texts: DataFrame, findings: Stored) -> DataFrame:
+    """Add the `findings` under each ROW_KEY, or nulls. Texts that a Bloom filter clears are not shuffled."""
+    bloom_filter = _bloom_filter(findings, F.col("version"))
+    if not bloom_filter:
+        return texts.join(findings.build_side(), ROW_KEY, "left")
+    cleared, suspects = (texts.join(*bloom_filter, how) for how in ("anti", "semi"))
+    return cleared.unionByName(suspects.join(findings.build_side(), ROW_KEY, "left"), allowMissingColumns=True)
+
+
 def _bloom_filter(rows: Stored, version: Column) -> tuple[DataFrame, list[Column]] | None:
     """A table that sets three bits of one word per row, and the condition that joins a `version` to it.
 

@@ -74,14 +74,43 @@ def test_each_language_rejects_on_both_sides_even_if_copies_of_junk_fill_a_third
     gibberish = " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(100))
     boilerplate = " ".join(f"menu{number}" for number in range(80))
     too_high = [("en", gibberish)] * 150 + [("en", samples.prose(chance, 100, "de"))]
-    too_low = [("de", f"{boilerplate} {number}") for number in range(20)]
+    too_high += [("de", f"{boilerplate} {number}") for number in range(20)]
+    # Made up for the test: padding that is easy to predict, although no text is a near copy of another.
+    too_low = [("de", " ".join(chance.choices(string.digits, k=80))) for _ in range(20)]
     rows = [samples.document(doc_id, text, lang) for doc_id, (lang, text) in enumerate(clean + too_high + too_low)]
     verdicts = assess_quality(samples.documents(spark, rows))
     sides = tuples(verdicts.selectExpr("doc_id", "kept", "log_perplexity > band_high", "log_perplexity < band_low"))
-    expected = [(True, False, False)] * 300 + [(False, True, False)] * 151 + [(False, False, True)] * 20
+    expected = [(True, False, False)] * 300 + [(False, True, False)] * 171 + [(False, False, True)] * 20
     assert [row[1:] for row in sorted(sides)] == expected
 
 
+@pytest.mark.parametrize(
+    ("session", "copies", "words"),
+    [("spark", 50, 150), ("spark", 150, 150), ("crowded", 150, 40)],
+    ids=["a seventh", "a third", "a third and short"],
+)
+def test_near_copies_neither_move_the_band_nor_vouch_for_each_other(request, session, copies, words):
+    chance = random.Random(3)
+    clean = [samples.prose(chance, words), *(samples.prose(chance, chance.randint(80, 200)) for _ in range(289))]
+    # The partly garbled texts and the edited copies are made up for the test.
+    noise = [" ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(25)) for _ in range(10)]
+    texts = [*clean, *(f"{samples.prose(chance, 75)} {garbled}" for garbled in noise)]
+    for _ in range(copies):
+        copy = clean[0].split()
+        for place in chance.sample(range(words), 2):
+            copy[place] = samples.prose(chance, 1)
+        texts.append(" ".join(copy))
+
+    def verdicts(corpus):
+        assessed = assess_quality(samples.documents(request.getfixturevalue(session), samples.numbered(corpus)))
+        return assessed.toArrow().sort_by("doc_id").to_pydict()
+
+    plain, flooded = verdicts(texts[:300]), verdicts(texts)
+    assert flooded["kept"] == [True] * 290 + [False] * 10 + [True] * copies
+    for name in ("band_low", "band_high", "log_perplexity"):
+        assert flooded[name][0] == pytest.approx(plain[name][0], rel=0.05)
+
+
 def test_odd_rows_get_their_counts_and_only_kept_rows_stay(crowded):
     rows = samples.odd_documents()
     table = samples.with_clashing_columns(samples.documents(crowded, rows))
