@@ -1,4 +1,4 @@
-"""Models learn only from what they may see, save what they promise, and search without scoring all pairs."""
+"""Models learn only from what they may see, save what they promise, and find the best matches."""
 
 import math
 import random
@@ -62,6 +62,25 @@ def test_with_equal_degrees_the_scored_pairs_grow_about_linearly(spark, monkeypa
     assert scored[1] <= 6000**2 / 10
 
 
+@pytest.mark.parametrize("shape", ["equal degrees", "follower graph"])
+def test_recommendations_are_the_best_of_all_candidates(spark, datasets, monkeypatch, shape):
+    monkeypatch.setattr(match_search, "BLOCK_PAGES", 16)
+    monkeypatch.setattr(match_search, "LANE_ACCOUNTS", 2500)
+    edges = circles(6000) if shape == "equal degrees" else datasets["larger"].follows()
+    found = tuples(tastes.latent_recommendations(frame(spark, edges)))
+    picks = brute_force.successors((fan, (place, candidate)) for fan, candidate, _, place in found)
+
+    taste_table, appeal_table = tastes.learn_tastes(store(frame(spark, edges)), dimensions=12, iterations=2)
+    ids, appeals = map(np.array, zip(*sorted(tuples(appeal_table.frame.select("id", "appeal")))))
+    forward = brute_force.successors(edges)
+    for fan, taste in tuples(taste_table.frame.select("id", "taste")):
+        known = {fan}.union(forward[fan], *(forward[other] for other in forward[fan]))
+        scores = np.where(np.isin(ids, list(known)), -np.inf, appeals @ taste)
+        picked = np.searchsorted(ids, [candidate for _, candidate in sorted(picks[fan])])
+        assert len(set(picked)) == 10
+        assert np.abs(scores[picked] - np.sort(scores)[:-11:-1]).max() < 1e-9
+
+
 def test_tastes_recover_a_held_out_follow_within_each_crowd(spark):
     def idols(fan):
         return [1000 + 10 * (fan % 4) + number for number in range(7)]
