@@ -36,3 +36,21 @@ def letters(monkeypatch):
     monkeypatch.setattr(Blocks, "send", counted_send)
     monkeypatch.setattr(Blocks, "slices", halves)
     return counts
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """Watch a module's lookups: returns the list that gets the number of rows on the large side of each."""
+
+    def watch(module):
+        sizes, attach = [], module.attach
+
+        def counted_attach(many, *lookups, **options):
+            if threading.current_thread() is threading.main_thread():
+                sizes.append(many.rows)
+            return attach(many, *lookups, **options)
+
+        monkeypatch.setattr(module, "attach", counted_attach)
+        return sizes
+
+    return watch
