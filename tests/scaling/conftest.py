@@ -1,11 +1,18 @@
 """A small graph, and a watch on what its blocks send to each other."""
 
 import random
+import re
 import threading
 
+import duckdb
 import pytest
 
+from edgeflow.plans import scratch
 from edgeflow.plans.blocks import Blocks
+from edgeflow.plans.metrics import describe_plan
+from edgeflow.plans.sizing import MIN_LANE_ROWS_SETTING
+from edgeflow.sources.tables import SCHEMAS
+from tests.helpers import arrow_table
 
 
 @pytest.fixture
@@ -54,3 +61,58 @@ def joined_rows(monkeypatch):
         return sizes
 
     return watch
+
+
+@pytest.fixture
+def hub_edges():
+    """A sparse graph with repeats and a self-follow, whose three hubs follow each other and have extreme ids."""
+    chance, hubs = random.Random(5), (-(2**63), 7, 2**63 - 1)
+    pairs = [(chance.randrange(300), chance.randrange(300)) for _ in range(400)]
+    spokes = [pair for hub in hubs for other in range(300) for pair in ((hub, other), (other, hub))]
+    pairs += [pair for pair in spokes if chance.random() < 0.9] + [(a, b) for a in hubs for b in hubs]
+    return pairs + pairs[:50] + [(fan, 7) for fan in range(300, 700)] + [(7, 5)] * 900
+
+
+@pytest.fixture
+def watched(spark):
+    """A session of the test's own, in which nothing is broadcast and keys run hot early."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "6")
+    session.conf.set(MIN_LANE_ROWS_SETTING, "8")
+    return session
+
+
+@pytest.fixture
+def edge_shuffles(watched, monkeypatch):
+    """The shuffles of a row per edge, in the plans of the tables that the watched session stores."""
+    found, store_at = [], scratch.store_at
+
+    def noting_store(rows, path, **options):
+        if rows.sparkSession is watched:
+            found.extend(re.findall(r"Exchange hashpartitioning\((?:src|lo)#\w+, (?:dst|hi)#", describe_plan(rows)))
+        return store_at(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "store_at", noting_store)
+    return found
+
+
+@pytest.fixture
+def by_sql():
+    """Run a DuckDB statement over tables that are given as rows."""
+
+    def run(statement, **tables):
+        with duckdb.connect() as database:
+            for name, rows in tables.items():
+                database.register(name, arrow_table(rows, SCHEMAS[name]))
+            return database.sql(statement).to_arrow_table()
+
+    return run
+
+
+@pytest.fixture
+def many_hubs():
+    """Accounts that follow and are followed by random subsets of more hubs than one long has bits."""
+    chance = random.Random(1)
+    pairs = [pair for one in range(90) for hub in range(-70, 0) for pair in ((one, hub), (hub, one))]
+    return [pair for pair in pairs if chance.random() < 0.4] + [(0, other) for other in range(1, 45)] * 2
