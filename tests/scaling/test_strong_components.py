@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from edgeflow.operators import components
+from edgeflow.plans import scratch
 from edgeflow.plans.sizing import MIN_LANE_ROWS_SETTING
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame
@@ -19,3 +20,21 @@ def test_follows_inside_the_bulk_take_part_in_no_join(spark, joined_rows, detour
     found = components.strong_components(frame(session, edges))
     assert_same_rows(found, brute_force.named([brute_force.ends(edges)]))
     assert max(sizes) <= len(brute_force.ends(edges))
+
+
+def test_no_table_has_a_row_per_follow_although_hubs_are_split(watched, hub_edges, monkeypatch):
+    sizes, store_at = [], scratch.store_at
+
+    def noting_store(rows, path, **options):
+        table = store_at(rows, path, **options)
+        if rows.sparkSession is watched:
+            sizes.append(table.rows)
+        return table
+
+    monkeypatch.setattr(scratch, "store_at", noting_store)
+    rows = [*hub_edges, (3, 800), (800, 801), (801, 802), (802, 800), (900, 901), (901, 900), (950, 950)]
+    edges = {(src, dst) for src, dst in rows if src != dst}
+    ways = brute_force.successors(edges), brute_force.predecessors(edges)
+    found = components.strong_components(frame(watched, [*rows, (None, 7)]))
+    assert_same_rows(found, brute_force.named(brute_force.components(brute_force.ends(edges), *ways)))
+    assert max(sizes) < len(edges) / 2
