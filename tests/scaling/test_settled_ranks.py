@@ -1,5 +1,6 @@
 """PageRank until it settles, on a crawl whose portal holds thousands of times the rank of other pages."""
 
+import numpy as np
 import pytest
 
 from edgeflow.operators.pagerank import RankGraph, converge
@@ -20,3 +21,18 @@ def test_a_portal_needs_no_more_iterations_than_other_pages(spark, tolerance, it
     expected = [(1, portal), (2, even + damping * portal), *((fan, even) for fan in fans)]
     assert_same_rows(last.ranks("id"), expected, tolerance)
     assert 0 < last.progress()["total_change"] < tolerance
+
+
+def test_rounded_ranks_of_rings_chains_and_dead_ends_meet_the_exact_solution(watched):
+    count, damping, tolerance = 30, 0.5, 1e-3
+    rings = [(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 6)]
+    chain = [(page, page + 1) for page in range(7, count)]
+    links = [*rings, *chain, (9, 1), (9, 1), (12, 3), (15, 0), (20, 6)]
+    last = converge(RankGraph.of_crawl(frame(watched, links)), tolerance, damping=damping)
+
+    weights = np.zeros((count + 1, count + 1))
+    for src, dst in [*links, (count, 0)]:
+        weights[dst, src] += 1
+    shares = (weights[1:, 1:] + weights[0, 1:] / count) / weights[:, 1:].sum(axis=0)
+    exact = np.linalg.solve(np.eye(count) - damping * shares, np.full(count, (1 - damping) / count))
+    assert dict(last.ranks("id").collect()) == pytest.approx(dict(enumerate(exact, start=1)), rel=tolerance)
